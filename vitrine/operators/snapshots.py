@@ -92,14 +92,16 @@ class SnapshotStore:
 
     def publish(self, name: str, df: DataFrame, max_load_id=None, sort_by: Sequence[str] = ()) -> str:
         """Write ``df`` as a new version of ``name`` and log it; return the version path."""
-        version = uuid.uuid4().hex
-        path = f"{self.root}/{name}/{version}"
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
-        row_count = written.count()
+        return self.publish_path(name, path, max_load_id)
+
+    def publish_path(self, name: str, path: str, max_load_id=None) -> str:
+        """Log an already written, complete Parquet folder as the newest version of ``name``."""
+        row_count = self.spark.read.parquet(path).count()
         line = self.spark.createDataFrame(
-            [(version, path, max_load_id, row_count)],
+            [(uuid.uuid4().hex, path, max_load_id, row_count)],
             "version string, path string, max_load_id bigint, row_count bigint",
         ).withColumn("published_at", F.current_timestamp())
         line.coalesce(1).write.mode("append").json(self._log_path(name))

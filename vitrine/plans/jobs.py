@@ -19,7 +19,7 @@ from vitrine.operators import quality as Q
 from vitrine.operators import staging as S
 from vitrine.operators.snapshots import latest_records, order_bookmark
 from vitrine.plans.models import ShopModels
-from vitrine.session import tune
+from vitrine.session import new_run_dir, tune
 from vitrine.sources.tables import read_table
 
 START, END, AS_OF = K.DEFAULT_START, K.DEFAULT_END, S.DEFAULT_AS_OF
@@ -395,3 +395,163 @@ def current_records(spark: SparkSession, folder: str, table: str, key: str) -> D
 
 def dim_categories(spark: SparkSession, folder: str) -> DataFrame:
     return M.dim_categories(_models(spark, folder).stg_categories)
+
+
+# ------------------------------------------------------------ loads, builds and streams
+# These jobs write state to a fresh folder below the session's shared working
+# folder (``spark.checkpoint.dir``) and return what they published.
+
+def _snapshot_job(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    from vitrine.operators.snapshots import SnapshotStore, upsert_snapshot
+    from vitrine.sources.schemas import ENTITY_KEYS
+
+    tune(spark)
+    table, key = ENTITY_KEYS[entity]
+    store = SnapshotStore(spark, new_run_dir(spark, f"{entity}-snapshot"))
+    return upsert_snapshot(store, f"raw_{entity}", read_table(spark, folder, table), key)
+
+
+def orders_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "orders")
+
+
+def products_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "products")
+
+
+def categories_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "categories")
+
+
+def promotions_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "promotions")
+
+
+def affiliates_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "affiliates")
+
+
+def api_extract_load(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators.snapshots import SnapshotStore
+    from vitrine.plans.extract_load import ENTITY_TABLES
+    from vitrine.plans.extract_load import api_extract_load as run
+
+    tune(spark)
+    store = SnapshotStore(spark, new_run_dir(spark, "api-extract-load"))
+    batches = {entity: read_table(spark, folder, table) for entity, table in ENTITY_TABLES.items()}
+    return run(spark, store, batches)
+
+
+def ga4_files_after_watermark(spark: SparkSession, folder: str, watermark: str | None = "20260101") -> DataFrame:
+    from vitrine.sources.ga4_files import files_after_watermark
+
+    return files_after_watermark(_events(spark, folder), watermark)
+
+
+def ga4_site_traffic_load(spark: SparkSession, folder: str, max_days: int | None = None) -> DataFrame:
+    from vitrine.plans.ga4_loads import SiteTrafficLoad
+
+    events = _events(spark, folder)
+    return SiteTrafficLoad(spark, new_run_dir(spark, "ga4-site-traffic")).run(events, max_days=max_days)
+
+
+def ga4_bounded_backfill(spark: SparkSession, folder: str, max_days: int = 30) -> DataFrame:
+    return ga4_site_traffic_load(spark, folder, max_days=max_days)
+
+
+def ga4_behavior_load(spark: SparkSession, folder: str, max_days: int | None = None) -> DataFrame:
+    from vitrine.plans.ga4_loads import BehaviorLoad
+
+    events = _events(spark, folder)
+    profiles = read_table(spark, folder, "customer_profiles")
+    return BehaviorLoad(spark, new_run_dir(spark, "ga4-behavior")).run(events, profiles, max_days=max_days)
+
+
+def ga4_force_reload(spark: SparkSession, folder: str, prior_days: int = 30) -> DataFrame:
+    """A bounded first load, then a forced reload over every file."""
+    from vitrine.plans.ga4_loads import BehaviorLoad
+
+    events = _events(spark, folder)
+    profiles = read_table(spark, folder, "customer_profiles")
+    load = BehaviorLoad(spark, new_run_dir(spark, "ga4-behavior"))
+    load.run(events, profiles, max_days=prior_days)
+    return load.run(events, profiles, force_reload=True)
+
+
+def build_star_schema(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from vitrine.operators.snapshots import SnapshotStore
+    from vitrine.plans.star_schema import build_star_schema as build
+
+    models = _models(spark, folder, as_of)
+    store = SnapshotStore(spark, new_run_dir(spark, "star-schema"))
+    return build(spark, models, store).models
+
+
+def nightly_data_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from vitrine.plans.nightly import nightly_data_run as run
+
+    tune(spark)
+    return run(spark, folder, new_run_dir(spark, "nightly"), as_of=as_of).report
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, start=START, end=END, as_of: dt.date = AS_OF) -> DataFrame:
+    from vitrine.plans.dashboard import as_rows, dashboard_cards, materialize
+
+    models = _models(spark, folder, as_of)
+    marts = materialize(spark, models, new_run_dir(spark, "dashboard"))
+    cards = dashboard_cards(
+        marts,
+        models.orders,
+        read_table(spark, folder, "customer_segments"),
+        read_table(spark, folder, "revenue_trend"),
+        read_table(spark, folder, "order_volume_trend"),
+        start,
+        end,
+    )
+    return as_rows(cards)
+
+
+def _event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.sources.schemas import GA4_EVENTS
+
+    return (
+        spark.readStream.schema(GA4_EVENTS)
+        .option("pathGlobFilter", "ga4_events.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder)
+    )
+
+
+def ga4_site_traffic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.streaming.ga4_streams import read_traffic, site_traffic_stream
+
+    tune(spark)
+    run = new_run_dir(spark, "ga4-traffic-stream")
+    site_traffic_stream(_event_stream(spark, folder), f"{run}/traffic", f"{run}/_checkpoint").awaitTermination()
+    return read_traffic(spark, f"{run}/traffic")
+
+
+def ga4_known_events_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.streaming.ga4_streams import known_events_stream, read_kept
+
+    tune(spark)
+    run = new_run_dir(spark, "ga4-known-stream")
+    profiles = read_table(spark, folder, "customer_profiles")
+    query = known_events_stream(
+        _event_stream(spark, folder), profiles, f"{run}/events", f"{run}/_checkpoint", f"{run}/rollups"
+    )
+    query.awaitTermination()
+    return read_kept(spark, f"{run}/events")
+
+
+def customer_segment_assignment(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    from vitrine.operators.segments import rfm_segments
+
+    scored_at = dt.datetime(as_of.year, as_of.month, as_of.day)
+    return rfm_segments(_models(spark, folder, as_of).dim_customers, scored_at)
+
+
+def revenue_forecast(spark: SparkSession, folder: str, horizon: int = 90) -> DataFrame:
+    from vitrine.operators.forecast import revenue_forecast as forecast
+
+    return forecast(_models(spark, folder).fct_customer_orders, horizon)
