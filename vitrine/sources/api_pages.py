@@ -32,8 +32,9 @@ def read_pages(spark: SparkSession, path: str, entity: str, columns: Sequence[tu
     ``columns`` declares the record's flattened fields as (name, Spark type) pairs.
     Record keys are matched lower-cased, so ``orderId`` fills ``orderid``; a nested
     object ``a: {b: ...}`` fills ``a_b``.  A body that is not valid JSON fails the
-    job.  ``load_id`` and ``page`` come from the folder names and ``position`` is the
-    zero-based index of the record in its page.
+    job.  ``load_id`` and ``page`` come from the folder names; ``position`` is the
+    record's own ``position`` field when the API sends one (a running counter of
+    the extraction), else the zero-based index of the record in its page.
     """
     if entity not in RECORDS_FIELD:
         raise KeyError(f"unknown entity {entity!r}")
@@ -50,7 +51,8 @@ def read_pages(spark: SparkSession, path: str, entity: str, columns: Sequence[tu
     exploded = parsed.select("load_id", "page", F.posexplode(records).alias("position", "_record"))
     lowered = exploded.withColumn("_record", F.transform_keys("_record", lambda k, v: F.lower(k)))
     values = [F.col("_record")[name].cast(spark_type).alias(name) for name, spark_type in columns]
-    return lowered.select(*values, "load_id", "page", F.col("position").cast("int"))
+    position = F.coalesce(F.col("_record")["position"].cast("int"), F.col("position").cast("int"))
+    return lowered.select(*values, "load_id", "page", position.alias("position"))
 
 
 def flatten_records(df: DataFrame, sep: str = "_") -> DataFrame:

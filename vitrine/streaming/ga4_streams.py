@@ -26,7 +26,6 @@ from vitrine.operators import clickstream as E
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .coalesce(8)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
