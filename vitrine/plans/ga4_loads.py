@@ -6,16 +6,16 @@ already-landed events.  A file's date is the first 8-digit run of its name.
 
 Site traffic (``SiteTrafficLoad``): a run reads the files dated after the latest
 ``event_date`` already loaded (all files on an empty target), rolls up each file
-on its own and appends the rows, partitioned by file date and file.  Loaded rows
+on its own and appends the rows, partitioned by file date.  Loaded rows
 are never revised.
 
 Behaviour (``BehaviorLoad``): a run reads the files dated after the scan cursor,
 keeps the events of known customers (profiles must be loaded first), stores them
-partitioned by file date and file, rebuilds the per-customer behaviour and
+partitioned by file date, rebuilds the per-customer behaviour and
 promotion-engagement tables from all kept events, and only then advances the
 cursor to the last scanned file date, even when nothing matched.
 
-Restart safety: every write replaces exactly the partitions of the files it
+Restart safety: every write replaces exactly the file-date partitions it
 covers (dynamic partition overwrite), and the cursor moves last, so a run stopped
 at any point is simply redone by the next run, without duplicates or gaps.
 ``max_days`` bounds a run to the first n pending files in name order;
@@ -35,23 +35,24 @@ from vitrine.operators import clickstream as E
 from vitrine.sources.ga4_files import file_date
 
 
-def pending_files(events: DataFrame, after: str | None, max_days: int | None = None) -> list[str]:
+def pending_files(events: DataFrame, after: str | None, max_days: int | None = None) -> tuple[list[str], bool]:
     """Names of the files dated after ``after`` (all when None), in name order.
 
     The list is file-listing metadata, one entry per daily file, so it is small
-    whatever the event volume.
+    whatever the event volume.  The flag tells whether the list is every file.
     """
     names = events.select("source_file").distinct().withColumn("_date", file_date())
-    if after is not None:
-        names = names.filter(F.col("_date") > F.lit(after))
-    files = sorted(r["source_file"] for r in names.select("source_file").collect())
+    every = sorted(r["source_file"] for r in names.select("source_file", "_date").collect())
+    files = every if after is None else [f for f in every if _date_of(f) > after]
     if max_days:
         files = files[:max_days]
-    return files
+    return files, len(files) == len(every)
 
 
-def _only(events: DataFrame, files: list[str]) -> DataFrame:
-    return events.filter(F.col("source_file").isin(files))
+def _only(events: DataFrame, files: tuple[list[str], bool]) -> DataFrame:
+    """The events of the pending files; no filter at all when every file is pending."""
+    names, every = files
+    return events if every else events.filter(F.col("source_file").isin(names))
 
 
 class _Generations:
@@ -100,17 +101,19 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 def _write_file_partitions(df: DataFrame, path: str) -> None:
-    """Replace the (file date, file) partitions present in ``df``.
+    """Replace the file-date partitions present in ``df``.
 
-    Rows are clustered by partition first, so each daily file's output is written
-    by one task as one Parquet file instead of one small file per task.
+    All files of one date are always processed by the same run (a run takes every
+    pending file dated after the cursor, in name order), so replacing a whole date
+    never drops another run's rows.  Rows are clustered by date first, so each
+    day is written by one task as one Parquet file.
     """
     (
         df.withColumn("file_date", file_date())
-        .repartition("file_date", "source_file")
+        .repartition("file_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_date", "source_file")
+        .partitionBy("file_date")
         .parquet(path)
     )
 
@@ -140,7 +143,7 @@ class SiteTrafficLoad:
         target = self.target()
         watermark = None if target is None else target.agg(F.max("event_date")).first()[0]
         files = pending_files(events, watermark, max_days)
-        if files:
+        if files[0]:
             rollup = E.site_traffic(_only(events, files))
             _write_file_partitions(rollup, self.target_path())
         return self.rows()
@@ -223,12 +226,12 @@ class BehaviorLoad:
             self.state.start()
         cursor = self.cursor()
         files = pending_files(events, cursor, max_days)
-        if not files:
+        if not files[0]:
             return self.behavior()
         kept = E.known_customer_events(_only(events, files), profiles)
         _write_file_partitions(kept, self._path("ga4_known_events"))
         self.rebuild_rollups()
-        last = max(_date_of(f) for f in files)
+        last = max(_date_of(f) for f in files[0])
         self.spark.createDataFrame([(last,)], "last_scanned_date string").withColumn(
             "updated_at", F.current_timestamp()
         ).coalesce(1).write.mode("append").json(self._path("_cursor"))

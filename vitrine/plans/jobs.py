@@ -382,8 +382,18 @@ def relationship_violations(
 
 
 def quality_report(spark: SparkSession, folder: str, rules=None) -> DataFrame:
+    """Failure counts of the declared data tests over freshly built models.
+
+    Every model is written once to a run folder and the rules read the written
+    tables, so no rule recomputes the model graph from the raw inputs.
+    """
     m = _models(spark, folder)
-    return Q.quality_report(m.all_models(), Q.DEFAULT_RULES if rules is None else rules)
+    run = new_run_dir(spark, "quality-report")
+    built = {}
+    for name, df in m.all_models().items():
+        df.write.parquet(f"{run}/{name}")
+        built[name] = spark.read.parquet(f"{run}/{name}")
+    return Q.quality_report(built, Q.DEFAULT_RULES if rules is None else rules)
 
 
 # ------------------------------------------------------------ keyed snapshots, in memory
