@@ -6,25 +6,29 @@ already-landed events.  A file's date is the first 8-digit run of its name.
 
 Site traffic (``SiteTrafficLoad``): a run reads the files dated after the latest
 ``event_date`` already loaded (all files on an empty target), rolls up each file
-on its own and appends the rows, partitioned by file date.  Loaded rows
-are never revised.
+on its own and appends the rows.  Loaded rows are never revised, and a file
+already loaded is never read again (the newest file may hold only rows of an
+earlier day, which would otherwise leave it after the watermark).
 
 Behaviour (``BehaviorLoad``): a run reads the files dated after the scan cursor,
-keeps the events of known customers (profiles must be loaded first), stores them
-partitioned by file date, rebuilds the per-customer behaviour and
-promotion-engagement tables from all kept events, and only then advances the
-cursor to the last scanned file date, even when nothing matched.
-
-Restart safety: every write replaces exactly the file-date partitions it
-covers (dynamic partition overwrite), and the cursor moves last, so a run stopped
-at any point is simply redone by the next run, without duplicates or gaps.
-``max_days`` bounds a run to the first n pending files in name order;
-``force_reload`` starts a new generation of state, so every file is read again
-with the current profiles.  Old generations are left in place.
+keeps the events of known customers (profiles must be loaded first), appends
+them, rebuilds the per-customer behaviour and promotion-engagement tables from
+all kept events, and only then advances the cursor to the last scanned file
+date, even when nothing matched.
+
+Each run writes its rows, with their file date and clustered by it, to its own
+folder named by a digest of the files it covers, and is published by one line in the load's log, written last.  Readers
+and the cursor see only logged runs.  A run stopped at any point left no log
+line, so the next run finds the same pending files, rewrites the same folder and
+publishes it: no duplicates and no gaps.  ``max_days`` bounds a run to the first
+n pending files in name order; ``force_reload`` starts a new generation of
+state, so every file is read again with the current profiles.  Old generations
+are left in place.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -35,15 +39,18 @@ from vitrine.operators import clickstream as E
 from vitrine.sources.ga4_files import file_date
 
 
-def pending_files(events: DataFrame, after: str | None, max_days: int | None = None) -> tuple[list[str], bool]:
-    """Names of the files dated after ``after`` (all when None), in name order.
+def pending_files(
+    events: DataFrame, after: str | None, max_days: int | None = None, loaded: frozenset = frozenset()
+) -> tuple[list[str], bool]:
+    """Names of the files dated after ``after`` (all when None) and not ``loaded``
+    already, in name order.
 
     The list is file-listing metadata, one entry per daily file, so it is small
     whatever the event volume.  The flag tells whether the list is every file.
     """
     names = events.select("source_file").distinct().withColumn("_date", file_date())
     every = sorted(r["source_file"] for r in names.select("source_file", "_date").collect())
-    files = every if after is None else [f for f in every if _date_of(f) > after]
+    files = [f for f in every if (after is None or _date_of(f) > after) and f not in loaded]
     if max_days:
         files = files[:max_days]
     return files, len(files) == len(every)
@@ -100,72 +107,100 @@ def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) ->
         raise
 
 
-def _write_file_partitions(df: DataFrame, path: str) -> None:
-    """Replace the file-date partitions present in ``df``.
+class _RunLog:
+    """Published runs of one load table: one JSON line per run, appended last."""
 
-    All files of one date are always processed by the same run (a run takes every
-    pending file dated after the cursor, in name order), so replacing a whole date
-    never drops another run's rows.  Rows are clustered by date first, so each
-    day is written by one task as one Parquet file.
-    """
-    (
-        df.withColumn("file_date", file_date())
-        .repartition("file_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_date")
-        .parquet(path)
+    SCHEMA = (
+        "run string, path string, files array<string>, last_file_date string, max_event_date string, "
+        "logged_at timestamp"
     )
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def entries(self) -> list:
+        try:
+            return self.spark.read.schema(self.SCHEMA).json(self.folder).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
+    def loaded(self) -> frozenset:
+        return frozenset(f for e in self.entries() for f in e["files"])
+
+    def append(self, run: str, path: str, files: list[str], last_file_date: str, max_event_date: str | None) -> None:
+        self.spark.createDataFrame(
+            [(run, path, files, last_file_date, max_event_date)],
+            "run string, path string, files array<string>, last_file_date string, max_event_date string",
+        ).withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self.folder)
+
+
+def _by_file_date(df: DataFrame) -> DataFrame:
+    """Rows with their file date, clustered by it: row-group statistics then let
+    readers skip data by date without a folder per day."""
+    return df.withColumn("file_date", file_date()).sortWithinPartitions("file_date", "source_file")
+
+
+def _run_name(files: list[str]) -> str:
+    return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
+
+
+def _read_runs(spark: SparkSession, entries: list, schema: str) -> DataFrame:
+    paths = sorted({e["path"] for e in entries})
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
 
 TRAFFIC_SCHEMA = (
     "source_file string, event_date string, platform string, medium string, sessions bigint, "
-    "cart_sessions bigint, purchasing_sessions bigint, visitors bigint, file_date string"
+    "cart_sessions bigint, purchasing_sessions bigint, visitors bigint"
 )
 
 
 class SiteTrafficLoad:
-    """Per-file site-traffic rollups of all visitors, appended file by file."""
+    """Per-file site-traffic rollups of all visitors, appended run by run."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.state = _Generations(spark, root)
 
-    def target_path(self) -> str:
-        return f"{self.state.current()}/ga4_site_traffic"
+    def _log(self) -> _RunLog:
+        return _RunLog(self.spark, f"{self.state.current()}/_log/ga4_site_traffic")
 
-    def target(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.target_path(), TRAFFIC_SCHEMA)
+    def watermark(self) -> str | None:
+        dates = [e["max_event_date"] for e in self._log().entries() if e["max_event_date"] is not None]
+        return max(dates) if dates else None
 
     def run(self, events: DataFrame, max_days: int | None = None, force_reload: bool = False) -> DataFrame:
         if force_reload:
             self.state.start()
-        target = self.target()
-        watermark = None if target is None else target.agg(F.max("event_date")).first()[0]
-        files = pending_files(events, watermark, max_days)
+        files = pending_files(events, self.watermark(), max_days, self._log().loaded())
         if files[0]:
-            rollup = E.site_traffic(_only(events, files))
-            _write_file_partitions(rollup, self.target_path())
+            run = _run_name(files[0])
+            path = f"{self.state.current()}/ga4_site_traffic/run={run}"
+            _by_file_date(E.site_traffic(_only(events, files))).write.mode("overwrite").parquet(path)
+            written = self.spark.read.schema(TRAFFIC_SCHEMA).parquet(path)
+            newest = written.agg(F.max("event_date")).first()[0]
+            self._log().append(run, path, files[0], max(_date_of(f) for f in files[0]), newest)
         return self.rows()
 
     def rows(self) -> DataFrame:
-        target = self.target()
-        if target is None:
-            return self.spark.createDataFrame([], TRAFFIC_SCHEMA).select(*E.TRAFFIC_COLUMNS)
-        return target.select(*E.TRAFFIC_COLUMNS)
+        return _read_runs(self.spark, self._log().entries(), TRAFFIC_SCHEMA).select(*E.TRAFFIC_COLUMNS)
 
 
 KEPT_EVENT_SCHEMA = (
     "user_pseudo_id string, event_date string, event_datetime timestamp, event_name string, "
     "geo_country string, geo_region string, geo_city string, device_category string, "
     "traffic_source_name string, items array<struct<item_id:string,item_name:string,"
-    "item_category:string,item_brand:string,price:double,quantity:bigint>>, source_file string, "
-    "file_date string"
+    "item_category:string,item_brand:string,price:double,quantity:bigint>>, source_file string"
 )
 
 
 class BehaviorLoad:
-    """Known-customer events kept file by file, with rebuilt behaviour rollups."""
+    """Known-customer events kept run by run, with rebuilt behaviour rollups."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -174,46 +209,36 @@ class BehaviorLoad:
     def _path(self, name: str) -> str:
         return f"{self.state.current()}/{name}"
 
-    def cursor(self) -> str | None:
-        try:
-            row = self.spark.read.schema("last_scanned_date string, updated_at timestamp").json(
-                self._path("_cursor")
-            ).agg(F.max("last_scanned_date")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return None
-        return row[0]
+    def _log(self) -> _RunLog:
+        return _RunLog(self.spark, self._path("_log/ga4_known_events"))
 
-    def kept_events(self) -> DataFrame:
-        kept = _read_or_none(self.spark, self._path("ga4_known_events"), KEPT_EVENT_SCHEMA)
-        if kept is None:
-            return self.spark.createDataFrame([], KEPT_EVENT_SCHEMA).select(*E.FLAT_EVENT_COLUMNS)
-        return kept.select(*E.FLAT_EVENT_COLUMNS)
+    def cursor(self) -> str | None:
+        dates = [e["last_file_date"] for e in self._log().entries()]
+        return max(dates) if dates else None
 
-    def _rollup_path(self, name: str) -> str:
-        return self._path(name)
+    def kept_events(self, extra: list[str] = ()) -> DataFrame:
+        entries = [{"path": p} for p in extra] + [{"path": e["path"]} for e in self._log().entries()]
+        return _read_runs(self.spark, entries, KEPT_EVENT_SCHEMA).select(*E.FLAT_EVENT_COLUMNS)
 
     def behavior(self) -> DataFrame:
-        found = _read_or_none(self.spark, self._rollup_path("ga4_customer_behavior"))
+        found = _read_or_none(self.spark, self._path("ga4_customer_behavior"))
         return found if found is not None else E.customer_behavior(self.kept_events())
 
     def promotion_engagement(self) -> DataFrame:
-        found = _read_or_none(self.spark, self._rollup_path("ga4_promotion_engagement"))
+        found = _read_or_none(self.spark, self._path("ga4_promotion_engagement"))
         return found if found is not None else E.promotion_engagement(self.kept_events())
 
-    def rebuild_rollups(self) -> None:
+    def rebuild_rollups(self, kept: DataFrame) -> None:
         """Recompute both rollups from all kept events and replace them.
 
-        The cursor has not moved yet when this runs, so a stop in the middle is
+        The run is not logged yet when this runs, so a stop in the middle is
         repaired by the next run, which redoes the same files and rollups.
         """
-        kept = self.kept_events()
         for name, df, key in (
             ("ga4_customer_behavior", E.customer_behavior(kept), ["user_pseudo_id"]),
             ("ga4_promotion_engagement", E.promotion_engagement(kept), ["user_pseudo_id", "promotion_slug"]),
         ):
-            df.sortWithinPartitions(*key).write.mode("overwrite").parquet(self._rollup_path(name))
+            df.sortWithinPartitions(*key).write.mode("overwrite").parquet(self._path(name))
 
     def run(
         self,
@@ -224,17 +249,14 @@ class BehaviorLoad:
     ) -> DataFrame:
         if force_reload:
             self.state.start()
-        cursor = self.cursor()
-        files = pending_files(events, cursor, max_days)
+        files = pending_files(events, self.cursor(), max_days)
         if not files[0]:
             return self.behavior()
-        kept = E.known_customer_events(_only(events, files), profiles)
-        _write_file_partitions(kept, self._path("ga4_known_events"))
-        self.rebuild_rollups()
-        last = max(_date_of(f) for f in files[0])
-        self.spark.createDataFrame([(last,)], "last_scanned_date string").withColumn(
-            "updated_at", F.current_timestamp()
-        ).coalesce(1).write.mode("append").json(self._path("_cursor"))
+        run = _run_name(files[0])
+        path = self._path(f"ga4_known_events/run={run}")
+        _by_file_date(E.known_customer_events(_only(events, files), profiles)).write.mode("overwrite").parquet(path)
+        self.rebuild_rollups(self.kept_events(extra=[path]))
+        self._log().append(run, path, files[0], max(_date_of(f) for f in files[0]), None)
         return self.behavior()
 
 
