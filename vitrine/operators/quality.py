@@ -140,15 +140,67 @@ def relationship_violations(child: DataFrame, column: str, parent: DataFrame, pa
 REPORT_SCHEMA = "model string, column_name string, rule string, failures bigint"
 
 
+def _row(model: str, column, rule: str, failures):
+    return F.struct(
+        F.lit(model).alias("model"),
+        (F.lit(column) if isinstance(column, str) else column).alias("column_name"),
+        F.lit(rule).alias("rule"),
+        failures.cast("bigint").alias("failures"),
+    )
+
+
+def _not_null_counts(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(columns)])
+    return counts.select(F.inline(F.array(*[_row(model, c, "not_null", F.col(f"_{i}")) for i, c in enumerate(columns)])))
+
+
+def _tagged(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row once per column: (column index, value as text), NULL values dropped."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("_rule"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(columns)])
+    return df.select(F.inline(pairs)).filter(F.col("_v").isNotNull())
+
+
+def _per_rule_counts(model: str, rule: str, columns: list[str], failing: DataFrame) -> DataFrame:
+    """Failure rows for every column of one rule kind, 0 where nothing failed.
+
+    ``failing`` holds one row per failure tagged with its rule index; one global
+    conditional count turns it into one row per rule without a join.
+    """
+    counts = failing.agg(*[F.count_if(F.col("_rule") == i).alias(f"_{i}") for i in range(len(columns))])
+    return counts.select(F.inline(F.array(*[_row(model, c, rule, F.col(f"_{i}")) for i, c in enumerate(columns)])))
+
+
+def _unique_counts(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    repeated = (
+        _tagged(df, columns)
+        .groupBy("_rule", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .filter(F.col("_c") > 1)
+    )
+    return _per_rule_counts(model, "unique", columns, repeated)
+
+
+def _relationship_counts(model: str, df: DataFrame, rules: list[Rule], models: Mapping[str, DataFrame]) -> DataFrame:
+    parents = []
+    for i, r in enumerate(rules):
+        if r.parent_model not in models:
+            raise KeyError(f"relationship to unknown model {r.parent_model!r}")
+        keys = models[r.parent_model].select(F.lit(i).alias("_rule"), F.col(r.parent_column).cast("string").alias("_v"))
+        parents.append(keys.filter(F.col("_v").isNotNull()))
+    parent_keys = reduce(DataFrame.unionByName, parents).distinct()
+    orphans = _tagged(df, [r.column for r in rules]).join(parent_keys, ["_rule", "_v"], "left_anti")
+    return _per_rule_counts(model, "relationships", [r.column for r in rules], orphans)
+
+
 def quality_report(models: Mapping[str, DataFrame], rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
     """Failure counts of every rule: one row per (model, column, rule).
 
-    All not-null rules of a model are counted in one aggregate over that model; a
-    unique rule counts the distinct repeated values; a relationship rule counts the
-    orphan child rows.  The result is one lazy union, evaluated as a single job.
+    Each model is read once per rule kind: all its not-null rules in one
+    aggregate, all its unique rules in one aggregation over (column, value) pairs,
+    and all its relationship rules in one anti join of (rule, key) pairs against
+    the union of the parents' distinct keys, which is small enough to broadcast
+    whenever the parents are dimensions.
     """
-    rules = list(rules)
-    parts: list[DataFrame] = []
     by_model: dict[str, list[Rule]] = {}
     for r in rules:
         if r.rule not in ("not_null", "unique", "relationships"):
@@ -157,44 +209,16 @@ def quality_report(models: Mapping[str, DataFrame], rules: Iterable[Rule] = DEFA
             raise KeyError(f"rule on unknown model {r.model!r}")
         by_model.setdefault(r.model, []).append(r)
 
+    parts: list[DataFrame] = []
     for model, model_rules in by_model.items():
         df = models[model]
-        nn = [r for r in model_rules if r.rule == "not_null"]
-        if nn:
-            counts = df.agg(*[F.count_if(F.col(r.column).isNull()).alias(f"_{i}") for i, r in enumerate(nn)])
-            stack = F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(model).alias("model"),
-                            F.lit(r.column).alias("column_name"),
-                            F.lit("not_null").alias("rule"),
-                            F.col(f"_{i}").cast("bigint").alias("failures"),
-                        )
-                        for i, r in enumerate(nn)
-                    ]
-                )
-            )
-            parts.append(counts.select(stack))
-        for r in model_rules:
-            if r.rule == "unique":
-                found = unique_violations(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-            elif r.rule == "relationships":
-                if r.parent_model not in models:
-                    raise KeyError(f"relationship to unknown model {r.parent_model!r}")
-                found = relationship_violations(df, r.column, models[r.parent_model], r.parent_column).agg(
-                    F.count(F.lit(1)).alias("failures")
-                )
-            else:
-                continue
-            parts.append(
-                found.select(
-                    F.lit(model).alias("model"),
-                    F.lit(r.column).alias("column_name"),
-                    F.lit(r.rule).alias("rule"),
-                    F.col("failures").cast("bigint"),
-                )
-            )
+        kinds = {k: [r for r in model_rules if r.rule == k] for k in ("not_null", "unique", "relationships")}
+        if kinds["not_null"]:
+            parts.append(_not_null_counts(model, df, [r.column for r in kinds["not_null"]]))
+        if kinds["unique"]:
+            parts.append(_unique_counts(model, df, [r.column for r in kinds["unique"]]))
+        if kinds["relationships"]:
+            parts.append(_relationship_counts(model, df, kinds["relationships"], models))
     return reduce(DataFrame.unionByName, parts)
 
 

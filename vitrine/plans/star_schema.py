@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import uuid
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.quality import DEFAULT_RULES, is_clean, quality_report
 from vitrine.operators.snapshots import SnapshotStore
@@ -29,7 +32,6 @@ class BuildResult:
 def build_star_schema(spark: SparkSession, models: ShopModels, store: SnapshotStore, rules=DEFAULT_RULES) -> BuildResult:
     folder = f"{store.root}/builds/{uuid.uuid4().hex[:12]}"
     built: dict[str, DataFrame] = {}
-    counts = []
     for name in STAGING_VIEWS:
         view = models.model(name)
         view.createOrReplaceTempView(name)
@@ -43,13 +45,17 @@ def build_star_schema(spark: SparkSession, models: ShopModels, store: SnapshotSt
     report.coalesce(1).write.mode("errorifexists").parquet(report_path)
     report = spark.read.parquet(report_path)
     clean = is_clean(report)
-    for name in STAGING_VIEWS:
-        counts.append((name, "view", built[name].count()))
-    for name in MART_TABLES:
-        counts.append((name, "table", built[name].count()))
+    kinds = {**{n: "view" for n in STAGING_VIEWS}, **{n: "table" for n in MART_TABLES}}
+    counted = reduce(
+        DataFrame.unionByName,
+        [built[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("model"), "row_count") for n in kinds],
+    )
+    counts = [(r["model"], kinds[r["model"]], r["row_count"]) for r in counted.collect()]
     if clean:
         for name in MART_TABLES:
             store.publish_path(name, f"{folder}/{name}")
+    order = {n: i for i, n in enumerate(kinds)}
+    counts.sort(key=lambda r: order[r[0]])
     rows = spark.createDataFrame(counts, "model string, kind string, row_count bigint")
     return BuildResult(rows, report, clean, folder)
 
