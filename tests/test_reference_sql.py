@@ -12,7 +12,7 @@ ORDERED = {
     "gmv_monthly", "monthly_revenue", "order_count_monthly", "active_customers_monthly", "skus_sold_monthly",
     "average_ticket", "cancellation_rate", "top_brands", "top_categories", "orders_in_status_monthly",
     "oldest_open_orders", "repurchase_rate", "sales_funnel", "conversion_rate_monthly",
-    "revenue_trend_window", "order_volume_trend_window",
+    "revenue_trend_window", "order_volume_trend_window", "affiliate_detail", "opt_in_rates", "revenue_boxplot",
 }
 
 

@@ -304,3 +304,263 @@ REFERENCE_SQL = {
     "order_volume_trend_window": ORDER_VOLUME_TREND_WINDOW_SQL,
     "dedupe_profiles": PROFILES_DEDUPED_SQL,
 }
+
+# ------------------------------------------------------------------ customers and catalogue
+
+_EMAILS_JSON = '[{"address":"VARCHAR","isPrimary":"BOOLEAN","verified":"BOOLEAN"}]'
+_PHONES_JSON = '[{"number":"VARCHAR","verified":"BOOLEAN"}]'
+_BIRTH = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?"
+
+# Newest landed profile per customer, with its contacts resolved.
+PROFILES_CTE = f"""prof AS (
+  SELECT *,
+         CASE WHEN json_valid(identity_emails) THEN from_json(identity_emails, '{_EMAILS_JSON}') END AS emails,
+         CASE WHEN json_valid(identity_phones) THEN from_json(identity_phones, '{_PHONES_JSON}') END AS phones
+  FROM customer_profiles
+  QUALIFY row_number() OVER (PARTITION BY identity_cdpid ORDER BY load_id DESC, page DESC, position DESC) = 1
+), contacts AS (
+  SELECT identity_cdpid AS customer_id,
+         coalesce(list_filter(emails, lambda e: e.isPrimary)[1], emails[1]) AS chosen,
+         coalesce(len(list_filter(phones, lambda p: coalesce(p.verified, false))) > 0, false) AS has_verified_phone
+  FROM prof
+), stg_profiles AS (
+  SELECT p.identity_cdpid AS customer_id, p.identity_userpseudoid AS user_pseudo_id,
+         p.identity_firstname AS first_name, p.identity_lastname AS last_name,
+         p.identity_firstname || ' ' || p.identity_lastname AS full_name,
+         p.identity_documentid AS document_id, p.identity_documenttype AS document_type,
+         p.descriptive_gender AS gender,
+         CASE WHEN regexp_full_match(p.descriptive_birthdate, '{_BIRTH}')
+              THEN try_strptime(substr(p.descriptive_birthdate, 1, 10), '%Y-%m-%d')::DATE END AS birth_date,
+         p.descriptive_languagepreference AS language_preference,
+         p.descriptive_communicationpreferences_emailoptin AS email_opt_in,
+         p.descriptive_communicationpreferences_smsoptin AS sms_opt_in,
+         p.descriptive_communicationpreferences_pushoptin AS push_opt_in,
+         p.descriptive_communicationpreferences_whatsappoptin AS whatsapp_opt_in,
+         nullif(c.chosen.address, '') AS primary_email, coalesce(c.chosen.verified, false) AS email_verified,
+         c.has_verified_phone
+  FROM prof p JOIN contacts c ON c.customer_id = p.identity_cdpid
+)"""
+
+RESOLVED_CONTACTS_SQL = f"""WITH {PROFILES_CTE}
+SELECT customer_id, nullif(chosen.address, '') AS primary_email, coalesce(chosen.verified, false) AS email_verified,
+       has_verified_phone
+FROM contacts"""
+
+STAGED_PROFILES_SQL = f"""WITH {PROFILES_CTE}
+SELECT customer_id, user_pseudo_id, first_name, last_name, full_name, document_id, document_type, gender,
+       birth_date, (2026 - year(birth_date))::INTEGER AS age, language_preference, email_opt_in, sms_opt_in,
+       push_opt_in, whatsapp_opt_in, primary_email, email_verified, has_verified_phone
+FROM stg_profiles"""
+
+CUSTOMER_REFUND_STATS_SQL = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT clientid AS customer_id, count(*) AS total_refunds, CAST(sum(refundvalue) AS DECIMAL(28,4)) AS total_refund_value
+FROM orders_cur WHERE refundedat IS NOT NULL GROUP BY clientid"""
+
+
+def _favorite(field: str, out: str) -> str:
+    return f"""{_LINES}, summed AS (
+  SELECT customer_id, {field}, sum(quantity) AS q FROM lines GROUP BY customer_id, {field}
+)
+SELECT customer_id, {field} AS {out} FROM summed
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY q DESC, {field}) = 1"""
+
+
+FAVORITE_CATEGORY_SQL = _favorite("category", "favorite_category")
+FAVORITE_BRAND_SQL = _favorite("brand", "favorite_brand")
+
+_SKUS_JSON = '[{"itemId":"VARCHAR","nameComplete":"VARCHAR","images":[{"imageUrl":"VARCHAR","imageLabel":"VARCHAR"}]}]'
+
+PRODUCTS_CTE = f"""prod AS (
+  SELECT * FROM products
+  QUALIFY row_number() OVER (PARTITION BY productid ORDER BY load_id DESC, page DESC, position DESC) = 1
+), sku AS (
+  SELECT productid, brandid,
+         CASE WHEN regexp_full_match(categoryid, '[+-]?\\d+') THEN TRY_CAST(categoryid AS INTEGER) END AS category_id,
+         pricerange_sellingprice_lowprice AS selling_price,
+         unnest(CASE WHEN json_valid(items) THEN from_json(items, '{_SKUS_JSON}') END) AS s
+  FROM prod
+)"""
+
+SKU_DIMENSION_SQL = f"""WITH {PRODUCTS_CTE}
+SELECT coalesce(s.itemId, '') AS sku_id, coalesce(s.nameComplete, '') AS sku_name,
+       nullif(s.images[1].imageUrl, '') AS image_url, productid AS product_id, brandid AS brand_id,
+       category_id, selling_price
+FROM sku"""
+
+BRAND_DIMENSION_SQL = f"""WITH {PRODUCTS_CTE}
+SELECT DISTINCT brandid AS brand_id, brand AS brand_name FROM prod"""
+
+_CHILDREN_JSON = '[{"id":"BIGINT","name":"VARCHAR","children":[{"id":"BIGINT","name":"VARCHAR"}]}]'
+
+STAGED_CATEGORIES_SQL = f"""WITH cur AS (
+  SELECT *, CASE WHEN json_valid(children) THEN from_json(children, '{_CHILDREN_JSON}') END AS kids
+  FROM product_categories
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_id DESC, page DESC, position DESC) = 1
+), l2 AS (SELECT id AS parent, unnest(kids) AS n FROM cur),
+l3 AS (SELECT n.id AS parent, unnest(n.children) AS n FROM l2)
+SELECT id AS category_id, name AS category_name, NULL::BIGINT AS parent_category_id, 1 AS level FROM cur
+UNION ALL SELECT n.id, coalesce(n.name, ''), parent, 2 FROM l2
+UNION ALL SELECT n.id, coalesce(n.name, ''), parent, 3 FROM l3"""
+
+AFFILIATES_CTE = f"""{CURRENT_ORDERS_CTE}, {STAGED_ORDERS_CTE}, aff AS (
+  SELECT * FROM affiliates
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_id DESC, page DESC, position DESC) = 1
+), dim_aff AS (
+  SELECT a.id AS affiliate_id, a.name AS affiliate_name, a.followupemail AS follow_up_email,
+         a.storehandle AS store_handle, a.comission AS commission_rate,
+         CAST(coalesce((SELECT sum(o.revenue) FROM stg_orders o WHERE o.affiliate_id = a.id), 0) AS DECIMAL(28,4))
+           AS value_accumulated
+  FROM aff a
+)"""
+
+AFFILIATE_DIMENSION_SQL = f"WITH {AFFILIATES_CTE} SELECT * FROM dim_aff"
+
+AFFILIATE_DETAIL_SQL = f"""WITH {AFFILIATES_CTE}
+SELECT affiliate_id, affiliate_name, commission_rate, value_accumulated,
+       (SELECT count(DISTINCT o.order_id) FROM stg_orders o
+        WHERE o.affiliate_id = d.affiliate_id AND CAST(o.purchased_at AS DATE) {_JUNE}) AS orders_in_period
+FROM dim_aff d ORDER BY value_accumulated DESC, affiliate_id"""
+
+CALENDAR_SQL = f"""WITH {CURRENT_ORDERS_CTE}, {STAGED_ORDERS_CTE}, {SITE_TRAFFIC_CTE}, days AS (
+  SELECT CAST(purchased_at AS DATE) AS d FROM stg_orders
+  UNION ALL SELECT traffic_date FROM fct_traffic
+), span AS (SELECT min(d) AS lo, max(d) AS hi FROM days)
+SELECT g::DATE AS order_date, year(g)::INTEGER AS year, quarter(g)::INTEGER AS quarter, month(g)::INTEGER AS month,
+       strftime(g, '%B') AS month_name, day(g)::INTEGER AS day_of_month, isodow(g)::INTEGER AS day_of_week,
+       strftime(g, '%A') AS day_name, week(g)::INTEGER AS week_of_year, isodow(g) >= 6 AS is_weekend
+FROM span, generate_series(lo, hi, INTERVAL 1 DAY) AS t(g) WHERE lo IS NOT NULL"""
+
+# Customer 360 over profiles, clickstream behaviour, orders, refunds and favourites.
+CUSTOMERS_CTE = f"""{CURRENT_ORDERS_CTE}, {STAGED_ORDERS_CTE}, {ORDER_LINES_CTE}, {PROFILES_CTE}, {KNOWN_EVENTS_CTE},
+loc AS (
+  SELECT user_pseudo_id, geo_country, geo_region, geo_city FROM (
+    SELECT user_pseudo_id, geo_country, geo_region, geo_city, count(*) AS c FROM ev WHERE geo_country <> '' GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY user_pseudo_id ORDER BY c DESC, geo_country, geo_region, geo_city) = 1
+), dev AS (
+  SELECT user_pseudo_id, device_category FROM (
+    SELECT user_pseudo_id, device_category, count(*) AS c FROM ev WHERE device_category <> '' GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY user_pseudo_id ORDER BY c DESC, device_category) = 1
+), vcat AS (
+  SELECT user_pseudo_id, item_category FROM (
+    SELECT user_pseudo_id, item_category, count(*) AS c FROM viewed WHERE item_category <> '' GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY user_pseudo_id ORDER BY c DESC, item_category) = 1
+), vbrand AS (
+  SELECT user_pseudo_id, item_brand FROM (
+    SELECT user_pseudo_id, item_brand, count(*) AS c FROM viewed WHERE item_brand <> '' GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY user_pseudo_id ORDER BY c DESC, item_brand) = 1
+), behavior AS (
+  SELECT a.user_pseudo_id, count(*) AS total_events, count(DISTINCT event_date) AS distinct_days_active,
+         min(event_datetime) AS first_seen, max(event_datetime) AS last_seen
+  FROM ev a GROUP BY a.user_pseudo_id
+), ostats AS (
+  SELECT customer_id, count(*) AS total_orders, sum(revenue) AS total_revenue, avg(revenue)::DOUBLE AS avg_order_value,
+         min(purchased_at) AS first_purchase_at, max(purchased_at) AS last_purchase_at
+  FROM stg_orders GROUP BY customer_id
+), rstats AS (
+  SELECT clientid AS customer_id, count(*) AS total_refunds, sum(refundvalue) AS total_refund_value
+  FROM orders_cur WHERE refundedat IS NOT NULL GROUP BY clientid
+), fq AS (SELECT customer_id, category, brand, sum(quantity) AS q FROM lines GROUP BY ALL),
+fcat AS (
+  SELECT customer_id, category FROM (SELECT customer_id, category, sum(q) AS q FROM fq GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY q DESC, category) = 1
+), fbrand AS (
+  SELECT customer_id, brand FROM (SELECT customer_id, brand, sum(q) AS q FROM fq GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY q DESC, brand) = 1
+), customers AS (
+  SELECT p.customer_id, p.user_pseudo_id, p.gender, (2026 - year(p.birth_date))::INTEGER AS age, p.language_preference,
+         p.email_opt_in, p.sms_opt_in, p.push_opt_in, p.whatsapp_opt_in, p.email_verified, p.has_verified_phone,
+         CASE WHEN b.user_pseudo_id IS NOT NULL THEN coalesce(loc.geo_country, '') END AS location_country,
+         CASE WHEN b.user_pseudo_id IS NOT NULL THEN coalesce(loc.geo_region, '') END AS location_region,
+         CASE WHEN b.user_pseudo_id IS NOT NULL THEN coalesce(loc.geo_city, '') END AS location_city,
+         CASE WHEN b.user_pseudo_id IS NOT NULL THEN coalesce(dev.device_category, '') END AS preferred_device_category,
+         CASE WHEN b.user_pseudo_id IS NOT NULL THEN coalesce(vcat.item_category, '') END AS viewed_top_category,
+         CASE WHEN b.user_pseudo_id IS NOT NULL THEN coalesce(vbrand.item_brand, '') END AS viewed_top_brand,
+         b.total_events AS ga4_total_events, b.distinct_days_active AS ga4_distinct_days_active,
+         b.first_seen AS ga4_first_seen_at, b.last_seen AS ga4_last_seen_at,
+         coalesce(o.total_orders, 0) AS total_orders, CAST(coalesce(o.total_revenue, 0) AS DECIMAL(28,4)) AS total_revenue,
+         o.avg_order_value, o.first_purchase_at, o.last_purchase_at,
+         (DATE '2026-07-01' - CAST(o.last_purchase_at AS DATE))::INTEGER AS recency_days,
+         coalesce(r.total_refunds, 0) AS total_refunds,
+         CAST(coalesce(r.total_refund_value, 0) AS DECIMAL(28,4)) AS total_refund_value,
+         CAST(coalesce(o.total_revenue, 0) - coalesce(r.total_refund_value, 0) AS DECIMAL(29,4)) AS net_revenue,
+         fcat.category AS favorite_category, fbrand.brand AS favorite_brand
+  FROM stg_profiles p
+  LEFT JOIN behavior b ON b.user_pseudo_id = p.user_pseudo_id
+  LEFT JOIN loc ON loc.user_pseudo_id = p.user_pseudo_id
+  LEFT JOIN dev ON dev.user_pseudo_id = p.user_pseudo_id
+  LEFT JOIN vcat ON vcat.user_pseudo_id = p.user_pseudo_id
+  LEFT JOIN vbrand ON vbrand.user_pseudo_id = p.user_pseudo_id
+  LEFT JOIN ostats o ON o.customer_id = p.customer_id
+  LEFT JOIN rstats r ON r.customer_id = p.customer_id
+  LEFT JOIN fcat ON fcat.customer_id = p.customer_id
+  LEFT JOIN fbrand ON fbrand.customer_id = p.customer_id
+)"""
+
+CUSTOMER_360_SQL = f"WITH {CUSTOMERS_CTE} SELECT * FROM customers"
+
+AVERAGE_LTV_SQL = f"WITH {CUSTOMERS_CTE} SELECT avg(net_revenue)::DOUBLE AS average_ltv FROM customers WHERE total_orders > 0"
+
+NEVER_PURCHASED_SQL = f"WITH {CUSTOMERS_CTE} SELECT count(*) FILTER (WHERE total_orders = 0) AS customers FROM customers"
+
+AVERAGE_RECENCY_SQL = f"""WITH {CUSTOMERS_CTE}
+SELECT avg(recency_days)::DOUBLE AS average_recency_days FROM customers WHERE total_orders > 0"""
+
+REVENUE_BY_REGION_SQL = f"""WITH {CUSTOMERS_CTE}
+SELECT c.location_region AS region, CAST(sum(l.line_amount) AS DECIMAL(38,4)) AS revenue
+FROM lines l LEFT JOIN customers c
+  ON c.customer_id = l.customer_id AND c.location_region IS NOT NULL AND c.location_region <> ''
+GROUP BY 1"""
+
+OPT_IN_RATES_SQL = f"""WITH {CUSTOMERS_CTE}, n AS (SELECT count(*) AS n FROM customers), flags AS (
+  SELECT 'Email opt-in' AS flag, count(*) FILTER (WHERE email_opt_in) AS k FROM customers
+  UNION ALL SELECT 'SMS opt-in', count(*) FILTER (WHERE sms_opt_in) FROM customers
+  UNION ALL SELECT 'Push opt-in', count(*) FILTER (WHERE push_opt_in) FROM customers
+  UNION ALL SELECT 'WhatsApp opt-in', count(*) FILTER (WHERE whatsapp_opt_in) FROM customers
+  UNION ALL SELECT 'Email verificado', count(*) FILTER (WHERE email_verified) FROM customers
+  UNION ALL SELECT 'Telefone verificado', count(*) FILTER (WHERE has_verified_phone) FROM customers
+)
+SELECT flag, k::DOUBLE / nullif(n, 0) AS share FROM flags, n ORDER BY share DESC, flag"""
+
+REVENUE_BOXPLOT_SQL = f"""WITH {CUSTOMERS_CTE}, banded AS (
+  SELECT CASE WHEN recency_days <= 30 THEN '0-30 dias' WHEN recency_days <= 60 THEN '31-60 dias'
+              WHEN recency_days <= 90 THEN '61-90 dias' ELSE '90+ dias' END AS band,
+         CASE WHEN recency_days <= 30 THEN 1 WHEN recency_days <= 60 THEN 2 WHEN recency_days <= 90 THEN 3 ELSE 4 END
+           AS band_order,
+         net_revenue AS v
+  FROM customers WHERE total_orders > 0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY band ORDER BY v) - 1 AS r, count(*) OVER (PARTITION BY band) AS n FROM banded
+), q AS (
+  SELECT band, band_order,
+         max(v) FILTER (WHERE r = floor(n * 0.25)) AS q1, max(v) FILTER (WHERE r = floor(n * 0.5)) AS median,
+         max(v) FILTER (WHERE r = floor(n * 0.75)) AS q3, avg(v)::DOUBLE AS mean
+  FROM ranked GROUP BY band, band_order
+)
+SELECT q.band, q.band_order,
+       (SELECT max(v) FROM banded b WHERE b.band = q.band AND b.v <= q.q3 + 1.5 * (q.q3 - q.q1))::DOUBLE AS upper_whisker,
+       q.q3::DOUBLE AS q3, q.median::DOUBLE AS median, q.mean, q.q1::DOUBLE AS q1,
+       (SELECT min(v) FROM banded b WHERE b.band = q.band AND b.v >= q.q1 - 1.5 * (q.q3 - q.q1))::DOUBLE AS lower_whisker
+FROM q ORDER BY band_order"""
+
+REFERENCE_SQL.update(
+    {
+        "resolve_contacts": RESOLVED_CONTACTS_SQL,
+        "stg_profiles": STAGED_PROFILES_SQL,
+        "customer_refund_stats": CUSTOMER_REFUND_STATS_SQL,
+        "favorite_category": FAVORITE_CATEGORY_SQL,
+        "favorite_brand": FAVORITE_BRAND_SQL,
+        "dim_products": SKU_DIMENSION_SQL,
+        "dim_brands": BRAND_DIMENSION_SQL,
+        "stg_categories": STAGED_CATEGORIES_SQL,
+        "dim_affiliates": AFFILIATE_DIMENSION_SQL,
+        "affiliate_detail": AFFILIATE_DETAIL_SQL,
+        "dim_date": CALENDAR_SQL,
+        "dim_customers": CUSTOMER_360_SQL,
+        "average_ltv": AVERAGE_LTV_SQL,
+        "never_purchased": NEVER_PURCHASED_SQL,
+        "average_recency": AVERAGE_RECENCY_SQL,
+        "revenue_by_region": REVENUE_BY_REGION_SQL,
+        "opt_in_rates": OPT_IN_RATES_SQL,
+        "revenue_boxplot": REVENUE_BOXPLOT_SQL,
+    }
+)
