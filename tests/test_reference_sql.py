@@ -13,6 +13,7 @@ ORDERED = {
     "average_ticket", "cancellation_rate", "top_brands", "top_categories", "orders_in_status_monthly",
     "oldest_open_orders", "repurchase_rate", "sales_funnel", "conversion_rate_monthly",
     "revenue_trend_window", "order_volume_trend_window", "affiliate_detail", "opt_in_rates", "revenue_boxplot",
+    "net_revenue_monthly", "top_affiliates", "cohort_retention",
 }
 
 

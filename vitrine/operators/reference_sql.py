@@ -564,3 +564,178 @@ REFERENCE_SQL.update(
         "revenue_boxplot": REVENUE_BOXPLOT_SQL,
     }
 )
+
+# ------------------------------------------------------------------ remaining models and cards
+
+def _latest(table: str, key: str) -> str:
+    return f"""SELECT * FROM {table}
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY load_id DESC, page DESC, position DESC) = 1"""
+
+
+STAGED_PROMOTIONS_SQL = f"""WITH cur AS ({_latest('promotions', 'name')})
+SELECT name AS promotion_name, description, type AS promotion_type, isactive AS is_active, isarchived AS is_archived,
+       hasmaxpriceperitem AS has_max_price_per_item, maxusage AS max_usage, {_iso_utc('lastmodifiedutc')} AS last_modified_at,
+       utmsource AS utm_source, utmicampaign AS utm_campaign, conditionsids AS condition_ids_json
+FROM cur"""
+
+PROMOTION_DIMENSION_SQL = f"""WITH cur AS ({_latest('promotions', 'name')})
+SELECT utmicampaign AS promotion_id, name AS promotion_name, description, type AS promotion_type, isactive AS is_active,
+       isarchived AS is_archived, hasmaxpriceperitem AS has_max_price_per_item, maxusage AS max_usage,
+       {_iso_utc('lastmodifiedutc')} AS last_modified_at, utmsource AS utm_source, conditionsids AS condition_ids_json
+FROM cur"""
+
+STAGED_AFFILIATES_SQL = f"""WITH cur AS ({_latest('affiliates', 'id')})
+SELECT id AS affiliate_id, name AS affiliate_name, followupemail AS follow_up_email, storehandle AS store_handle,
+       comission AS commission_rate FROM cur"""
+
+STAGED_PRODUCTS_SQL = f"""WITH cur AS ({_latest('products', 'productid')})
+SELECT productid AS product_id, productname AS product_name, productreference AS product_reference, description,
+       brand, brandid AS brand_id, link,
+       CASE WHEN regexp_full_match(categoryid, '[+-]?\\d+') THEN TRY_CAST(categoryid AS INTEGER) END AS category_id,
+       pricerange_listprice_lowprice AS list_price_low, pricerange_listprice_highprice AS list_price_high,
+       pricerange_sellingprice_lowprice AS selling_price_low, pricerange_sellingprice_highprice AS selling_price_high,
+       categories AS category_paths_json, categoriesids AS category_ids_json, productclusters AS product_clusters_json,
+       properties AS properties_json, items AS bundle_items_json
+FROM cur"""
+
+CHANNEL_DIMENSION_SQL = f"""{_ORDERS}
+SELECT DISTINCT channel_id,
+       CASE channel_id WHEN 1 THEN 'Site' WHEN 2 THEN 'App' WHEN 4 THEN 'Marketplace' END AS channel_name
+FROM stg_orders"""
+
+ORDER_STATUS_DIMENSION_SQL = f"""{_ORDERS}
+SELECT DISTINCT order_status_id, order_status_code, order_status_id AS status_name FROM stg_orders"""
+
+PAYMENT_METHOD_DIMENSION_SQL = f"""{_ORDERS}
+SELECT DISTINCT payment_type AS payment_method_id, payment_type AS payment_method_name FROM stg_orders"""
+
+STAGED_ORDER_ITEMS_SQL = f"""WITH {CURRENT_ORDERS_CTE}, exploded AS (
+  SELECT o.*, unnest(CASE WHEN json_valid(o.items) THEN from_json(o.items, '{_ITEMS_JSON}') END) AS e FROM orders_cur o
+)
+SELECT clientid AS customer_id, orderid AS order_id, {_iso_utc('authorizeddate')} AS purchased_at,
+       coalesce(e.itemId, '') AS item_id, coalesce(e.itemName, '') AS item_name, coalesce(e.brand, '') AS brand,
+       coalesce(e.category, '') AS category, coalesce(e.variant, '') AS variant,
+       coalesce(e.quantity, 0) AS quantity, coalesce(e.price, 0)::DECIMAL(18,4) AS price
+FROM exploded"""
+
+ORDER_LINE_FACT_SQL = f"""WITH {CURRENT_ORDERS_CTE}, {PRODUCTS_CTE}, exploded AS (
+  SELECT o.*, unnest(CASE WHEN json_valid(o.items) THEN from_json(o.items, '{_ITEMS_JSON}') END) AS e FROM orders_cur o
+), dim_products AS (
+  SELECT coalesce(s.itemId, '') AS sku_id, productid AS product_id, brandid AS brand_id, category_id FROM sku
+)
+SELECT x.clientid AS customer_id, x.orderid AS order_id, d.product_id, d.category_id, d.brand_id,
+       x.coupon AS promotion_id, x.paymentnames AS payment_method_id, x.statusdescription AS order_status_id,
+       x.saleschannel AS channel_id, nullif(x.affiliateid, '') AS affiliate_id,
+       {_iso_utc('x.authorizeddate')} AS purchased_at, CAST({_iso_utc('x.authorizeddate')} AS DATE) AS order_date,
+       coalesce(x.e.itemId, '') AS sku_id, coalesce(x.e.itemName, '') AS item_name, coalesce(x.e.brand, '') AS brand,
+       coalesce(x.e.category, '') AS category, coalesce(x.e.variant, '') AS variant,
+       coalesce(x.e.quantity, 0) AS quantity, coalesce(x.e.price, 0)::DECIMAL(18,4) AS price,
+       CAST(coalesce(x.e.quantity, 0) * coalesce(x.e.price, 0) AS DECIMAL(38,4)) AS line_amount
+FROM exploded x LEFT JOIN dim_products d ON d.sku_id = coalesce(x.e.itemId, '')"""
+
+MONTHLY_NET_REVENUE_SQL = f"""{_LINES}, months AS (
+  SELECT DISTINCT date_trunc('month', order_date)::DATE AS month FROM lines WHERE order_date {_JUNE}
+), gross AS (
+  SELECT date_trunc('month', order_date)::DATE AS month, sum(line_amount) AS g
+  FROM lines WHERE order_date {_JUNE} AND order_status_id <> 'Cancelado' GROUP BY 1
+), refunds AS (
+  SELECT date_trunc('month', CAST({_iso_utc('authorizeddate')} AS DATE))::DATE AS month, sum(refundvalue) AS r
+  FROM orders_cur
+  WHERE refundedat IS NOT NULL AND statusdescription <> 'Cancelado'
+    AND CAST({_iso_utc('authorizeddate')} AS DATE) {_JUNE}
+  GROUP BY 1
+)
+SELECT m.month, CAST(coalesce(g.g, 0) - coalesce(r.r, 0) AS DECIMAL(38,4)) AS net_revenue
+FROM months m LEFT JOIN gross g USING (month) LEFT JOIN refunds r USING (month) ORDER BY m.month"""
+
+TOP_AFFILIATES_SQL = f"""{_LINES}, aff AS ({_latest('affiliates', 'id')})
+SELECT coalesce(a.name, 'Sem afiliado') AS affiliate, CAST(sum(l.line_amount) AS DECIMAL(38,4)) AS revenue
+FROM lines l LEFT JOIN aff a ON a.id = l.affiliate_id
+WHERE l.order_date {_JUNE} AND l.affiliate_id IS NOT NULL
+GROUP BY 1 ORDER BY revenue DESC, affiliate LIMIT 5"""
+
+ORDERS_BY_WEEKDAY_SQL = f"""{_ORDERS}, f AS (SELECT *, CAST(purchased_at AS DATE) AS d FROM stg_orders)
+SELECT strftime(d, '%A') AS day_name, isodow(d)::INTEGER AS day_of_week,
+       coalesce(CASE channel_id WHEN 1 THEN 'Site' WHEN 2 THEN 'App' WHEN 4 THEN 'Marketplace' END, 'Desconhecido') AS channel,
+       count(DISTINCT order_id) AS orders
+FROM f WHERE d {_JUNE} GROUP BY ALL"""
+
+TRAFFIC_SANKEY_SQL = f"""WITH {SITE_TRAFFIC_CTE}, m AS (
+  SELECT medium, sum(sessions)::BIGINT AS s, sum(cart_sessions)::BIGINT AS c, sum(purchasing_sessions)::BIGINT AS p
+  FROM fct_traffic WHERE traffic_date {_JUNE} GROUP BY medium
+)
+SELECT 1 AS step, 'Sessoes no Site' AS source, medium AS target, s AS volume FROM m
+UNION ALL SELECT 2, medium, 'Adicionou ao Carrinho', c FROM m
+UNION ALL SELECT 3, 'Adicionou ao Carrinho', 'Compra Concluida', p FROM m"""
+
+ORDERS_BOOKMARK_SQL = f"""SELECT max({_iso_utc('creationdate')}) AS bookmark, count(*) AS records FROM shop_orders"""
+
+FILES_AFTER_WATERMARK_SQL = """SELECT source_file, regexp_extract(source_file, '\\d{8}') AS file_date, count(*) AS row_count
+FROM ga4_events GROUP BY source_file HAVING regexp_extract(source_file, '\\d{8}') > '20260101'"""
+
+COHORT_RETENTION_SQL = f"""{_ORDERS}, live AS (
+  SELECT DISTINCT customer_id, year(purchased_at) * 12 + month(purchased_at) AS m
+  FROM stg_orders WHERE order_status_id <> 'Cancelado' AND purchased_at IS NOT NULL
+), cohorts AS (SELECT customer_id, min(m) AS cohort FROM live GROUP BY customer_id),
+last AS (SELECT max(m) AS last_m FROM live),
+seg AS (SELECT customer_id, segment_label FROM customer_segments WHERE segment_label <> 'no_purchase'),
+ks AS (SELECT unnest(range(10)) AS k),
+base AS (SELECT s.segment_label, c.customer_id, c.cohort FROM cohorts c JOIN seg s USING (customer_id)),
+cells AS (
+  SELECT b.segment_label, k,
+         count(*) FILTER (WHERE b.cohort + k <= (SELECT last_m FROM last)) AS eligible,
+         count(*) FILTER (WHERE b.cohort + k <= (SELECT last_m FROM last)
+                          AND EXISTS (SELECT 1 FROM live l WHERE l.customer_id = b.customer_id AND l.m = b.cohort + k)) AS active
+  FROM base b, ks GROUP BY ALL
+)
+SELECT segment_label, (SELECT count(*) FROM base x WHERE x.segment_label = c.segment_label) AS customers,
+       max(CASE WHEN k = 0 THEN active::DOUBLE / nullif(eligible, 0) END) AS m0,
+       max(CASE WHEN k = 1 THEN active::DOUBLE / nullif(eligible, 0) END) AS m1,
+       max(CASE WHEN k = 2 THEN active::DOUBLE / nullif(eligible, 0) END) AS m2,
+       max(CASE WHEN k = 3 THEN active::DOUBLE / nullif(eligible, 0) END) AS m3,
+       max(CASE WHEN k = 4 THEN active::DOUBLE / nullif(eligible, 0) END) AS m4,
+       max(CASE WHEN k = 5 THEN active::DOUBLE / nullif(eligible, 0) END) AS m5,
+       max(CASE WHEN k = 6 THEN active::DOUBLE / nullif(eligible, 0) END) AS m6,
+       max(CASE WHEN k = 7 THEN active::DOUBLE / nullif(eligible, 0) END) AS m7,
+       max(CASE WHEN k = 8 THEN active::DOUBLE / nullif(eligible, 0) END) AS m8,
+       max(CASE WHEN k = 9 THEN active::DOUBLE / nullif(eligible, 0) END) AS m9
+FROM cells c GROUP BY segment_label
+ORDER BY CASE segment_label WHEN 'Champions' THEN 0 WHEN 'Loyal' THEN 1 WHEN 'Promising' THEN 2 WHEN 'At Risk' THEN 3
+         WHEN 'Hibernating' THEN 4 WHEN 'Lost' THEN 5 ELSE 6 END, segment_label"""
+
+CUSTOMER_BEHAVIOR_SQL = f"""WITH {CUSTOMERS_CTE}
+SELECT b.user_pseudo_id, b.total_events, b.distinct_days_active, b.first_seen AS ga4_first_seen_at,
+       b.last_seen AS ga4_last_seen_at, coalesce(loc.geo_country, '') AS location_country,
+       coalesce(loc.geo_region, '') AS location_region, coalesce(loc.geo_city, '') AS location_city,
+       coalesce(dev.device_category, '') AS preferred_device_category,
+       coalesce(vcat.item_category, '') AS viewed_top_category, coalesce(vbrand.item_brand, '') AS viewed_top_brand
+FROM behavior b
+LEFT JOIN loc USING (user_pseudo_id) LEFT JOIN dev USING (user_pseudo_id)
+LEFT JOIN vcat USING (user_pseudo_id) LEFT JOIN vbrand USING (user_pseudo_id)"""
+
+ACTIVATION_PROFILE_SQL = f"""WITH {CUSTOMERS_CTE}
+SELECT c.customer_id, s.segment_label, c.total_orders, c.recency_days, c.net_revenue
+FROM customers c LEFT JOIN customer_segments s ON s.customer_id = c.customer_id"""
+
+REFERENCE_SQL.update(
+    {
+        "stg_promotions": STAGED_PROMOTIONS_SQL,
+        "dim_promotions": PROMOTION_DIMENSION_SQL,
+        "stg_affiliates": STAGED_AFFILIATES_SQL,
+        "stg_products": STAGED_PRODUCTS_SQL,
+        "dim_channel": CHANNEL_DIMENSION_SQL,
+        "dim_order_status": ORDER_STATUS_DIMENSION_SQL,
+        "dim_payment_methods": PAYMENT_METHOD_DIMENSION_SQL,
+        "stg_order_items": STAGED_ORDER_ITEMS_SQL,
+        "fct_order_line": ORDER_LINE_FACT_SQL,
+        "net_revenue_monthly": MONTHLY_NET_REVENUE_SQL,
+        "top_affiliates": TOP_AFFILIATES_SQL,
+        "orders_by_weekday": ORDERS_BY_WEEKDAY_SQL,
+        "traffic_sankey": TRAFFIC_SANKEY_SQL,
+        "orders_bookmark": ORDERS_BOOKMARK_SQL,
+        "ga4_files_after_watermark": FILES_AFTER_WATERMARK_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
+        "ga4_customer_behavior": CUSTOMER_BEHAVIOR_SQL,
+        "activation_customer_profile": ACTIVATION_PROFILE_SQL,
+    }
+)
