@@ -228,3 +228,20 @@ def test_age_ignores_birthday(spark):
         profiles = profiles.withColumn(f"descriptive_communicationpreferences_{c}", F.lit(None).cast("boolean"))
     r = S.stg_profiles(profiles, dt.date(2026, 1, 1)).first()
     assert r["age"] == 26 and r["full_name"] is None
+
+
+@pytest.mark.parametrize("accuracy", [50, 1000])
+def test_exact_quantiles_match_brute_force_with_narrow_brackets(spark, accuracy):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for band, size in (("a", 20000), ("b", 7), ("c", 1)):
+        for _ in range(size):
+            rows.append((band, 1, Decimal(rng.randint(0, 3000)) / 4))
+    banded = spark.createDataFrame(rows, "band string, band_order int, v decimal(29,4)")
+    got = {r["band"]: r for r in K.exact_quantiles(banded, accuracy=accuracy).collect()}
+    for band in ("a", "b", "c"):
+        values = sorted(v for b, _, v in rows if b == band)
+        for name, p in K.QUARTILES:
+            assert got[band][name] == values[int(len(values) * p)], (band, name)

@@ -328,33 +328,60 @@ def _whiskers(banded: DataFrame, stats: DataFrame) -> DataFrame:
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
-def revenue_boxplot(customers: DataFrame) -> DataFrame:
-    """Exact quartiles v[floor(p*n)] of buyers' net revenue per recency band.
-
-    Values are first reduced to a histogram of distinct (band, value) counts with a
-    partial aggregation; running counts over that histogram locate the three ranks.
+def exact_quantiles(banded: DataFrame, probabilities=QUARTILES, accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles v[floor(p*n)] (ascending, zero-based) of ``v`` per ``band``.
+
+    No task ever sorts a whole band.  An approximate pass (``percentile_approx``,
+    rank error at most n/accuracy) gives per band and quantile a value bracket
+    [lo, hi] whose ranks surely enclose the target rank; one aggregate counts the
+    values below ``lo``; only the values inside the bracket (about 4n/accuracy per
+    quantile) are ranked exactly, and the one at the target rank is picked.
+    Returns one row per band with one column per quantile name.
     """
-    banded = _banded(customers)
-    hist = banded.groupBy("band", "band_order", "v").agg(F.count(F.lit(1)).alias("c"))
-    per_band = Window.partitionBy("band").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("band")
-    ranked = hist.select(
+    eps = 1.0 / accuracy
+    bounds = []
+    for _, p in probabilities:
+        bounds += [max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)]
+    stats = banded.groupBy("band", "band_order").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", bounds, accuracy).alias("_b")
+    )
+    targets = stats.select(
         "band",
         "band_order",
-        "v",
-        (F.sum("c").over(per_band) - F.col("c")).alias("below"),
-        F.sum("c").over(per_band).alias("through"),
-        F.sum("c").over(whole).alias("n"),
-        F.sum(F.col("v") * F.col("c")).over(whole).alias("total"),
-    )
-    picks = []
-    for name, p in QUARTILES:
-        target = F.floor(F.col("n") * F.lit(p))
-        picks.append(F.max(F.when((F.col("below") <= target) & (target < F.col("through")), F.col("v"))).alias(name))
-    stats = ranked.groupBy("band", "band_order").agg(
-        *picks, (F.first("total").cast("double") / F.first("n")).alias("mean")
-    )
-    return _whiskers(banded, stats)
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("q"),
+                        F.floor(F.col("n") * F.lit(p)).alias("t"),
+                        F.col("_b")[2 * i].alias("lo"),
+                        F.col("_b")[2 * i + 1].alias("hi"),
+                    )
+                    for i, (name, p) in enumerate(probabilities)
+                ]
+            )
+        ),
+    )
+    # At most (bands x quantiles) rows: a proven bound, so it is broadcast.
+    joined = banded.select("band", "v").join(F.broadcast(targets), "band")
+    below = joined.groupBy("band", "q").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
+    inside = joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).select("band", "q", "t", "v")
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("band", "q").orderBy("v")) - 1)
+    picked = ranked.join(below, ["band", "q"]).filter(F.col("_r") == F.col("t") - F.col("below"))
+    return (
+        picked.join(F.broadcast(targets.select("band", "band_order").distinct()), "band")
+        .groupBy("band", "band_order")
+        .agg(*[F.max(F.when(F.col("q") == name, F.col("v"))).alias(name) for name, _ in probabilities])
+    )
+
+
+def revenue_boxplot(customers: DataFrame) -> DataFrame:
+    """Exact quartiles v[floor(p*n)] of buyers' net revenue per recency band, the
+    exact mean and the observed whiskers (see ``exact_quantiles``)."""
+    banded = _banded(customers)
+    quartiles = exact_quantiles(banded)
+    means = banded.groupBy("band").agg(F.avg("v").cast("double").alias("mean"))
+    return _whiskers(banded, quartiles.join(means, "band"))
 
 
 def revenue_boxplot_approx(customers: DataFrame, accuracy: int = 10000) -> DataFrame:
