@@ -20,12 +20,8 @@ SHARED_MARTS = ("fct_order_line", "fct_customer_orders", "fct_site_traffic", "di
 
 
 def materialize(spark: SparkSession, models: ShopModels, folder: str, names=SHARED_MARTS) -> dict[str, DataFrame]:
-    out = {}
-    for name in names:
-        path = f"{folder}/{name}"
-        models.model(name).sortWithinPartitions(*MART_SORT_KEYS[name]).write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+    """Store the marts the cards share; later marts reuse the stored ones."""
+    return {name: models.materialize(name, f"{folder}/{name}", MART_SORT_KEYS[name]) for name in names}
 
 
 def dashboard_cards(

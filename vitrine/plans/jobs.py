@@ -294,12 +294,17 @@ def sales_funnel(spark: SparkSession, folder: str, start=START, end=END) -> Data
     return K.sales_funnel(_models(spark, folder).fct_site_traffic, start, end)
 
 
+def _stored_customers(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
+    """The customer view checkpointed once, for metrics that read it in several passes."""
+    return _models(spark, folder, as_of).dim_customers.checkpoint()
+
+
 def revenue_boxplot(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return K.revenue_boxplot(_models(spark, folder, as_of).dim_customers)
+    return K.revenue_boxplot(_stored_customers(spark, folder, as_of))
 
 
 def revenue_boxplot_approx(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return K.revenue_boxplot_approx(_models(spark, folder, as_of).dim_customers)
+    return K.revenue_boxplot_approx(_stored_customers(spark, folder, as_of))
 
 
 def traffic_sankey(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
@@ -388,11 +393,7 @@ def quality_report(spark: SparkSession, folder: str, rules=None) -> DataFrame:
     tables, so no rule recomputes the model graph from the raw inputs.
     """
     m = _models(spark, folder)
-    run = new_run_dir(spark, "quality-report")
-    built = {}
-    for name, df in m.all_models().items():
-        df.write.parquet(f"{run}/{name}")
-        built[name] = spark.read.parquet(f"{run}/{name}")
+    built = m.materialize_all(new_run_dir(spark, "quality-report"))
     return Q.quality_report(built, Q.DEFAULT_RULES if rules is None else rules)
 
 
@@ -558,7 +559,7 @@ def customer_segment_assignment(spark: SparkSession, folder: str, as_of: dt.date
     from vitrine.operators.segments import rfm_segments
 
     scored_at = dt.datetime(as_of.year, as_of.month, as_of.day)
-    return rfm_segments(_models(spark, folder, as_of).dim_customers, scored_at)
+    return rfm_segments(_stored_customers(spark, folder, as_of), scored_at)
 
 
 def revenue_forecast(spark: SparkSession, folder: str, horizon: int = 90) -> DataFrame:

@@ -250,3 +250,20 @@ class ShopModels:
 
     def all_models(self) -> dict[str, DataFrame]:
         return {name: self.model(name) for name in STAGING_VIEWS + MART_TABLES}
+
+    def materialize(self, name: str, path: str, sort_by=()) -> DataFrame:
+        """Write model ``name`` to ``path`` and use the stored table from then on.
+
+        Models built later read the stored table instead of recomputing it from
+        the raw inputs, and the lineage of everything downstream is cut there.
+        """
+        df = self.model(name)
+        (df.sortWithinPartitions(*sort_by) if sort_by else df).write.mode("errorifexists").parquet(path)
+        stored = df.sparkSession.read.parquet(path)
+        self.__dict__[name] = stored
+        return stored
+
+    def materialize_all(self, folder: str, names=None) -> dict[str, DataFrame]:
+        """Write the staging views and marts in dependency order below ``folder``."""
+        names = list(STAGING_VIEWS + MART_TABLES) if names is None else list(names)
+        return {n: self.materialize(n, f"{folder}/{n}", MART_SORT_KEYS.get(n, ())) for n in names}

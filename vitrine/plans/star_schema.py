@@ -32,14 +32,14 @@ class BuildResult:
 def build_star_schema(spark: SparkSession, models: ShopModels, store: SnapshotStore, rules=DEFAULT_RULES) -> BuildResult:
     folder = f"{store.root}/builds/{uuid.uuid4().hex[:12]}"
     built: dict[str, DataFrame] = {}
+    # Staging is stored once in the build folder and published as views over it,
+    # so no mart recomputes staging from the raw snapshots.
     for name in STAGING_VIEWS:
-        view = models.model(name)
+        view = models.materialize(name, f"{folder}/_staging/{name}")
         view.createOrReplaceTempView(name)
         built[name] = view
     for name in MART_TABLES:
-        path = f"{folder}/{name}"
-        models.model(name).sortWithinPartitions(*MART_SORT_KEYS[name]).write.mode("errorifexists").parquet(path)
-        built[name] = spark.read.parquet(path)
+        built[name] = models.materialize(name, f"{folder}/{name}", MART_SORT_KEYS[name])
     report = quality_report(built, rules)
     report_path = f"{folder}/_quality_report"
     report.coalesce(1).write.mode("errorifexists").parquet(report_path)
