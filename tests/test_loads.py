@@ -114,3 +114,29 @@ def test_api_extract_load_counts(spark):
 
 def test_new_run_dirs_are_distinct(spark):
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
+
+
+def test_loads_from_gzip_files_equal_loads_from_the_table(spark, scratch):
+    import gzip
+    import json
+    import os
+
+    from vitrine.sources.ga4_files import EventFiles
+
+    folder = data_dir(ODD)
+    events = read_table(spark, folder, "ga4_events")
+    some = sorted(r[0] for r in events.select("source_file").distinct().collect())[:12]
+    subset = events.filter(F.col("source_file").isin(some))
+    export = os.path.join(scratch, "export")
+    os.makedirs(export, exist_ok=True)
+    for name in some:
+        rows = subset.filter(F.col("source_file") == name).drop("source_file").toJSON().collect()
+        with gzip.open(os.path.join(export, name), "wt", encoding="utf-8") as out:
+            for line in rows:
+                out.write(json.dumps(json.loads(line)) + "\n")
+    files = EventFiles(spark, f"{export}/events_*.json.gz")
+    assert files.names() == some
+    load = SiteTrafficLoad(spark, new_run_dir(spark, "test-files"))
+    load.run(files, max_days=5)
+    from_files = load.run(files)
+    assert_same_rows(from_files.collect(), E.site_traffic(subset).collect())

@@ -1,8 +1,9 @@
 """Incremental clickstream loads: site traffic and known-customer behaviour.
 
-Both loads work on a landed event source that carries ``source_file`` (the daily
-export file of each row): the reader in ``sources.ga4_files``, or a table of
-already-landed events.  A file's date is the first 8-digit run of its name.
+Both loads take an event source: ``EventFiles`` (daily gzip files under a glob,
+listed without being opened and read only when pending) or ``LandedEvents`` (a
+table of already-landed events carrying ``source_file``); a plain DataFrame is
+taken as landed events.  A file's date is the first 8-digit run of its name.
 
 Site traffic (``SiteTrafficLoad``): a run reads the files dated after the latest
 ``event_date`` already loaded (all files on an empty target), rolls up each file
@@ -36,11 +37,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import clickstream as E
-from vitrine.sources.ga4_files import file_date
+from vitrine.sources.ga4_files import LandedEvents, file_date
+
+
+def as_source(events):
+    """An event source: ``EventFiles``/``LandedEvents`` as given, a DataFrame as landed events."""
+    return LandedEvents(events) if isinstance(events, DataFrame) else events
 
 
 def pending_files(
-    events: DataFrame, after: str | None, max_days: int | None = None, loaded: frozenset = frozenset()
+    events, after: str | None, max_days: int | None = None, loaded: frozenset = frozenset()
 ) -> tuple[list[str], bool]:
     """Names of the files dated after ``after`` (all when None) and not ``loaded``
     already, in name order.
@@ -48,18 +54,17 @@ def pending_files(
     The list is file-listing metadata, one entry per daily file, so it is small
     whatever the event volume.  The flag tells whether the list is every file.
     """
-    names = events.select("source_file").distinct().withColumn("_date", file_date())
-    every = sorted(r["source_file"] for r in names.select("source_file", "_date").collect())
+    every = as_source(events).names()
     files = [f for f in every if (after is None or _date_of(f) > after) and f not in loaded]
     if max_days:
         files = files[:max_days]
     return files, len(files) == len(every)
 
 
-def _only(events: DataFrame, files: tuple[list[str], bool]) -> DataFrame:
+def _only(events, files: tuple[list[str], bool]) -> DataFrame:
     """The events of the pending files; no filter at all when every file is pending."""
     names, every = files
-    return events if every else events.filter(F.col("source_file").isin(names))
+    return as_source(events).events(None if every else names)
 
 
 class _Generations:
@@ -174,7 +179,7 @@ class SiteTrafficLoad:
         dates = [e["max_event_date"] for e in self._log().entries() if e["max_event_date"] is not None]
         return max(dates) if dates else None
 
-    def run(self, events: DataFrame, max_days: int | None = None, force_reload: bool = False) -> DataFrame:
+    def run(self, events, max_days: int | None = None, force_reload: bool = False) -> DataFrame:
         if force_reload:
             self.state.start()
         files = pending_files(events, self.watermark(), max_days, self._log().loaded())
@@ -242,7 +247,7 @@ class BehaviorLoad:
 
     def run(
         self,
-        events: DataFrame,
+        events,
         profiles: DataFrame,
         max_days: int | None = None,
         force_reload: bool = False,

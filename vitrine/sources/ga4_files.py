@@ -54,3 +54,45 @@ def files_after_watermark(events: DataFrame, watermark: str | None = "20260101")
     if watermark is None:
         return dated
     return dated.filter(F.col("file_date") > F.lit(watermark))
+
+
+class EventFiles:
+    """Daily export files under a glob, as an event source for the loads.
+
+    ``names`` lists the files through Spark's file index (the ``binaryFile``
+    source with only its path column selected, so no file is opened), and
+    ``events`` reads only the files asked for.
+    """
+
+    def __init__(self, spark: SparkSession, glob: str):
+        self.spark = spark
+        self.glob = glob
+
+    def _paths(self) -> dict[str, str]:
+        listed = self.spark.read.format("binaryFile").load(self.glob).select("path").collect()
+        if not listed:
+            raise FileNotFoundError(f"no clickstream file matches {self.glob}")
+        return {p.rsplit("/", 1)[-1]: p for p in (r["path"] for r in listed)}
+
+    def names(self) -> list[str]:
+        return sorted(self._paths())
+
+    def events(self, names: Sequence[str] | None = None) -> DataFrame:
+        paths = self._paths()
+        chosen = [paths[n] for n in (sorted(paths) if names is None else names)]
+        return read_ga4_files(self.spark, chosen)
+
+
+class LandedEvents:
+    """Already-landed events carrying ``source_file``, as an event source for the loads."""
+
+    def __init__(self, events: DataFrame):
+        self.df = events
+
+    def names(self) -> list[str]:
+        names = self.df.select("source_file").distinct().withColumn("_date", file_date())
+        return sorted(r["source_file"] for r in names.select("source_file", "_date").collect())
+
+    def events(self, names: Sequence[str] | None = None) -> DataFrame:
+        return self.df if names is None else self.df.filter(F.col("source_file").isin(list(names)))
+
