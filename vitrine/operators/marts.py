@@ -219,8 +219,15 @@ def dim_customers(
         "ga4_last_seen_at",
     )
     zero = F.lit(0)
+    # Profiles without a cookie id ('' or NULL) can never match the behaviour table;
+    # they bypass that join instead of piling up on one join key.
+    has_id = F.col("user_pseudo_id").isNotNull() & (F.col("user_pseudo_id") != "")
+    with_ga4 = stg_profiles.filter(has_id).join(ga4, "user_pseudo_id", "left")
+    without = stg_profiles.filter(~has_id).withColumns(
+        {f.name: F.lit(None).cast(f.dataType) for f in ga4.schema.fields if f.name != "user_pseudo_id"}
+    )
     joined = (
-        stg_profiles.join(ga4, "user_pseudo_id", "left")
+        with_ga4.unionByName(without)
         .join(order_stats, "customer_id", "left")
         .join(refund_stats, "customer_id", "left")
         .join(fav_category, "customer_id", "left")
