@@ -162,24 +162,99 @@ BEHAVIOR_COLUMNS = [
 ]
 
 
-def customer_behavior(ev: DataFrame) -> DataFrame:
-    """One behaviour row per cookie; a missing signal is ``''`` (never NULL).
-
-    All five inputs are aggregates keyed by the cookie, so the four left joins run
-    on already-reduced data and share the partitioning by ``user_pseudo_id``.
+# Mergeable partial aggregates behind the behaviour rollups: grouping keys of each.
+PARTIAL_KEYS = {
+    "days": ["user_pseudo_id", "event_date"],
+    "locations": ["user_pseudo_id", "geo_country", "geo_region", "geo_city"],
+    "devices": ["user_pseudo_id", "device_category"],
+    "categories": ["user_pseudo_id", "item_category"],
+    "brands": ["user_pseudo_id", "item_brand"],
+    "promotions": ["user_pseudo_id", "promotion_slug"],
+}
+
+
+def behavior_partials(ev: DataFrame) -> dict[str, DataFrame]:
+    """Partial aggregates of flattened events from which both rollups follow.
+
+    Each is keyed by the user and one value (day, location, device, viewed
+    category or brand, campaign) and holds counts and first/last times, so the
+    partials of two batches merge by summing and taking min/max.  Their size
+    follows the distinct (user, value) pairs, not the events.
     """
     items = viewed_items(ev)
+
+    def counted(df, keys):
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+
+    return {
+        "days": ev.groupBy(*PARTIAL_KEYS["days"]).agg(
+            F.count(F.lit(1)).alias("c"), F.min("event_datetime").alias("first"), F.max("event_datetime").alias("last")
+        ),
+        "locations": counted(ev.filter(F.col("geo_country") != ""), PARTIAL_KEYS["locations"]),
+        "devices": counted(ev.filter(F.col("device_category") != ""), PARTIAL_KEYS["devices"]),
+        "categories": counted(items.filter(F.col("item_category") != ""), PARTIAL_KEYS["categories"]),
+        "brands": counted(items.filter(F.col("item_brand") != ""), PARTIAL_KEYS["brands"]),
+        "promotions": promotion_engagement(ev),
+    }
+
+
+def _merge_aggs(name: str) -> list:
+    if name == "days":
+        return [F.sum("c").alias("c"), F.min("first").alias("first"), F.max("last").alias("last")]
+    if name == "promotions":
+        return [
+            F.sum("view_count").cast("bigint").alias("view_count"),
+            F.sum("select_count").cast("bigint").alias("select_count"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+        ]
+    return [F.sum("c").alias("c")]
+
+
+def merge_partials(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Combine two sets of partial aggregates into one (sums, minima, maxima)."""
+    return {
+        name: old[name].unionByName(new[name]).groupBy(*keys).agg(*_merge_aggs(name))
+        for name, keys in PARTIAL_KEYS.items()
+    }
+
+
+def behavior_from_partials(p: dict[str, DataFrame]) -> DataFrame:
+    """One behaviour row per cookie from partial aggregates; a missing signal is ''."""
+    user = ["user_pseudo_id"]
+    activity = p["days"].groupBy("user_pseudo_id").agg(
+        F.sum("c").cast("bigint").alias("total_events"),
+        F.count(F.lit(1)).alias("distinct_days_active"),
+        F.min("first").alias("ga4_first_seen_at"),
+        F.max("last").alias("ga4_last_seen_at"),
+    )
     joined = (
-        user_activity(ev)
-        .join(top_location(ev), "user_pseudo_id", "left")
-        .join(top_device(ev), "user_pseudo_id", "left")
-        .join(top_viewed_category(items), "user_pseudo_id", "left")
-        .join(top_viewed_brand(items), "user_pseudo_id", "left")
+        activity.join(
+            top_by_weight(
+                p["locations"], user, ["geo_country", "geo_region", "geo_city"], weight="c",
+                out=["location_country", "location_region", "location_city"],
+            ),
+            "user_pseudo_id",
+            "left",
+        )
+        .join(top_by_weight(p["devices"], user, ["device_category"], "c", ["preferred_device_category"]), "user_pseudo_id", "left")
+        .join(top_by_weight(p["categories"], user, ["item_category"], "c", ["viewed_top_category"]), "user_pseudo_id", "left")
+        .join(top_by_weight(p["brands"], user, ["item_brand"], "c", ["viewed_top_brand"]), "user_pseudo_id", "left")
     )
     filled = {c: F.coalesce(F.col(c), F.lit("")) for c in BEHAVIOR_COLUMNS[5:]}
     return joined.withColumns(filled).select(*BEHAVIOR_COLUMNS)
 
 
+def customer_behavior(ev: DataFrame) -> DataFrame:
+    """One behaviour row per cookie; a missing signal is ``''`` (never NULL).
+
+    Computed through the same partial aggregates the incremental load keeps, so
+    batch and incremental results share one definition.  Every input of the final
+    joins is an aggregate keyed by the cookie.
+    """
+    return behavior_from_partials(behavior_partials(ev))
+
+
 def promotion_engagement(ev: DataFrame) -> DataFrame:
     """Per (cookie, campaign slug): promotion views, selects, first and last exposure."""
     promo = ev.filter(

@@ -13,9 +13,11 @@ earlier day, which would otherwise leave it after the watermark).
 
 Behaviour (``BehaviorLoad``): a run reads the files dated after the scan cursor,
 keeps the events of known customers (profiles must be loaded first), appends
-them, rebuilds the per-customer behaviour and promotion-engagement tables from
-all kept events, and only then advances the cursor to the last scanned file
-date, even when nothing matched.
+them, folds their partial aggregates into the stored ones (counts per user and
+day, location, device, viewed category and brand, campaign), rewrites the
+per-customer behaviour and promotion-engagement tables from those, and only
+then advances the cursor to the last scanned file date, even when nothing
+matched.  The result equals a rebuild from all kept events.
 
 Each run writes its rows, with their file date and clustered by it, to its own
 folder named by a digest of the files it covers, and is published by one line in the load's log, written last.  Readers
@@ -117,7 +119,7 @@ class _RunLog:
 
     SCHEMA = (
         "run string, path string, files array<string>, last_file_date string, max_event_date string, "
-        "logged_at timestamp"
+        "state string, logged_at timestamp"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -135,10 +137,17 @@ class _RunLog:
     def loaded(self) -> frozenset:
         return frozenset(f for e in self.entries() for f in e["files"])
 
-    def append(self, run: str, path: str, files: list[str], last_file_date: str, max_event_date: str | None) -> None:
+    def newest(self):
+        entries = self.entries()
+        return max(entries, key=lambda e: (e["logged_at"], e["run"])) if entries else None
+
+    def append(
+        self, run: str, path: str, files: list[str], last_file_date: str, max_event_date: str | None,
+        state: str | None = None,
+    ) -> None:
         self.spark.createDataFrame(
-            [(run, path, files, last_file_date, max_event_date)],
-            "run string, path string, files array<string>, last_file_date string, max_event_date string",
+            [(run, path, files, last_file_date, max_event_date, state)],
+            "run string, path string, files array<string>, last_file_date string, max_event_date string, state string",
         ).withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self.folder)
 
 
@@ -233,15 +242,22 @@ class BehaviorLoad:
         found = _read_or_none(self.spark, self._path("ga4_promotion_engagement"))
         return found if found is not None else E.promotion_engagement(self.kept_events())
 
-    def rebuild_rollups(self, kept: DataFrame) -> None:
-        """Recompute both rollups from all kept events and replace them.
+    def partials(self) -> dict[str, DataFrame] | None:
+        """The merged partial aggregates of every logged run, or None before the first."""
+        newest = self._log().newest()
+        if newest is None or newest["state"] is None:
+            return None
+        return {name: self.spark.read.parquet(f"{newest['state']}/{name}") for name in E.PARTIAL_KEYS}
+
+    def rebuild_rollups(self, partials: dict[str, DataFrame]) -> None:
+        """Write both rollups from the merged partial aggregates, replacing them.
 
         The run is not logged yet when this runs, so a stop in the middle is
         repaired by the next run, which redoes the same files and rollups.
         """
         for name, df, key in (
-            ("ga4_customer_behavior", E.customer_behavior(kept), ["user_pseudo_id"]),
-            ("ga4_promotion_engagement", E.promotion_engagement(kept), ["user_pseudo_id", "promotion_slug"]),
+            ("ga4_customer_behavior", E.behavior_from_partials(partials), ["user_pseudo_id"]),
+            ("ga4_promotion_engagement", partials["promotions"], ["user_pseudo_id", "promotion_slug"]),
         ):
             df.sortWithinPartitions(*key).write.mode("overwrite").parquet(self._path(name))
 
@@ -252,6 +268,12 @@ class BehaviorLoad:
         max_days: int | None = None,
         force_reload: bool = False,
     ) -> DataFrame:
+        """Keep the pending files' known-customer events and fold them into the rollups.
+
+        Only the new events are aggregated: their partial aggregates are merged
+        with the stored ones (sums, minima, maxima), so a daily run costs the size
+        of the day plus the size of the partials, not the whole kept history.
+        """
         if force_reload:
             self.state.start()
         files = pending_files(events, self.cursor(), max_days)
@@ -260,8 +282,17 @@ class BehaviorLoad:
         run = _run_name(files[0])
         path = self._path(f"ga4_known_events/run={run}")
         _by_file_date(E.known_customer_events(_only(events, files), profiles)).write.mode("overwrite").parquet(path)
-        self.rebuild_rollups(self.kept_events(extra=[path]))
-        self._log().append(run, path, files[0], max(_date_of(f) for f in files[0]), None)
+        kept = self.spark.read.schema(KEPT_EVENT_SCHEMA).parquet(path).select(*E.FLAT_EVENT_COLUMNS)
+        fresh = E.behavior_partials(kept)
+        previous = self.partials()
+        merged = fresh if previous is None else E.merge_partials(previous, fresh)
+        state = self._path(f"_partials/run={run}")
+        stored = {}
+        for name, df in merged.items():
+            df.write.mode("overwrite").parquet(f"{state}/{name}")
+            stored[name] = self.spark.read.parquet(f"{state}/{name}")
+        self.rebuild_rollups(stored)
+        self._log().append(run, path, files[0], max(_date_of(f) for f in files[0]), None, state)
         return self.behavior()
 
 
