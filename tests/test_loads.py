@@ -140,3 +140,26 @@ def test_loads_from_gzip_files_equal_loads_from_the_table(spark, scratch):
     load.run(files, max_days=5)
     from_files = load.run(files)
     assert_same_rows(from_files.collect(), E.site_traffic(subset).collect())
+
+
+def test_known_events_stream_rollups_equal_batch(spark, scratch):
+    import os
+
+    from vitrine.sources.schemas import GA4_EVENTS
+    from vitrine.streaming.ga4_streams import known_events_stream
+
+    folder = data_dir(ODD)
+    events = read_table(spark, folder, "ga4_events")
+    profiles = read_table(spark, folder, "customer_profiles")
+    landing = os.path.join(scratch, "landing-known")
+    files = sorted(r[0] for r in events.select("source_file").distinct().collect())
+    for i, chunk in enumerate((files[:200], files[200:400], files[400:])):
+        events.filter(F.col("source_file").isin(chunk)).coalesce(1).write.parquet(f"{landing}/part={i}")
+    stream = spark.readStream.schema(GA4_EVENTS).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    run = new_run_dir(spark, "test-known-stream")
+    known_events_stream(stream, profiles, f"{run}/events", f"{run}/_checkpoint", f"{run}/rollups").awaitTermination()
+    known = E.known_customer_events(events, profiles)
+    assert_same_rows(spark.read.parquet(f"{run}/rollups/ga4_customer_behavior").collect(), E.customer_behavior(known).collect())
+    assert_same_rows(
+        spark.read.parquet(f"{run}/rollups/ga4_promotion_engagement").collect(), E.promotion_engagement(known).collect()
+    )

@@ -53,18 +53,31 @@ def known_events_stream(
     available_now: bool = True,
 ):
     """Start the known-customer event stream; after each batch the behaviour and
-    promotion-engagement tables are rebuilt from all kept events.
+    promotion-engagement tables are refreshed.
 
     ``profiles`` is a static table read when the stream starts (a stream-static
-    semi join).
+    semi join).  Each batch folds the partial aggregates of its kept events into
+    those of the previous batch and stores them under its own batch id, so a
+    replayed batch rewrites its own state and the refresh never rescans the
+    whole kept history.
     """
     spark = events.sparkSession
 
+    def state(batch_id: int) -> str:
+        return f"{rollups}/_partials/batch_id={batch_id}"
+
     def keep(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(E.known_customer_events(batch, profiles), batch_id, target)
-        kept = spark.read.parquet(target).select(*E.FLAT_EVENT_COLUMNS)
-        E.customer_behavior(kept).write.mode("overwrite").parquet(f"{rollups}/ga4_customer_behavior")
-        E.promotion_engagement(kept).write.mode("overwrite").parquet(f"{rollups}/ga4_promotion_engagement")
+        kept = E.known_customer_events(batch, profiles)
+        _write_batch(kept, batch_id, target)
+        partials = E.behavior_partials(kept)
+        if batch_id > 0:
+            previous = {n: spark.read.parquet(f"{state(batch_id - 1)}/{n}") for n in E.PARTIAL_KEYS}
+            partials = E.merge_partials(previous, partials)
+        for name, df in partials.items():
+            df.write.mode("overwrite").parquet(f"{state(batch_id)}/{name}")
+        stored = {n: spark.read.parquet(f"{state(batch_id)}/{n}") for n in E.PARTIAL_KEYS}
+        E.behavior_from_partials(stored).write.mode("overwrite").parquet(f"{rollups}/ga4_customer_behavior")
+        stored["promotions"].write.mode("overwrite").parquet(f"{rollups}/ga4_promotion_engagement")
 
     writer = events.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
