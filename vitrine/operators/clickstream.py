@@ -347,12 +347,14 @@ def load_totals(traffic: DataFrame, behavior: DataFrame, promotion: DataFrame, p
     return t.crossJoin(b).crossJoin(p).crossJoin(k)
 
 
-def site_traffic_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def site_traffic_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate daily sessions and visitors per platform and medium, all files.
 
     HyperLogLog++ sketches (``approx_count_distinct``) are mergeable and of fixed
     size per group, so this scales to any clickstream and also runs as a streaming
-    aggregate.  With ``rsd=0.01`` the estimates stay well inside a 5% error.
+    aggregate.  ``rsd=0.02`` (4,096 registers per group) puts about 95% of
+    estimates within 3.2% and practically all within 10%; a smaller ``rsd``
+    quadruples the sketch per halving.
     """
     return events.groupBy(
         "event_date", "platform", F.col("traffic_source.medium").alias("medium")
