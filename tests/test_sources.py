@@ -45,3 +45,39 @@ def test_malformed_page_fails(spark, scratch):
     _write_page(root, 1, 2, '{"orders": [{"orderId": "2"')  # made-up truncated body for the test
     with pytest.raises(Exception):
         read_pages(spark, root, "orders", [("orderid", "string")]).collect()
+
+
+def _gzip_lines(path, lines):
+    import gzip
+
+    with gzip.open(path, "wt", encoding="utf-8") as out:
+        for line in lines:
+            out.write(line + "\n")
+
+
+def test_clickstream_files_blank_lines_and_failures(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from vitrine.sources.ga4_files import files_after_watermark, read_ga4_files
+
+    good = os.path.join(scratch, "ga4-good")
+    os.makedirs(good, exist_ok=True)
+    event = json.dumps({"event_date": "20260101", "event_name": "page_view", "event_params": []})
+    _gzip_lines(os.path.join(good, "events_20260101.json.gz"), [event, "", event])
+    rows = read_ga4_files(spark, f"{good}/events_*.json.gz").collect()
+    assert [r["source_file"] for r in rows] == ["events_20260101.json.gz"] * 2
+
+    bad = os.path.join(scratch, "ga4-bad")
+    os.makedirs(bad, exist_ok=True)
+    _gzip_lines(os.path.join(bad, "events_20260102.json.gz"), [event, '{"event_date": "2026'])  # made-up broken line
+    with pytest.raises(Exception):
+        read_ga4_files(spark, f"{bad}/events_*.json.gz").collect()
+    with pytest.raises(Exception):
+        read_ga4_files(spark, f"{scratch}/nothing-here/events_*.json.gz").collect()
+
+    undated = spark.createDataFrame([("events_latest.json.gz",)], "source_file string")
+    with pytest.raises(Exception):
+        files_after_watermark(undated, None).collect()
+    dated = spark.createDataFrame([("events_20251231.json.gz",), ("events_20260102.json.gz",)], "source_file string")
+    kept = files_after_watermark(dated, "20260101").select(F.col("file_date")).collect()
+    assert [r[0] for r in kept] == ["20260102"]
