@@ -739,3 +739,50 @@ REFERENCE_SQL.update(
         "activation_customer_profile": ACTIVATION_PROFILE_SQL,
     }
 )
+
+# ------------------------------------------------------------------ snapshots, typing, loads and streams
+
+PRODUCTS_SNAPSHOT_SQL = _latest("products", "productid")
+CATEGORIES_SNAPSHOT_SQL = _latest("product_categories", "id")
+PROMOTIONS_SNAPSHOT_SQL = _latest("promotions", "name")
+AFFILIATES_SNAPSHOT_SQL = _latest("affiliates", "id")
+
+LENIENT_ORDER_TIMES_SQL = f"""SELECT orderid, clientid, {_iso_utc('creationdate')} AS creationdate,
+       {_iso_utc('authorizeddate')} AS authorizeddate, totalvalue, shippingvalue, taxvalue, coupon, paymentnames,
+       status, statusdescription, saleschannel, affiliateid, {_iso_utc('refundedat')} AS refundedat, refundvalue,
+       items, load_id, page, position
+FROM shop_orders"""
+
+LOAD_TOTALS_SQL = f"""WITH {SITE_TRAFFIC_CTE}, {KNOWN_EVENTS_CTE}
+SELECT (SELECT count(*) FROM traffic) AS traffic_rows,
+       (SELECT coalesce(sum(sessions), 0) FROM traffic)::BIGINT AS sessions,
+       (SELECT coalesce(sum(cart_sessions), 0) FROM traffic)::BIGINT AS cart_sessions,
+       (SELECT coalesce(sum(purchasing_sessions), 0) FROM traffic)::BIGINT AS purchasing_sessions,
+       (SELECT count(DISTINCT user_pseudo_id) FROM ev) AS behavior_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT user_pseudo_id, traffic_source_name FROM ev
+         WHERE event_name IN ('view_promotion', 'select_promotion')
+           AND traffic_source_name NOT IN ('', '(direct)', '(email)', '(organic)', '(referral)', '(none)'))) AS promotion_rows,
+       (SELECT count(*) FROM known) AS known_ids"""
+
+BOUNDED_BACKFILL_SQL = f"""WITH {SITE_TRAFFIC_CTE}, firsts AS (
+  SELECT source_file FROM (SELECT DISTINCT source_file FROM ga4_events) ORDER BY source_file LIMIT 30
+)
+SELECT * FROM traffic WHERE source_file IN (SELECT source_file FROM firsts)"""
+
+REFERENCE_SQL.update(
+    {
+        "products_snapshot": PRODUCTS_SNAPSHOT_SQL,
+        "categories_snapshot": CATEGORIES_SNAPSHOT_SQL,
+        "promotions_snapshot": PROMOTIONS_SNAPSHOT_SQL,
+        "affiliates_snapshot": AFFILIATES_SNAPSHOT_SQL,
+        "lenient_cast": LENIENT_ORDER_TIMES_SQL,
+        "ga4_load_totals": LOAD_TOTALS_SQL,
+        "gmv_monthly_sliced": MONTHLY_GMV_SQL,
+        "ga4_site_traffic_load": SITE_TRAFFIC_SQL,
+        "ga4_bounded_backfill": BOUNDED_BACKFILL_SQL,
+        "ga4_site_traffic_stream": SITE_TRAFFIC_SQL,
+        "ga4_behavior_load": CUSTOMER_BEHAVIOR_SQL,
+        "ga4_force_reload": CUSTOMER_BEHAVIOR_SQL,
+        "ga4_known_events_stream": KNOWN_CUSTOMER_EVENTS_SQL,
+    }
+)
