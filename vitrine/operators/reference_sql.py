@@ -786,3 +786,62 @@ REFERENCE_SQL.update(
         "ga4_known_events_stream": KNOWN_CUSTOMER_EVENTS_SQL,
     }
 )
+
+# ------------------------------------------------------------------ data tests, landing report and build counts
+
+ORDERS_WITHOUT_DATE_SQL = f"SELECT * FROM ({ORDER_FACT_SQL}) WHERE order_date IS NULL"
+
+REPEATED_SKUS_SQL = f"""SELECT sku_id AS value, count(*) AS n FROM ({SKU_DIMENSION_SQL})
+WHERE sku_id IS NOT NULL GROUP BY sku_id HAVING count(*) > 1"""
+
+ORDERS_WITHOUT_CUSTOMER_SQL = f"""SELECT * FROM ({ORDER_FACT_SQL})
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT identity_cdpid FROM customer_profiles)"""
+
+LANDING_REPORT_SQL = """SELECT 'orders' AS entity, count(*) AS records_read, count(DISTINCT orderid) AS snapshot_rows,
+       max(load_id) AS max_load_id FROM shop_orders
+UNION ALL SELECT 'products', count(*), count(DISTINCT productid), max(load_id) FROM products
+UNION ALL SELECT 'categories', count(*), count(DISTINCT id), max(load_id) FROM product_categories
+UNION ALL SELECT 'promotions', count(*), count(DISTINCT name), max(load_id) FROM promotions
+UNION ALL SELECT 'affiliates', count(*), count(DISTINCT id), max(load_id) FROM affiliates
+UNION ALL SELECT 'profiles', count(*), count(*), max(load_id) FROM customer_profiles"""
+
+# Row counts of every model of a build: (name, kind, statement of its rows).
+_BUILD_MODELS = [
+    ("stg_categories", "view", STAGED_CATEGORIES_SQL),
+    ("stg_promotions", "view", STAGED_PROMOTIONS_SQL),
+    ("stg_affiliates", "view", STAGED_AFFILIATES_SQL),
+    ("stg_products", "view", STAGED_PRODUCTS_SQL),
+    ("stg_profiles", "view", STAGED_PROFILES_SQL),
+    ("stg_orders", "view", STAGED_ORDERS_SQL),
+    ("stg_order_items", "view", STAGED_ORDER_ITEMS_SQL),
+    ("stg_refunds", "view", REFUNDS_SQL),
+    ("stg_customer_behavior", "view", CUSTOMER_BEHAVIOR_SQL),
+    ("stg_site_traffic", "view", STAGED_SITE_TRAFFIC_SQL),
+    ("dim_categories", "table", STAGED_CATEGORIES_SQL),
+    ("dim_brands", "table", BRAND_DIMENSION_SQL),
+    ("dim_products", "table", SKU_DIMENSION_SQL),
+    ("dim_promotions", "table", PROMOTION_DIMENSION_SQL),
+    ("dim_affiliates", "table", AFFILIATE_DIMENSION_SQL),
+    ("dim_channel", "table", CHANNEL_DIMENSION_SQL),
+    ("dim_order_status", "table", ORDER_STATUS_DIMENSION_SQL),
+    ("dim_payment_methods", "table", PAYMENT_METHOD_DIMENSION_SQL),
+    ("dim_date", "table", CALENDAR_SQL),
+    ("dim_customers", "table", CUSTOMER_360_SQL),
+    ("fct_customer_orders", "table", ORDER_FACT_SQL),
+    ("fct_order_line", "table", ORDER_LINE_FACT_SQL),
+    ("fct_site_traffic", "table", TRAFFIC_FACT_SQL),
+]
+
+BUILD_MODEL_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS model, '{kind}' AS kind, count(*) AS row_count FROM ({sql})" for name, kind, sql in _BUILD_MODELS
+)
+
+REFERENCE_SQL.update(
+    {
+        "not_null_violations": ORDERS_WITHOUT_DATE_SQL,
+        "unique_violations": REPEATED_SKUS_SQL,
+        "relationship_violations": ORDERS_WITHOUT_CUSTOMER_SQL,
+        "api_extract_load": LANDING_REPORT_SQL,
+        "build_star_schema": BUILD_MODEL_COUNTS_SQL,
+    }
+)
