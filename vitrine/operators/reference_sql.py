@@ -845,3 +845,33 @@ REFERENCE_SQL.update(
         "build_star_schema": BUILD_MODEL_COUNTS_SQL,
     }
 )
+
+
+def _rule_sql(rule, models: dict[str, str]) -> str:
+    head = f"SELECT '{rule.model}' AS model, '{rule.column}' AS column_name, '{rule.rule}' AS rule"
+    child = models[rule.model]
+    if rule.rule == "not_null":
+        return f"{head}, count(*) FILTER (WHERE {rule.column} IS NULL) AS failures FROM ({child})"
+    if rule.rule == "unique":
+        return (
+            f"{head}, count(*) AS failures FROM (SELECT {rule.column} FROM ({child}) "
+            f"WHERE {rule.column} IS NOT NULL GROUP BY {rule.column} HAVING count(*) > 1)"
+        )
+    parent = models[rule.parent_model]
+    return (
+        f"{head}, count(*) AS failures FROM ({child}) c WHERE c.{rule.column} IS NOT NULL AND c.{rule.column} "
+        f"NOT IN (SELECT {rule.parent_column} FROM ({parent}) WHERE {rule.parent_column} IS NOT NULL)"
+    )
+
+
+def _quality_report_sql() -> str:
+    from vitrine.operators.quality import DEFAULT_RULES
+
+    models = {name: sql for name, _, sql in _BUILD_MODELS}
+    return "\nUNION ALL ".join(_rule_sql(r, models) for r in DEFAULT_RULES)
+
+
+# Failure counts of the 88 declared data tests over freshly built models.
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+REFERENCE_SQL.update({"quality_report": QUALITY_REPORT_SQL, "nightly_data_run": QUALITY_REPORT_SQL})
