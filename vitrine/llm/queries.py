@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm import html_content, language_id, licenses, personal_data, quality
 from vitrine.llm.decontamination import contaminated, find_benchmark_passages
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.simhash import near_duplicates
@@ -57,3 +58,62 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         contaminated().alias("contaminated"),
         F.size("benchmark.near").cast("long").alias("n_near_items"),
     )
+
+
+def held_out(key: str = "doc_id"):
+    """Whether a document is kept from training: a third of all, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
+
+
+def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, from a model that has not seen the held-out ones."""
+    documents = table(spark, folder, "documents")
+    model = language_id.train(documents.where(~held_out()))
+    found = language_id.identify_language(documents.select("doc_id", "text"), model)
+    return found.select(
+        "doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.ambiguous"
+    )
+
+
+def predicted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document, from a model that has not seen the held-out ones."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "quality").where(~held_out())
+    found = quality.score_quality(documents, quality.train(documents, labels), output="score")
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = table(spark, folder, "pages")
+    found = html_content.extract_main_text(pages, html_content.learn_weights(pages), output="text")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    found = licenses.find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    phrases, notices = F.col("licenses.phrases"), F.col("licenses.notices")
+    base = F.array_distinct(phrases["label"])
+    return found.select(
+        "doc_id", "licenses.n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"), F.array_max(phrases["start"]).alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, notices["label"])), ",").alias("labels"),
+        F.when(F.size(phrases) > 0, 1.0).otherwise(F.coalesce(F.array_max(notices["share"]), F.lit(0.0))).alias("score"),
+    )
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.train(documents))
+    base = F.filter("personal", lambda s: s["pattern"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))

@@ -6,6 +6,7 @@ import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -52,3 +53,11 @@ def text_function(function: Callable[[list[bytes]], list], returns: str, arrow:
 def word_count(text):
     """The number of words of a text column, split at ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def sampled(table: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``table`` chosen by a hash of ``key``, the same on every run; all of
+    them if there are fewer.  Rows without a key are left out."""
+    count = table.where(F.col(key).isNotNull()).count()
+    chance = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 52)) / float(1 << 52)
+    return table.where(F.col(key).isNotNull() & (chance * max(count, 1) < rows))
