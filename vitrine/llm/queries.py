@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import html_content, language_id, licenses, personal_data, quality
+from vitrine.llm import html_content, language_id, licenses, personal_data, quality, repeats
 from vitrine.llm.decontamination import contaminated, find_benchmark_passages
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.simhash import near_duplicates
@@ -117,3 +117,13 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one has."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
