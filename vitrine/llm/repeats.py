@@ -28,7 +28,7 @@ LEAST = 50
 ANCHOR = 24
 # Bytes of text in a block, and passages whose suffixes are sorted at a time.
 BLOCK_BYTES = 4 << 20
-PASSAGES = 8192
+PASSAGES = 4096
 PIECE = 1 << 20
 
 _MESSAGE = "bucket int, block int, data binary"
@@ -296,7 +296,7 @@ def remove_repeats(
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     cores = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(2 * cores, -(-size // block_bytes))
-    steps = _Steps(max(cores, -(-size // (4 * block_bytes))), min(64, max(size.bit_length() + 9, 32)), least)
+    steps = _Steps(max(cores, -(-size // block_bytes)), min(64, max(size.bit_length() + 9, 32)), least)
     dealt = documents.select(
         F.pmod(F.xxhash64(F.col(key), F.octet_length(text)), F.lit(blocks)).cast("int").alias("block"),
         F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
