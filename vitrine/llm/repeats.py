@@ -57,7 +57,9 @@ def passages(text: bytes, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, n
     for begin in range(0, max(len(text) - least + 1, 0), PIECE):
         piece = np.frombuffer(text, np.uint8)[begin : begin + PIECE + least - 1]
         hashes = anchor_hashes(piece)
-        value, place, size, wanted = (hashes >> np.uint64(32)).astype(np.uint32), np.arange(len(hashes), dtype=np.int32), 1, least - ANCHOR + 1
+        # The low half of a hash picks the anchors and the high half deals them out, so buckets are even.
+        value, place = hashes.astype(np.uint32), np.arange(len(hashes), dtype=np.int32)
+        size, wanted = 1, least - ANCHOR + 1
         while size < wanted:
             step = min(size, wanted - size)
             later = value[step:] < value[:-step]
