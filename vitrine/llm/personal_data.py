@@ -38,7 +38,7 @@ _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 _SECRET = re.compile(
     r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{8,})"
 )
-_TRIM = "\"'.,;:!?()[]{}<>|"
+_TRIM = "\"'.,;:!?()[]{}<>|#$%&*"
 
 
 def luhn(digits: str) -> bool:
@@ -290,3 +290,25 @@ def find_personal_data(documents: DataFrame, field: Field, text: str = "text", o
         return out
 
     return documents.withColumn(output, text_function(find, _SPANS, _ARROW_SPANS)(F.col(text)))
+
+
+def mask(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with each span replaced by its kind in brackets; of overlapping spans the first
+    gives the name and all are removed."""
+    out, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            out += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def mask_personal_data(documents: DataFrame, field: Field, text: str = "text") -> DataFrame:
+    """``documents`` with all spans of personal data in ``text`` replaced by ``[kind]``; null stays null."""
+
+    def masked(texts: list[bytes]) -> list[str]:
+        found = (raw.decode("utf-8", "replace") for raw in texts)
+        return [mask(value, [s for spans in find_spans(value, field) for s in spans]) for value in found]
+
+    column = text_function(masked, "string", pa.string())(F.col(text))
+    return documents.withColumn(text, F.when(F.col(text).isNotNull(), column))
