@@ -9,6 +9,7 @@ training (loss-weighted decoding), so a few wrong bits are corrected.
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 from itertools import product
 
@@ -56,7 +57,7 @@ def codewords(languages: int) -> np.ndarray:
     from the random code (fixed seed, 50 tries) whose closest codewords are farthest apart.
     """
     if languages <= 5:
-        bits = [c for c in product((1, -1), repeat=languages) if c[0] == 1 and -1 in c]
+        bits = [c for c in product((1, -1), repeat=languages) if c[:1] == (1,) and -1 in c]
         return np.array(bits, np.float32).reshape(len(bits), languages).T
     random, size = np.random.default_rng(7), int(12 * np.ceil(np.log2(languages)))
     codes = [random.choice(np.array([-1, 1], np.float32), (languages, size)) for _ in range(50)]
@@ -105,12 +106,15 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     """A model from about ``rows`` rows of ``labelled``, chosen by a hash of ``key``, with a
     language and a letter in the text."""
     packed = text_function(
-        lambda texts: [None if p is None else p.tobytes() for p in map(profile, texts)], "binary", pa.binary()
+        lambda texts: [None if p is None else zlib.compress(p.astype(np.float16).tobytes(), 1) for p in map(profile, texts)],
+        "binary", pa.binary(),
     )
     sample = sampled(labelled.where(F.col(lang).isNotNull()), key, rows)
     found = sample.select(F.col(key), F.col(lang).alias("lang"), packed(F.col(text)).alias("profile")).collect()
     found = sorted((r for r in found if r["profile"]), key=lambda r: (r[key], r["lang"], r["profile"]))
-    profiles = np.frombuffer(b"".join(r["profile"] for r in found), np.float32).reshape(-1, BUCKETS)
+    profiles = np.empty((len(found), BUCKETS), np.float32)
+    for i, r in enumerate(found):
+        profiles[i] = np.frombuffer(zlib.decompress(r["profile"]), np.float16)
     return fit(profiles, [r["lang"] for r in found])
 
 

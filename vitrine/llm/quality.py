@@ -95,7 +95,7 @@ def train(
         .select(key, "good", described(F.col(text)).alias("features")).collect()
     )
     found.sort(key=lambda r: (r[key], r["features"]))
-    table = np.array([r["features"] for r in found]).reshape(len(found), -1)
+    table = np.array([r["features"] for r in found]).reshape(len(found), len(features(b"")))
     return fit(table, np.array([r["good"] == 1 for r in found], bool))
 
 
