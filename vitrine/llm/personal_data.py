@@ -201,7 +201,7 @@ def fit(examples: Counter, chain: Counter, skip: Counter, steps: int = 300) -> F
             np.add.at(gradient, column, (count * (truth - likely))[index])
             squares += gradient**2
             weights += 0.5 * gradient / np.sqrt(squares)
-    return Field(features, weights, _agreement(chain, 2), _agreement(skip, 20))
+    return Field(features, weights, _agreement(chain, 2), _agreement(skip, 200))
 
 
 _EXAMPLES = "struct<tokens: array<struct<label: int, features: array<string>>>, chain: array<int>, skip: array<int>>"
