@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from vitrine.operators import clickstream as E
-from vitrine.operators.snapshots import SnapshotStore, latest_records, upsert_snapshot
+from vitrine.operators.snapshots import SnapshotStore, append_load, latest_records, upsert_snapshot
 from vitrine.plans import jobs
 from vitrine.plans.ga4_loads import BehaviorLoad, SiteTrafficLoad
 from vitrine.session import new_run_dir
@@ -163,3 +163,31 @@ def test_known_events_stream_rollups_equal_batch(spark, scratch):
     assert_same_rows(
         spark.read.parquet(f"{run}/rollups/ga4_promotion_engagement").collect(), E.promotion_engagement(known).collect()
     )
+
+
+def test_snapshots_take_later_pages_and_late_runs(spark):
+    """A load split by page and a run that arrives late give the same tables as one full load."""
+    folder = data_dir(ODD)
+    orders, profiles = (read_table(spark, folder, t) for t in ("shop_orders", "customer_profiles"))
+    store = SnapshotStore(spark, new_run_dir(spark, "test-late"))
+    middle = orders.agg(F.percentile_approx("load_id", 0.5)).first()[0]
+    late = F.col("load_id") == middle
+    first_pages = F.col("page") <= 1
+    for part in (~late & first_pages, ~late & ~first_pages, late, F.lit(True)):
+        snapshot = upsert_snapshot(store, "late_orders", orders.filter(part), "orderid")
+        appended = append_load(store, "late_profiles", profiles.filter(part))
+    whole = latest_records(orders, "orderid")
+    key = ["orderid", "load_id", "page", "position", "status"]
+    assert_same_rows(snapshot.select(key).collect(), whole.select(key).collect())
+    assert appended.count() == profiles.count()
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark):
+    folder = new_run_dir(spark, "test-folder-table")
+    for name in ("ga4_events", "customer_profiles"):
+        rows = read_table(spark, data_dir("sf0.001"), name)
+        if name == "customer_profiles":  # nobody is known yet
+            rows = rows.filter("load_id < 0")
+        rows.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.ga4_site_traffic_stream(spark, folder).count() > 0
+    assert jobs.ga4_known_events_stream(spark, folder).count() == 0

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 def ratio(numerator, denominator) -> Column:
     """``numerator / denominator`` as a double; NULL when the denominator is 0 or NULL."""
-    return F.try_divide(F.col(numerator) if isinstance(numerator, str) else numerator,
-                        F.col(denominator) if isinstance(denominator, str) else denominator).cast("double")
+    top = F.col(numerator) if isinstance(numerator, str) else numerator
+    bottom = F.col(denominator) if isinstance(denominator, str) else denominator
+    # Decimals would divide to few places, so both become doubles first.
+    return F.try_divide(top.cast("double"), bottom.cast("double"))
 
 
 def round_half_even(c, places: int = 4) -> Column:

@@ -43,10 +43,15 @@ FLAT_EVENT_COLUMNS = [
 ]
 
 
+def profile_ids(profiles: DataFrame) -> DataFrame:
+    """The non-empty cookie id of every landed profile version."""
+    ids = profiles.select(F.col("identity_userpseudoid").alias("user_pseudo_id"))
+    return ids.filter(F.col("user_pseudo_id").isNotNull() & (F.col("user_pseudo_id") != ""))
+
+
 def known_ids(profiles: DataFrame) -> DataFrame:
     """Distinct non-empty cookie ids over every landed profile version."""
-    ids = profiles.select(F.col("identity_userpseudoid").alias("user_pseudo_id"))
-    return ids.filter(F.col("user_pseudo_id").isNotNull() & (F.col("user_pseudo_id") != "")).distinct()
+    return profile_ids(profiles).distinct()
 
 
 def flatten_events(events: DataFrame) -> DataFrame:
@@ -81,7 +86,9 @@ def known_customer_events(events: DataFrame, profiles: DataFrame) -> DataFrame:
     The id set is not broadcast by force: it grows with the customer base, so the
     planner chooses broadcast or shuffle from its measured size.
     """
-    kept = events.join(known_ids(profiles), "user_pseudo_id", "left_semi")
+    # A semi join needs no distinct ids, and adaptive execution only splits a cookie with very
+    # many events if both sides are shuffled for the join itself.
+    kept = events.join(profile_ids(profiles), "user_pseudo_id", "left_semi")
     return flatten_events(kept)
 
 

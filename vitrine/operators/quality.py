@@ -130,9 +130,10 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
 def relationship_violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no ``parent_column`` value.
 
-    An anti join against the parent's distinct keys; the parent need not be unique.
+    An anti join; the parent need not be unique.  Its keys are not made distinct first, which would
+    keep adaptive execution from splitting a value held by very many child rows.
     """
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_column).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
     candidates = child.filter(F.col(column).isNotNull())
     return candidates.join(keys, candidates[column] == keys["_parent_key"], "left_anti")
 
@@ -163,10 +164,11 @@ def _tagged(df: DataFrame, columns: list[str]) -> DataFrame:
 def _per_rule_counts(model: str, rule: str, columns: list[str], failing: DataFrame) -> DataFrame:
     """Failure rows for every column of one rule kind, 0 where nothing failed.
 
-    ``failing`` holds one row per failure tagged with its rule index; one global
-    conditional count turns it into one row per rule without a join.
+    ``failing`` holds rows tagged with their rule index and the failures ``_n`` they
+    stand for; one global conditional sum turns them into one row per rule without a join.
     """
-    counts = failing.agg(*[F.count_if(F.col("_rule") == i).alias(f"_{i}") for i in range(len(columns))])
+    failures = [F.sum(F.when(F.col("_rule") == i, F.col("_n"))) for i in range(len(columns))]
+    counts = failing.agg(*[F.coalesce(n, F.lit(0)).alias(f"_{i}") for i, n in enumerate(failures)])
     return counts.select(F.inline(F.array(*[_row(model, c, rule, F.col(f"_{i}")) for i, c in enumerate(columns)])))
 
 
@@ -176,6 +178,7 @@ def _unique_counts(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy("_rule", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
         .filter(F.col("_c") > 1)
+        .withColumn("_n", F.lit(1))
     )
     return _per_rule_counts(model, "unique", columns, repeated)
 
@@ -188,7 +191,9 @@ def _relationship_counts(model: str, df: DataFrame, rules: list[Rule], models: M
         keys = models[r.parent_model].select(F.lit(i).alias("_rule"), F.col(r.parent_column).cast("string").alias("_v"))
         parents.append(keys.filter(F.col("_v").isNotNull()))
     parent_keys = reduce(DataFrame.unionByName, parents).distinct()
-    orphans = _tagged(df, [r.column for r in rules]).join(parent_keys, ["_rule", "_v"], "left_anti")
+    # Counted per value before the join, so a value held by most rows travels once per task.
+    values = _tagged(df, [r.column for r in rules]).groupBy("_rule", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = values.join(parent_keys, ["_rule", "_v"], "left_anti")
     return _per_rule_counts(model, "relationships", [r.column for r in rules], orphans)
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,41 +115,43 @@ def upsert_snapshot(
 ) -> DataFrame:
     """Apply a landed batch to the keyed snapshot ``name`` and return the current rows.
 
-    Only runs newer than the snapshot's highest applied ``load_id`` are merged, so a
-    rerun with the same input is a no-op and nothing is written.
+    A record counts if it is newer, by ``order``, than what the snapshot holds for its key,
+    whichever run delivered it: later pages of a run and late runs are merged like any other.
+    A rerun with the same input finds nothing newer and writes nothing.
     """
-    head = store.head(name)
-    applied = None if head is None else head["max_load_id"]
-    pending = batch if applied is None else batch.filter(F.col("load_id") > F.lit(applied))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    current = store.current(name)
+    if current is None:
+        pending = batch
+    else:
+        held = current.select(*[F.col(k).alias(f"_held_{k}") for k in keys], F.struct(*order).alias("_held"))
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys])
+        newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
+        pending = latest_records(batch, keys, order).join(held, same, "left").filter(newer).select(*batch.columns)
     newest = pending.agg(F.max("load_id")).first()[0]
     if newest is None:
-        return store.current(name) if head is not None else latest_records(batch.limit(0), keys, order)
-    current = store.current(name)
+        return latest_records(batch.limit(0), keys, order) if current is None else current
     merged = upsert(current, pending, keys, order)
-    path = store.publish(name, merged, max_load_id=newest, sort_by=[keys] if isinstance(keys, str) else keys)
+    path = store.publish(name, merged, max_load_id=newest, sort_by=keys)
     return store.spark.read.parquet(path)
 
 
 def append_load(store: SnapshotStore, name: str, batch: DataFrame) -> DataFrame:
     """Append an unkeyed batch (customer profiles), partitioned by ``load_id``.
 
-    Load runs already present are skipped, so a rerun appends nothing; the new runs
-    are written with dynamic partition overwrite, so a stopped write is simply
-    redone.  Returns every landed row.
+    Landed records are told apart by (load_id, page, position).  Those already present are
+    skipped, so a rerun appends nothing, and later pages of a run and late runs are added.
+    Returns every landed row.
     """
     path = f"{store.root}/{name}"
-    head = store.head(name)
-    applied = None if head is None else head["max_load_id"]
-    pending = batch if applied is None else batch.filter(F.col("load_id") > F.lit(applied))
+    stored = store.spark.read.schema(batch.schema)
+    pending = batch
+    if store.head(name) is not None:
+        pending = batch.join(stored.parquet(path).select(*LOAD_ORDER), list(LOAD_ORDER), "left_anti").select(*batch.columns)
     newest = pending.agg(F.max("load_id")).first()[0]
     if newest is not None:
-        (
-            pending.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(path)
-        )
-        rows = store.spark.read.schema(batch.schema).parquet(path).count()
+        pending.write.mode("append").partitionBy("load_id").parquet(path)
+        rows = stored.parquet(path).count()
         line = store.spark.createDataFrame(
             [(uuid.uuid4().hex, path, newest, rows)],
             "version string, path string, max_load_id bigint, row_count bigint",
@@ -155,4 +159,4 @@ def append_load(store: SnapshotStore, name: str, batch: DataFrame) -> DataFrame:
         line.coalesce(1).write.mode("append").json(store._log_path(name))
     if store.head(name) is None:
         return batch.limit(0)
-    return store.spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
+    return stored.parquet(path).select(*batch.columns)

@@ -525,12 +525,13 @@ def dashboard_refresh(spark: SparkSession, folder: str, start=START, end=END, as
 def _event_stream(spark: SparkSession, folder: str) -> DataFrame:
     from vitrine.sources.schemas import GA4_EVENTS
 
-    return (
-        spark.readStream.schema(GA4_EVENTS)
-        .option("pathGlobFilter", "ga4_events.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(GA4_EVENTS).option("maxFilesPerTrigger", 1)
+    name = "ga4_events.parquet"
+    first = read_table(spark, folder, "ga4_events").select("_metadata.file_name").first()
+    if first is None or first[0] == name:
+        # A stream reads folders only, so a table in a single file is picked out of its folder.
+        return stream.option("pathGlobFilter", name).parquet(folder)
+    return stream.parquet(f"{folder.rstrip('/')}/{name}")
 
 
 def ga4_site_traffic_stream(spark: SparkSession, folder: str) -> DataFrame:

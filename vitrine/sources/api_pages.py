@@ -31,8 +31,8 @@ def read_pages(spark: SparkSession, path: str, entity: str, columns: Sequence[tu
 
     ``columns`` declares the record's flattened fields as (name, Spark type) pairs.
     Record keys are matched lower-cased, so ``orderId`` fills ``orderid``; a nested
-    object ``a: {b: ...}`` fills ``a_b``.  A body that is not valid JSON fails the
-    job.  ``load_id`` and ``page`` come from the folder names; ``position`` is the
+    object ``a: {b: ...}`` fills ``a_b``.  A body that is not valid JSON, or has no
+    list of records, such as an error message, fails the job.  ``load_id`` and ``page`` come from the folder names; ``position`` is the
     record's own ``position`` field when the API sends one (a running counter of
     the extraction), else the zero-based index of the record in its page.
     """
@@ -48,6 +48,8 @@ def read_pages(spark: SparkSession, path: str, entity: str, columns: Sequence[tu
         F.from_json("value", body_type, {"mode": "FAILFAST"}).alias("_body"),
     )
     records = F.col("_body") if field is None else F.col("_body")[field]
+    missing = F.raise_error(F.concat(F.lit(f"no records of {entity} in page "), F.col("page").cast("string")))
+    records = F.when(records.isNull(), missing.cast(records_type)).otherwise(records)
     exploded = parsed.select("load_id", "page", F.posexplode(records).alias("position", "_record"))
     lowered = exploded.withColumn("_record", F.transform_keys("_record", lambda k, v: F.lower(k)))
     values = [F.col("_record")[name].cast(spark_type).alias(name) for name, spark_type in columns]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import clickstream as E
+from vitrine.sources.schemas import GA4_EVENTS
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -85,7 +86,9 @@ def known_events_stream(
 
 
 def read_kept(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*E.FLAT_EVENT_COLUMNS)
+    """The kept events; none as long as no known customer has appeared."""
+    schema = E.flatten_events(spark.createDataFrame([], GA4_EVENTS)).schema
+    return spark.read.schema(schema).parquet(target).select(*E.FLAT_EVENT_COLUMNS)
 
 
 def read_traffic(spark: SparkSession, target: str) -> DataFrame:
