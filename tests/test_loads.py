@@ -3,15 +3,26 @@ change nothing, and streams equal batch."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from vitrine.operators import clickstream as E
 from vitrine.operators.snapshots import SnapshotStore, append_load, latest_records, upsert_snapshot
-from vitrine.plans import jobs
+from vitrine.plans import ga4_loads, jobs
 from vitrine.plans.ga4_loads import BehaviorLoad, SiteTrafficLoad
 from vitrine.session import new_run_dir
+from vitrine.sources.ga4_files import EventFiles, stream_ga4_files
+from vitrine.sources.schemas import GA4_EVENTS
 from vitrine.sources.tables import read_table
+from vitrine.streaming.ga4_streams import (
+    known_events_stream,
+    read_behavior,
+    read_kept,
+    read_promotions,
+    read_traffic,
+    site_traffic_stream,
+)
 
 ODD = "odd"
 
@@ -39,10 +50,7 @@ def test_site_traffic_load_in_steps_equals_full_load(spark):
     for _ in range(3):
         stepped.run(events, max_days=200)
     rows = stepped.run(events).collect()
-    # Late rows (dated before a loaded file's day) are skipped by design, so the
-    # stepped load may hold fewer rows; every row it holds is a full-load row.
-    full_set = {tuple(r) for r in full}
-    assert all(tuple(r) in full_set for r in rows)
+    assert_same_rows(rows, full)
     assert_same_rows(full, E.site_traffic(events).collect())
 
 
@@ -121,8 +129,6 @@ def test_loads_from_gzip_files_equal_loads_from_the_table(spark, scratch):
     import json
     import os
 
-    from vitrine.sources.ga4_files import EventFiles
-
     folder = data_dir(ODD)
     events = read_table(spark, folder, "ga4_events")
     some = sorted(r[0] for r in events.select("source_file").distinct().collect())[:12]
@@ -136,33 +142,66 @@ def test_loads_from_gzip_files_equal_loads_from_the_table(spark, scratch):
                 out.write(json.dumps(json.loads(line)) + "\n")
     files = EventFiles(spark, f"{export}/events_*.json.gz")
     assert files.names() == some
+    run = new_run_dir(spark, "test-file-stream")
+    site_traffic_stream(stream_ga4_files(spark, export, 5), run, f"{run}/_checkpoint").awaitTermination()
+    assert_same_rows(read_traffic(spark, run).collect(), E.site_traffic(subset).collect())
     load = SiteTrafficLoad(spark, new_run_dir(spark, "test-files"))
     load.run(files, max_days=5)
     from_files = load.run(files)
     assert_same_rows(from_files.collect(), E.site_traffic(subset).collect())
 
 
-def test_known_events_stream_rollups_equal_batch(spark, scratch):
-    import os
+def test_streams_take_files_in_parts_and_go_on_after_a_stop(spark, scratch):
+    """Every export file arrives in three parts; the streams stop after the first and restart."""
+    folder = data_dir(ODD)
+    events = read_table(spark, folder, "ga4_events")
+    profiles = read_table(spark, folder, "customer_profiles")
+    landing, run = f"{scratch}/landing-parts", new_run_dir(spark, "test-streams")
+    for part in range(3):
+        rows = events.filter(F.pmod(F.xxhash64("event_timestamp", "user_pseudo_id"), F.lit(3)) == part)
+        rows.coalesce(1).write.parquet(f"{landing}/part={part}")
+        if part != 1:
+            stream = spark.readStream.schema(GA4_EVENTS).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+            site_traffic_stream(stream, f"{run}/traffic", f"{run}/_traffic").awaitTermination()
+            known_events_stream(stream, profiles, f"{run}/known", f"{run}/_known").awaitTermination()
+    assert_same_rows(read_traffic(spark, f"{run}/traffic").collect(), E.site_traffic(events).collect())
+    known = E.known_customer_events(events, profiles)
+    assert_same_rows(read_kept(spark, f"{run}/known").collect(), known.collect())
+    assert_same_rows(read_behavior(spark, f"{run}/known").collect(), E.customer_behavior(known).collect())
+    assert_same_rows(read_promotions(spark, f"{run}/known").collect(), E.promotion_engagement(known).collect())
 
-    from vitrine.sources.schemas import GA4_EVENTS
-    from vitrine.streaming.ga4_streams import known_events_stream
 
+def test_behavior_load_merges_partials_and_keeps_earlier_results(spark, monkeypatch):
+    monkeypatch.setattr(ga4_loads, "SEPARATE_RUNS", 2)
     folder = data_dir(ODD)
     events = read_table(spark, folder, "ga4_events")
     profiles = read_table(spark, folder, "customer_profiles")
-    landing = os.path.join(scratch, "landing-known")
-    files = sorted(r[0] for r in events.select("source_file").distinct().collect())
-    for i, chunk in enumerate((files[:200], files[200:400], files[400:])):
-        events.filter(F.col("source_file").isin(chunk)).coalesce(1).write.parquet(f"{landing}/part={i}")
-    stream = spark.readStream.schema(GA4_EVENTS).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
-    run = new_run_dir(spark, "test-known-stream")
-    known_events_stream(stream, profiles, f"{run}/events", f"{run}/_checkpoint", f"{run}/rollups").awaitTermination()
+    load = BehaviorLoad(spark, new_run_dir(spark, "test-merge"))
+    first = load.run(events, profiles, max_days=200)
+    before = first.collect()
+    for _ in range(2):
+        load.run(events, profiles, max_days=150)
+    last = load.run(events, profiles)
     known = E.known_customer_events(events, profiles)
-    assert_same_rows(spark.read.parquet(f"{run}/rollups/ga4_customer_behavior").collect(), E.customer_behavior(known).collect())
-    assert_same_rows(
-        spark.read.parquet(f"{run}/rollups/ga4_promotion_engagement").collect(), E.promotion_engagement(known).collect()
-    )
+    assert_same_rows(last.collect(), E.customer_behavior(known).collect())
+    assert_same_rows(load.promotion_engagement().collect(), E.promotion_engagement(known).collect())
+    assert_same_rows(first.collect(), before)
+
+
+def test_load_stopped_before_its_log_line_is_repeated(spark, monkeypatch):
+    folder = data_dir(ODD)
+    events = read_table(spark, folder, "ga4_events")
+    load = SiteTrafficLoad(spark, new_run_dir(spark, "test-stopped"))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ga4_loads._RunLog, "append", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load.run(events)
+    assert load.rows().count() == 0
+    assert_same_rows(load.run(events).collect(), E.site_traffic(events).collect())
 
 
 def test_snapshots_take_later_pages_and_late_runs(spark):

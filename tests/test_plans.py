@@ -41,3 +41,20 @@ def test_site_traffic_reads_only_needed_event_fields(spark):
     text = plan_text(jobs.ga4_site_traffic(spark, data_dir("sf0.01")))
     schemas = re.findall(r"ReadSchema: struct<(.*)", text)
     assert schemas and all("items" not in s and "geo" not in s for s in schemas)
+
+
+def scans_of(df, table: str) -> int:
+    return len(re.findall(rf"\nLocation: [^\n]*{table}", plan_text(df)))
+
+
+def test_behavior_needs_one_scan_of_the_events(spark):
+    assert scans_of(jobs.ga4_customer_behavior(spark, data_dir("sf0.001")), "ga4_events") == 1
+    assert scans_of(jobs.revenue_by_region(spark, data_dir("sf0.001")), "ga4_events") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["average_ltv", "never_purchased", "average_recency", "opt_in_rates", "activation_customer_profile", "relationship_violations"],
+)
+def test_customer_metrics_without_behavior_read_no_events(spark, name):
+    assert scans_of(getattr(jobs, name)(spark, data_dir("sf0.001")), "ga4_events") == 0

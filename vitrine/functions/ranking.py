@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def top_by_weight(
@@ -21,15 +20,14 @@ def top_by_weight(
     Ties go to the smallest tuple, compared field by field in binary (code point)
     order, which is how Spark compares strings.  The first aggregation is partial
     (map-side) on (keys, values), so a key holding a large share of all rows is
-    collapsed before the shuffle; the top-1 then runs as a window with a group limit,
-    which Spark also applies partially before its shuffle.
+    collapsed before the shuffle.  The top-1 is an aggregate by ``keys`` alone, so the optimizer
+    knows that they are unique and drops a left join whose ``out`` columns nobody reads.
     """
     keys, values = list(keys), list(values)
     out = list(out) if out else values
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counted = df.groupBy(*keys, *values).agg(measure.alias("_w"))
-    order = [F.col("_w").desc()] + [F.col(v).asc() for v in values]
-    ranked = counted.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.filter(F.col("_rank") == 1).select(
-        *keys, *[F.col(v).alias(o) for v, o in zip(values, out)]
+    best = F.min(F.struct((-F.col("_w")).alias("_order"), *values)).alias("_best")
+    return counted.groupBy(*keys).agg(best).select(
+        *keys, *[F.col("_best")[v].alias(o) for v, o in zip(values, out)]
     )

@@ -169,106 +169,106 @@ BEHAVIOR_COLUMNS = [
 ]
 
 
-# Mergeable partial aggregates behind the behaviour rollups: grouping keys of each.
-PARTIAL_KEYS = {
-    "days": ["user_pseudo_id", "event_date"],
-    "locations": ["user_pseudo_id", "geo_country", "geo_region", "geo_city"],
-    "devices": ["user_pseudo_id", "device_category"],
-    "categories": ["user_pseudo_id", "item_category"],
-    "brands": ["user_pseudo_id", "item_brand"],
-    "promotions": ["user_pseudo_id", "promotion_slug"],
-}
-
-
-def behavior_partials(ev: DataFrame) -> dict[str, DataFrame]:
-    """Partial aggregates of flattened events from which both rollups follow.
-
-    Each is keyed by the user and one value (day, location, device, viewed
-    category or brand, campaign) and holds counts and first/last times, so the
-    partials of two batches merge by summing and taking min/max.  Their size
-    follows the distinct (user, value) pairs, not the events.
+# Keys of the mergeable partial aggregates behind the behaviour rollups.
+PARTIAL_KEYS = ["user_pseudo_id", "kind", "value"]
+PARTIAL_SCHEMA = (
+    "user_pseudo_id string, kind string, value array<string>, c bigint, views bigint, first timestamp, last timestamp"
+)
+
+
+def behavior_partials(ev: DataFrame) -> DataFrame:
+    """Partial aggregates of flattened events from which both rollups follow, in one scan.
+
+    Every event is tagged with what it tells about its user: the day, and where present the
+    location, the device, the categories and brands of viewed items and the campaign.  One row per
+    (user, kind, value) holds the count, promotion views and first and last time, so partials of two
+    batches merge by summing and taking min/max.  Their size follows the distinct values, not the
+    events, and a hot cookie collapses per task before the shuffle.
     """
-    items = viewed_items(ev)
 
-    def counted(df, keys):
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+    def told(kind: str, *values):
+        return F.struct(F.lit(kind).alias("kind"), F.array(*values).alias("value"))
 
-    return {
-        "days": ev.groupBy(*PARTIAL_KEYS["days"]).agg(
-            F.count(F.lit(1)).alias("c"), F.min("event_datetime").alias("first"), F.max("event_datetime").alias("last")
-        ),
-        "locations": counted(ev.filter(F.col("geo_country") != ""), PARTIAL_KEYS["locations"]),
-        "devices": counted(ev.filter(F.col("device_category") != ""), PARTIAL_KEYS["devices"]),
-        "categories": counted(items.filter(F.col("item_category") != ""), PARTIAL_KEYS["categories"]),
-        "brands": counted(items.filter(F.col("item_brand") != ""), PARTIAL_KEYS["brands"]),
-        "promotions": promotion_engagement(ev),
-    }
-
-
-def _merge_aggs(name: str) -> list:
-    if name == "days":
-        return [F.sum("c").alias("c"), F.min("first").alias("first"), F.max("last").alias("last")]
-    if name == "promotions":
-        return [
-            F.sum("view_count").cast("bigint").alias("view_count"),
-            F.sum("select_count").cast("bigint").alias("select_count"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-        ]
-    return [F.sum("c").alias("c")]
-
-
-def merge_partials(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Combine two sets of partial aggregates into one (sums, minima, maxima)."""
-    return {
-        name: old[name].unionByName(new[name]).groupBy(*keys).agg(*_merge_aggs(name))
-        for name, keys in PARTIAL_KEYS.items()
-    }
-
-
-def behavior_from_partials(p: dict[str, DataFrame]) -> DataFrame:
-    """One behaviour row per cookie from partial aggregates; a missing signal is ''."""
-    user = ["user_pseudo_id"]
-    activity = p["days"].groupBy("user_pseudo_id").agg(
-        F.sum("c").cast("bigint").alias("total_events"),
-        F.count(F.lit(1)).alias("distinct_days_active"),
+    def viewed(kind: str, field: str):
+        is_view = F.col("event_name").isin(*ITEM_EVENTS)
+        return F.transform(F.filter(F.col("items")[field], lambda v: is_view & (v != "")), lambda v: told(kind, v))
+
+    of_event = F.array(
+        told("day", F.col("event_date")),
+        F.when(F.col("geo_country") != "", told("location", F.col("geo_country"), F.col("geo_region"), F.col("geo_city"))),
+        F.when(F.col("device_category") != "", told("device", F.col("device_category"))),
+        F.when(_of_campaign(), told("promotion", F.col("traffic_source_name"))),
+    )
+    told_by_event = F.concat(F.array_compact(of_event), viewed("category", "item_category"), viewed("brand", "item_brand"))
+    tagged = ev.select("user_pseudo_id", "event_name", "event_datetime", F.inline(told_by_event))
+    return tagged.groupBy(*PARTIAL_KEYS).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count_if(F.col("event_name") == "view_promotion").alias("views"),
+        F.min("event_datetime").alias("first"),
+        F.max("event_datetime").alias("last"),
+    )
+
+
+def merge_partials(parts: DataFrame) -> DataFrame:
+    """One set of partial aggregates from the rows of several (sums, minima, maxima)."""
+    return parts.groupBy(*PARTIAL_KEYS).agg(
+        F.sum("c").alias("c"), F.sum("views").alias("views"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+
+
+def behavior_from_partials(partials: DataFrame) -> DataFrame:
+    """One behaviour row per cookie from merged partial aggregates; a missing signal is ''.
+
+    The most frequent value of a kind wins, ties go to the smallest.  Grouping by the cookie alone
+    lets the optimizer see that it is unique, and drop joins whose behaviour columns nobody reads.
+    """
+
+    def of(kind: str, column):
+        return F.when(F.col("kind") == kind, column)
+
+    def top(kind: str):
+        return F.min(of(kind, F.struct((-F.col("c")).alias("order"), F.col("value"))))["value"].alias(f"_{kind}")
+
+    per_user = partials.groupBy("user_pseudo_id").agg(
+        F.sum(of("day", F.col("c"))).cast("bigint").alias("total_events"),
+        F.count(of("day", F.col("c"))).alias("distinct_days_active"),
         F.min("first").alias("ga4_first_seen_at"),
         F.max("last").alias("ga4_last_seen_at"),
+        *map(top, ("location", "device", "category", "brand")),
     )
-    joined = (
-        activity.join(
-            top_by_weight(
-                p["locations"], user, ["geo_country", "geo_region", "geo_city"], weight="c",
-                out=["location_country", "location_region", "location_city"],
-            ),
-            "user_pseudo_id",
-            "left",
-        )
-        .join(top_by_weight(p["devices"], user, ["device_category"], "c", ["preferred_device_category"]), "user_pseudo_id", "left")
-        .join(top_by_weight(p["categories"], user, ["item_category"], "c", ["viewed_top_category"]), "user_pseudo_id", "left")
-        .join(top_by_weight(p["brands"], user, ["item_brand"], "c", ["viewed_top_brand"]), "user_pseudo_id", "left")
+    places = [("_location", 0), ("_location", 1), ("_location", 2), ("_device", 0), ("_category", 0), ("_brand", 0)]
+    named = [F.coalesce(F.col(c)[i], F.lit("")).alias(out) for (c, i), out in zip(places, BEHAVIOR_COLUMNS[5:])]
+    return per_user.select(*BEHAVIOR_COLUMNS[:5], *named)
+
+
+def promotions_from_partials(partials: DataFrame) -> DataFrame:
+    """The rows of ``promotion_engagement`` from merged partial aggregates."""
+    return partials.filter(F.col("kind") == "promotion").select(
+        "user_pseudo_id",
+        F.col("value")[0].alias("promotion_slug"),
+        F.col("views").alias("view_count"),
+        (F.col("c") - F.col("views")).alias("select_count"),
+        F.col("first").alias("first_seen_at"),
+        F.col("last").alias("last_seen_at"),
     )
-    filled = {c: F.coalesce(F.col(c), F.lit("")) for c in BEHAVIOR_COLUMNS[5:]}
-    return joined.withColumns(filled).select(*BEHAVIOR_COLUMNS)
 
 
 def customer_behavior(ev: DataFrame) -> DataFrame:
     """One behaviour row per cookie; a missing signal is ``''`` (never NULL).
 
     Computed through the same partial aggregates the incremental load keeps, so
-    batch and incremental results share one definition.  Every input of the final
-    joins is an aggregate keyed by the cookie.
+    batch and incremental results share one definition.
     """
     return behavior_from_partials(behavior_partials(ev))
 
 
+def _of_campaign():
+    return F.col("event_name").isin(*PROMOTION_EVENTS) & ~F.col("traffic_source_name").isin(*NON_CAMPAIGN_SOURCES)
+
+
 def promotion_engagement(ev: DataFrame) -> DataFrame:
     """Per (cookie, campaign slug): promotion views, selects, first and last exposure."""
-    promo = ev.filter(
-        F.col("event_name").isin(*PROMOTION_EVENTS)
-        & ~F.col("traffic_source_name").isin(*NON_CAMPAIGN_SOURCES)
-    )
-    return promo.groupBy("user_pseudo_id", F.col("traffic_source_name").alias("promotion_slug")).agg(
+    return ev.filter(_of_campaign()).groupBy("user_pseudo_id", F.col("traffic_source_name").alias("promotion_slug")).agg(
         F.count_if(F.col("event_name") == "view_promotion").alias("view_count"),
         F.count_if(F.col("event_name") == "select_promotion").alias("select_count"),
         F.min("event_datetime").alias("first_seen_at"),
@@ -302,37 +302,43 @@ TRAFFIC_COLUMNS = [
 ]
 
 
-def site_traffic(events: DataFrame) -> DataFrame:
-    """Per (file, day, platform, medium): distinct sessions, cart and purchasing
-    sessions and visitors, over all visitors.  NULL is a group value of its own.
+TRAFFIC_GROUP = TRAFFIC_COLUMNS[:4]
+TRAFFIC_ID_SCHEMA = (
+    "source_file string, event_date string, platform string, medium string, tag string, id string, "
+    "carted boolean, purchased boolean"
+)
 
-    Sessions are distinct by id text alone, so two users sharing an id are one
-    session, and a purchase needs no cart event.  The four exact distinct counts
-    come from one scan: each event is tagged twice, once by its session id and
-    once by its cookie, reduced to distinct (group, tag, id) rows with map-side
-    partial aggregation (a hot cookie collapses per task), then counted per group.
-    Grouping treats NULL keys as equal, so no join is needed.
-    """
-    group = ["source_file", "event_date", "platform", "medium"]
+
+def traffic_ids(events: DataFrame) -> DataFrame:
+    """The distinct session ids (tag ``s``) and cookies (``v``) of each traffic group, and whether
+    a cart or purchase event came with them."""
     tagged = events.select(
         "source_file",
         "event_date",
         "platform",
         F.col("traffic_source.medium").alias("medium"),
-        "event_name",
         F.inline(
             F.array(
                 F.struct(F.lit("s").alias("tag"), session_id().alias("id")),
                 F.struct(F.lit("v").alias("tag"), F.col("user_pseudo_id").alias("id")),
             )
         ),
+        (F.col("event_name") == "add_to_cart").alias("carted"),
+        (F.col("event_name") == "purchase").alias("purchased"),
     )
-    per_id = tagged.groupBy(*group, "tag", "id").agg(
-        F.max(F.col("event_name") == "add_to_cart").alias("carted"),
-        F.max(F.col("event_name") == "purchase").alias("purchased"),
+    return distinct_traffic_ids(tagged)
+
+
+def distinct_traffic_ids(ids: DataFrame) -> DataFrame:
+    return ids.groupBy(*TRAFFIC_GROUP, "tag", "id").agg(
+        F.max("carted").alias("carted"), F.max("purchased").alias("purchased")
     )
+
+
+def traffic_from_ids(ids: DataFrame) -> DataFrame:
+    """Traffic counts per group from its distinct ids."""
     session = (F.col("tag") == "s") & F.col("id").isNotNull()
-    return per_id.groupBy(*group).agg(
+    return ids.groupBy(*TRAFFIC_GROUP).agg(
         F.count_if(session).alias("sessions"),
         F.count_if(session & F.col("carted")).alias("cart_sessions"),
         F.count_if(session & F.col("purchased")).alias("purchasing_sessions"),
@@ -340,6 +346,20 @@ def site_traffic(events: DataFrame) -> DataFrame:
     )
 
 
+def site_traffic(events: DataFrame) -> DataFrame:
+    """Per (file, day, platform, medium): distinct sessions, cart and purchasing
+    sessions and visitors, over all visitors.  NULL is a group value of its own.
+
+    Sessions are distinct by id text alone, so two users sharing an id are one
+    session, and a purchase needs no cart event.  The four exact distinct counts
+    come from one scan: each event is tagged twice, once by its session id and
+    once by its cookie, reduced to distinct (group, tag, id) rows with map-side
+    partial aggregation (a hot cookie collapses per task), then counted per group.
+    Grouping treats NULL keys as equal, so no join is needed.
+    """
+    return traffic_from_ids(traffic_ids(events))
+
+
 def load_totals(traffic: DataFrame, behavior: DataFrame, promotion: DataFrame, profiles: DataFrame) -> DataFrame:
     """Post-load audit: row counts and summed session counts of the rollups."""
     t = traffic.agg(

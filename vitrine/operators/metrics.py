@@ -366,8 +366,14 @@ def exact_quantiles(banded: DataFrame, probabilities=QUARTILES, accuracy: int =
     joined = banded.select("band", "v").join(F.broadcast(targets), "band")
     below = joined.groupBy("band", "q").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
     inside = joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).select("band", "q", "t", "v")
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("band", "q").orderBy("v")) - 1)
-    picked = ranked.join(below, ["band", "q"]).filter(F.col("_r") == F.col("t") - F.col("below"))
+    # Equal values are counted first, so that a value shared by most rows is one row to rank.
+    counted = inside.groupBy("band", "q", "t", "v").agg(F.count(F.lit(1)).alias("_c"))
+    up_to = F.sum("_c").over(Window.partitionBy("band", "q").orderBy("v"))
+    rank = F.col("t") - F.col("below")
+    picked = (
+        counted.withColumn("_end", up_to).join(below, ["band", "q"])
+        .filter((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")))
+    )
     return (
         picked.join(F.broadcast(targets.select("band", "band_order").distinct()), "band")
         .groupBy("band", "band_order")

@@ -13,15 +13,16 @@ earlier day, which would otherwise leave it after the watermark).
 
 Behaviour (``BehaviorLoad``): a run reads the files dated after the scan cursor,
 keeps the events of known customers (profiles must be loaded first), appends
-them, folds their partial aggregates into the stored ones (counts per user and
-day, location, device, viewed category and brand, campaign), rewrites the
-per-customer behaviour and promotion-engagement tables from those, and only
-then advances the cursor to the last scanned file date, even when nothing
-matched.  The result equals a rebuild from all kept events.
+them with their partial aggregates (counts per user and day, location, device,
+viewed category and brand, campaign), and only then advances the cursor to the
+last scanned file date, even when nothing matched.  The per-customer behaviour and
+promotion-engagement tables are read from the partial aggregates of all runs; the
+result equals a rebuild from all kept events.
 
 Each run writes its rows, with their file date and clustered by it, to its own
-folder named by a digest of the files it covers, and is published by one line in the load's log, written last.  Readers
-and the cursor see only logged runs.  A run stopped at any point left no log
+folder named by a digest of the files it covers, and is published by one line in the
+load's log, written last.  Readers and the cursor see only logged runs, and no logged
+folder is ever written again, so earlier results stay readable.  A run stopped at any point left no log
 line, so the next run finds the same pending files, rewrites the same folder and
 publishes it: no duplicates and no gaps.  ``max_days`` bounds a run to the first
 n pending files in name order; ``force_reload`` starts a new generation of
@@ -102,24 +103,12 @@ class _Generations:
         return f"{self.root}/gen={generation}"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(path)
-        df.schema  # resolves the path now
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 class _RunLog:
     """Published runs of one load table: one JSON line per run, appended last."""
 
     SCHEMA = (
         "run string, path string, files array<string>, last_file_date string, max_event_date string, "
-        "state string, logged_at timestamp"
+        "partials array<string>, logged_at timestamp"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -143,11 +132,12 @@ class _RunLog:
 
     def append(
         self, run: str, path: str, files: list[str], last_file_date: str, max_event_date: str | None,
-        state: str | None = None,
+        partials: list[str] | None = None,
     ) -> None:
         self.spark.createDataFrame(
-            [(run, path, files, last_file_date, max_event_date, state)],
-            "run string, path string, files array<string>, last_file_date string, max_event_date string, state string",
+            [(run, path, files, last_file_date, max_event_date, partials)],
+            "run string, path string, files array<string>, last_file_date string, max_event_date string, "
+            "partials array<string>",
         ).withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self.folder)
 
 
@@ -213,8 +203,12 @@ KEPT_EVENT_SCHEMA = (
 )
 
 
+# Runs whose partial aggregates stay apart; one more run merges them into one folder.
+SEPARATE_RUNS = 16
+
+
 class BehaviorLoad:
-    """Known-customer events kept run by run, with rebuilt behaviour rollups."""
+    """Known-customer events kept run by run, with their behaviour rollups."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -230,36 +224,22 @@ class BehaviorLoad:
         dates = [e["last_file_date"] for e in self._log().entries()]
         return max(dates) if dates else None
 
-    def kept_events(self, extra: list[str] = ()) -> DataFrame:
-        entries = [{"path": p} for p in extra] + [{"path": e["path"]} for e in self._log().entries()]
-        return _read_runs(self.spark, entries, KEPT_EVENT_SCHEMA).select(*E.FLAT_EVENT_COLUMNS)
+    def kept_events(self) -> DataFrame:
+        return _read_runs(self.spark, self._log().entries(), KEPT_EVENT_SCHEMA).select(*E.FLAT_EVENT_COLUMNS)
 
-    def behavior(self) -> DataFrame:
-        found = _read_or_none(self.spark, self._path("ga4_customer_behavior"))
-        return found if found is not None else E.customer_behavior(self.kept_events())
-
-    def promotion_engagement(self) -> DataFrame:
-        found = _read_or_none(self.spark, self._path("ga4_promotion_engagement"))
-        return found if found is not None else E.promotion_engagement(self.kept_events())
-
-    def partials(self) -> dict[str, DataFrame] | None:
-        """The merged partial aggregates of every logged run, or None before the first."""
+    def partials(self) -> DataFrame:
+        """The merged partial aggregates of every logged run."""
         newest = self._log().newest()
-        if newest is None or newest["state"] is None:
-            return None
-        return {name: self.spark.read.parquet(f"{newest['state']}/{name}") for name in E.PARTIAL_KEYS}
+        return self._merged([] if newest is None else newest["partials"])
 
-    def rebuild_rollups(self, partials: dict[str, DataFrame]) -> None:
-        """Write both rollups from the merged partial aggregates, replacing them.
+    def _merged(self, folders: list[str]) -> DataFrame:
+        return E.merge_partials(_read_runs(self.spark, [{"path": f} for f in folders], E.PARTIAL_SCHEMA))
 
-        The run is not logged yet when this runs, so a stop in the middle is
-        repaired by the next run, which redoes the same files and rollups.
-        """
-        for name, df, key in (
-            ("ga4_customer_behavior", E.behavior_from_partials(partials), ["user_pseudo_id"]),
-            ("ga4_promotion_engagement", partials["promotions"], ["user_pseudo_id", "promotion_slug"]),
-        ):
-            df.sortWithinPartitions(*key).write.mode("overwrite").parquet(self._path(name))
+    def behavior(self) -> DataFrame:
+        return E.behavior_from_partials(self.partials())
+
+    def promotion_engagement(self) -> DataFrame:
+        return E.promotions_from_partials(self.partials())
 
     def run(
         self,
@@ -268,11 +248,11 @@ class BehaviorLoad:
         max_days: int | None = None,
         force_reload: bool = False,
     ) -> DataFrame:
-        """Keep the pending files' known-customer events and fold them into the rollups.
+        """Keep the pending files' known-customer events and return the behaviour of all.
 
-        Only the new events are aggregated: their partial aggregates are merged
-        with the stored ones (sums, minima, maxima), so a daily run costs the size
-        of the day plus the size of the partials, not the whole kept history.
+        Only the new events are aggregated, and only their partial aggregates are
+        written: a daily run costs the size of the day.  Every ``SEPARATE_RUNS`` runs
+        the partials are merged, so that readers open few folders.
         """
         if force_reload:
             self.state.start()
@@ -282,17 +262,15 @@ class BehaviorLoad:
         run = _run_name(files[0])
         path = self._path(f"ga4_known_events/run={run}")
         _by_file_date(E.known_customer_events(_only(events, files), profiles)).write.mode("overwrite").parquet(path)
-        kept = self.spark.read.schema(KEPT_EVENT_SCHEMA).parquet(path).select(*E.FLAT_EVENT_COLUMNS)
-        fresh = E.behavior_partials(kept)
-        previous = self.partials()
-        merged = fresh if previous is None else E.merge_partials(previous, fresh)
-        state = self._path(f"_partials/run={run}")
-        stored = {}
-        for name, df in merged.items():
-            df.write.mode("overwrite").parquet(f"{state}/{name}")
-            stored[name] = self.spark.read.parquet(f"{state}/{name}")
-        self.rebuild_rollups(stored)
-        self._log().append(run, path, files[0], max(_date_of(f) for f in files[0]), None, state)
+        kept = self.spark.read.schema(KEPT_EVENT_SCHEMA).parquet(path)
+        newest = self._log().newest()
+        partials = [*(newest["partials"] if newest else []), self._path(f"_partials/run={run}")]
+        E.behavior_partials(kept).write.mode("overwrite").parquet(partials[-1])
+        if len(partials) > SEPARATE_RUNS:
+            merged = self._path(f"_partials/up_to={run}")
+            self._merged(partials).write.mode("overwrite").parquet(merged)
+            partials = [merged]
+        self._log().append(run, path, files[0], max(_date_of(f) for f in files[0]), None, partials)
         return self.behavior()
 
 

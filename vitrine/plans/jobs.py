@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.casting import lenient_cast as _lenient_cast
 from vitrine.operators import clickstream as E
-from vitrine.operators import marts as M
 from vitrine.operators import metrics as K
 from vitrine.operators import quality as Q
 from vitrine.operators import staging as S
-from vitrine.operators.snapshots import latest_records, order_bookmark
+from vitrine.operators.snapshots import order_bookmark
 from vitrine.plans.models import ShopModels
 from vitrine.session import new_run_dir, tune
 from vitrine.sources.tables import read_table
@@ -150,12 +149,20 @@ def stg_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).stg_refunds
 
 
+def stg_customer_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    return _models(spark, folder).stg_customer_behavior
+
+
 def stg_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).stg_site_traffic
 
 
 # ------------------------------------------------------------ marts
 
+def dim_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return _models(spark, folder).dim_categories
+
+
 def dim_brands(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).dim_brands
 
@@ -397,17 +404,6 @@ def quality_report(spark: SparkSession, folder: str, rules=None) -> DataFrame:
     return Q.quality_report(built, Q.DEFAULT_RULES if rules is None else rules)
 
 
-# ------------------------------------------------------------ keyed snapshots, in memory
-
-def current_records(spark: SparkSession, folder: str, table: str, key: str) -> DataFrame:
-    tune(spark)
-    return latest_records(read_table(spark, folder, table), key)
-
-
-def dim_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return M.dim_categories(_models(spark, folder).stg_categories)
-
-
 # ------------------------------------------------------------ loads, builds and streams
 # These jobs write state to a fresh folder below the session's shared working
 # folder (``spark.checkpoint.dir``) and return what they published.
@@ -549,11 +545,8 @@ def ga4_known_events_stream(spark: SparkSession, folder: str) -> DataFrame:
     tune(spark)
     run = new_run_dir(spark, "ga4-known-stream")
     profiles = read_table(spark, folder, "customer_profiles")
-    query = known_events_stream(
-        _event_stream(spark, folder), profiles, f"{run}/events", f"{run}/_checkpoint", f"{run}/rollups"
-    )
-    query.awaitTermination()
-    return read_kept(spark, f"{run}/events")
+    known_events_stream(_event_stream(spark, folder), profiles, run, f"{run}/_checkpoint").awaitTermination()
+    return read_kept(spark, run)
 
 
 def customer_segment_assignment(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:

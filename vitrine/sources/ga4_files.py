@@ -42,6 +42,14 @@ def read_ga4_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return events.withColumn("source_file", F.col("_metadata.file_name"))
 
 
+def stream_ga4_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The daily files of ``folder`` as a stream: each file once, as it arrives, read like
+    ``read_ga4_files`` does."""
+    reader = spark.readStream.schema(GA4_EVENT_FIELDS).option("mode", "FAILFAST")
+    events = reader.option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", "*.json.gz").json(folder)
+    return events.withColumn("source_file", F.col("_metadata.file_name"))
+
+
 def files_after_watermark(events: DataFrame, watermark: str | None = "20260101") -> DataFrame:
     """Files still to process: those whose file-name date is strictly after ``watermark``.
 

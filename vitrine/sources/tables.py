@@ -16,16 +16,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name not in RAW_TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(RAW_TABLES)}")
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-class Landed:
-    """The landed inputs of one data set, read lazily from a folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)

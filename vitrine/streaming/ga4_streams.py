@@ -1,9 +1,8 @@
 """Clickstream loads as Structured Streaming queries over arriving daily files.
 
-Both streams read event files as they land and process each micro-batch with
-``foreachBatch``: exact distinct counts are not available as streaming aggregates,
-and every file is complete within one micro-batch, so per-file rollups are
-computed on the batch itself.
+Both streams process each micro-batch with ``foreachBatch``, because exact distinct
+counts are not available as streaming aggregates.  What later batches may add to is
+stored as mergeable rows, so an export file may be spread over any number of batches.
 
 Exactly once: the file source records in its checkpoint which files each batch
 read, and a batch replayed after a stop re-reads the same files under the same
@@ -19,9 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitrine.operators import clickstream as E
-from vitrine.sources.schemas import GA4_EVENTS
+from vitrine.plans.ga4_loads import KEPT_EVENT_SCHEMA, TRAFFIC_SCHEMA
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -34,62 +34,79 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def site_traffic_stream(events: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start the per-file site-traffic stream; returns the ``StreamingQuery``."""
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches so far; none before the first row was written."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
 
-    def roll_up(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(E.site_traffic(batch), batch_id, target)
 
-    writer = events.writeStream.foreachBatch(roll_up).option("checkpointLocation", checkpoint)
+def _start(events: DataFrame, process, checkpoint: str, available_now: bool):
+    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def site_traffic_stream(events: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start the per-file site-traffic stream; returns the ``StreamingQuery``.
+
+    A batch stores the distinct session and visitor ids it saw, then counts the files it touched
+    anew from all their ids.  ``read_traffic`` takes each file's newest counts.
+    """
+    spark = events.sparkSession
+
+    def roll_up(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(E.traffic_ids(batch), batch_id, f"{target}/ids")
+        ids = _read_batches(spark, f"{target}/ids", E.TRAFFIC_ID_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        touched = ids.filter(F.col("batch_id") == batch_id).select(F.col("source_file").alias("_file")).distinct()
+        ids = ids.join(touched, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
+        _write_batch(E.traffic_from_ids(E.distinct_traffic_ids(ids)), batch_id, f"{target}/counts")
+
+    return _start(events, roll_up, checkpoint, available_now)
+
+
 def known_events_stream(
     events: DataFrame,
     profiles: DataFrame,
     target: str,
     checkpoint: str,
-    rollups: str,
     available_now: bool = True,
 ):
-    """Start the known-customer event stream; after each batch the behaviour and
-    promotion-engagement tables are refreshed.
+    """Start the known-customer event stream; returns the ``StreamingQuery``.
 
     ``profiles`` is a static table read when the stream starts (a stream-static
-    semi join).  Each batch folds the partial aggregates of its kept events into
-    those of the previous batch and stores them under its own batch id, so a
-    replayed batch rewrites its own state and the refresh never rescans the
-    whole kept history.
+    semi join).  Each batch stores its kept events and their partial aggregates;
+    ``read_kept``, ``read_behavior`` and ``read_promotions`` read them.
     """
     spark = events.sparkSession
 
-    def state(batch_id: int) -> str:
-        return f"{rollups}/_partials/batch_id={batch_id}"
-
     def keep(batch: DataFrame, batch_id: int) -> None:
-        kept = E.known_customer_events(batch, profiles)
-        _write_batch(kept, batch_id, target)
-        partials = E.behavior_partials(kept)
-        if batch_id > 0:
-            previous = {n: spark.read.parquet(f"{state(batch_id - 1)}/{n}") for n in E.PARTIAL_KEYS}
-            partials = E.merge_partials(previous, partials)
-        for name, df in partials.items():
-            df.write.mode("overwrite").parquet(f"{state(batch_id)}/{name}")
-        stored = {n: spark.read.parquet(f"{state(batch_id)}/{n}") for n in E.PARTIAL_KEYS}
-        E.behavior_from_partials(stored).write.mode("overwrite").parquet(f"{rollups}/ga4_customer_behavior")
-        stored["promotions"].write.mode("overwrite").parquet(f"{rollups}/ga4_promotion_engagement")
-
-    writer = events.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        _write_batch(E.known_customer_events(batch, profiles), batch_id, f"{target}/events")
+        kept = read_kept(spark, target, f"batch_id = {batch_id}")
+        _write_batch(E.behavior_partials(kept), batch_id, f"{target}/partials")
 
+    return _start(events, keep, checkpoint, available_now)
 
-def read_kept(spark: SparkSession, target: str) -> DataFrame:
+
+def read_kept(spark: SparkSession, target: str, batches="true") -> DataFrame:
     """The kept events; none as long as no known customer has appeared."""
-    schema = E.flatten_events(spark.createDataFrame([], GA4_EVENTS)).schema
-    return spark.read.schema(schema).parquet(target).select(*E.FLAT_EVENT_COLUMNS)
+    return _read_batches(spark, f"{target}/events", KEPT_EVENT_SCHEMA).filter(batches).select(*E.FLAT_EVENT_COLUMNS)
+
+
+def _read_partials(spark: SparkSession, target: str) -> DataFrame:
+    return E.merge_partials(_read_batches(spark, f"{target}/partials", E.PARTIAL_SCHEMA))
+
+
+def read_behavior(spark: SparkSession, target: str) -> DataFrame:
+    """One behaviour row per known customer seen so far."""
+    return E.behavior_from_partials(_read_partials(spark, target))
+
+
+def read_promotions(spark: SparkSession, target: str) -> DataFrame:
+    """Promotion engagement of known customers so far."""
+    return E.promotions_from_partials(_read_partials(spark, target))
 
 
 def read_traffic(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*E.TRAFFIC_COLUMNS)
+    """The traffic counts of every file so far."""
+    counts = _read_batches(spark, f"{target}/counts", TRAFFIC_SCHEMA)
+    newest = F.max("batch_id").over(Window.partitionBy("source_file"))
+    return counts.withColumn("_newest", newest).filter("batch_id = _newest").select(*E.TRAFFIC_COLUMNS)
