@@ -18,7 +18,7 @@ from pyspark.sql import Row, SparkSession
 
 TABLES = (
     "shop_orders", "customer_profiles", "customer_segments", "products", "product_categories",
-    "promotions", "affiliates", "revenue_trend", "order_volume_trend", "ga4_events",
+    "promotions", "affiliates", "revenue_trend", "order_volume_trend", "ga4_events", "extraction_runs",
 )
 
 

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from vitrine.sources.api_pages import flatten_records, read_pages
+from vitrine.sources.api_pages import flatten_records, incomplete_loads, read_nested_pages, read_pages
+from vitrine.sources.schemas import PROFILE_RECORD
 
 
 def test_flatten_nested_records(spark):
@@ -81,3 +82,23 @@ def test_clickstream_files_blank_lines_and_failures(spark, scratch):
     dated = spark.createDataFrame([("events_20251231.json.gz",), ("events_20260102.json.gz",)], "source_file string")
     kept = files_after_watermark(dated, "20260101").select(F.col("file_date")).collect()
     assert [r[0] for r in kept] == ["20260102"]
+
+
+def test_nested_pages_and_missing_pages(spark, scratch):
+    root = os.path.join(scratch, "profile-pages")
+    # Made-up profiles for the test.
+    one = {"identity": {"cdpId": "c1", "emails": [{"address": "a@x"}]}, "descriptive": None, "position": 7}
+    two = {"identity": {"cdpId": ""}, "descriptive": {"communicationPreferences": {"smsOptIn": True}}}
+    _write_page(root, 1, 1, json.dumps({"profiles": [one, two], "pagination": {"hasNextPage": False}}))
+    _write_page(root, 2, 1, json.dumps({"profiles": [], "pagination": {"hasNextPage": True}}))
+    _write_page(root, 3, 1, json.dumps({"profiles": [], "pagination": {"hasNextPage": True}}))
+    _write_page(root, 3, 3, json.dumps({"profiles": [], "pagination": {"hasNextPage": False}}))
+    rows = sorted(read_nested_pages(spark, root, "profiles", PROFILE_RECORD).collect(), key=lambda r: r["position"])
+    assert [(r["identity_cdpid"], r["position"]) for r in rows] == [("", 1), ("c1", 7)]
+    assert rows[0]["descriptive_communicationpreferences_smsoptin"] is True
+    assert json.loads(rows[1]["identity_emails"]) == [{"address": "a@x"}]
+    assert rows[1]["descriptive_gender"] is None
+    assert sorted(r["load_id"] for r in incomplete_loads(spark, root).collect()) == [2, 3]
+    _write_page(root, 4, 1, json.dumps({"error": "too many requests"}))
+    with pytest.raises(Exception, match="no records of profiles"):
+        read_nested_pages(spark, root, "profiles", PROFILE_RECORD).collect()

@@ -266,9 +266,14 @@ def _of_campaign():
     return F.col("event_name").isin(*PROMOTION_EVENTS) & ~F.col("traffic_source_name").isin(*NON_CAMPAIGN_SOURCES)
 
 
+def campaign_touches(ev: DataFrame) -> DataFrame:
+    """Promotion views and selects that came with a campaign slug as ``traffic_source_name``."""
+    return ev.filter(_of_campaign())
+
+
 def promotion_engagement(ev: DataFrame) -> DataFrame:
     """Per (cookie, campaign slug): promotion views, selects, first and last exposure."""
-    return ev.filter(_of_campaign()).groupBy("user_pseudo_id", F.col("traffic_source_name").alias("promotion_slug")).agg(
+    return campaign_touches(ev).groupBy("user_pseudo_id", F.col("traffic_source_name").alias("promotion_slug")).agg(
         F.count_if(F.col("event_name") == "view_promotion").alias("view_count"),
         F.count_if(F.col("event_name") == "select_promotion").alias("select_count"),
         F.min("event_datetime").alias("first_seen_at"),

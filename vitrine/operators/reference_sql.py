@@ -875,3 +875,67 @@ def _quality_report_sql() -> str:
 QUALITY_REPORT_SQL = _quality_report_sql()
 
 REFERENCE_SQL.update({"quality_report": QUALITY_REPORT_SQL, "nightly_data_run": QUALITY_REPORT_SQL})
+
+ABANDONED_CARTS_SQL = f"""WITH {PROFILES_CTE}, ids AS (
+  SELECT *, list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS session_id
+  FROM (SELECT DISTINCT * FROM ga4_events)
+), bought AS (SELECT DISTINCT user_pseudo_id, session_id FROM ids WHERE event_name = 'purchase'),
+carts AS (
+  SELECT * FROM ids ANTI JOIN bought USING (user_pseudo_id, session_id)
+  WHERE event_name = 'add_to_cart' AND session_id IS NOT NULL
+), added AS (
+  SELECT user_pseudo_id, session_id, to_timestamp(max(event_timestamp) // 1000000) AS cart_at
+  FROM carts GROUP BY ALL
+), held AS (
+  SELECT user_pseudo_id, session_id, count(DISTINCT nullif(i.item_id, '')) AS n, sum(i.price * i.quantity) AS value
+  FROM (SELECT user_pseudo_id, session_id, unnest(items) AS i FROM carts) GROUP BY ALL
+)
+SELECT customer_id, session_id, user_pseudo_id, cart_at, coalesce(n, 0), coalesce(value, 0)::DOUBLE, email_opt_in
+FROM added LEFT JOIN held USING (user_pseudo_id, session_id) JOIN stg_profiles USING (user_pseudo_id)
+WHERE user_pseudo_id <> ''"""
+
+CAMPAIGN_ATTRIBUTION_SQL = f"""WITH {CURRENT_ORDERS_CTE}, {STAGED_ORDERS_CTE}, {PROFILES_CTE}, touches AS (
+  SELECT user_pseudo_id, to_timestamp(event_timestamp // 1000000) AS at, min(traffic_source.name) AS slug
+  FROM ga4_events
+  WHERE event_name IN ('view_promotion', 'select_promotion') AND event_timestamp IS NOT NULL
+    AND traffic_source.name NOT IN ('', '(direct)', '(email)', '(organic)', '(referral)', '(none)')
+    AND user_pseudo_id IN (SELECT identity_userpseudoid FROM customer_profiles WHERE identity_userpseudoid <> '')
+  GROUP BY ALL
+), live AS (
+  SELECT o.customer_id, o.revenue, o.purchased_at, p.user_pseudo_id
+  FROM stg_orders o LEFT JOIN stg_profiles p ON o.customer_id = p.customer_id AND p.user_pseudo_id <> ''
+  WHERE o.purchased_at IS NOT NULL AND o.order_status_id <> 'Cancelado'
+), credited AS (
+  SELECT live.*, slug FROM live ASOF LEFT JOIN touches
+  ON live.user_pseudo_id = touches.user_pseudo_id AND live.purchased_at >= touches.at
+)
+SELECT slug, count(*), count(DISTINCT customer_id), sum(revenue) FROM credited GROUP BY slug"""
+
+ORDER_STATUS_HISTORY_SQL = """WITH versions AS (
+  SELECT DISTINCT orderid, statusdescription AS status, load_id, page, position FROM shop_orders
+), marked AS (
+  SELECT *, row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w AS starts
+  FROM versions WINDOW w AS (PARTITION BY orderid ORDER BY load_id, page, position)
+)
+SELECT orderid, row_number() OVER w, status, finished_at, lead(finished_at) OVER w,
+  row_number() OVER w = count(*) OVER (PARTITION BY orderid)
+FROM marked LEFT JOIN extraction_runs USING (load_id) WHERE starts
+WINDOW w AS (PARTITION BY orderid ORDER BY load_id, page, position)"""
+
+PRODUCT_AFFINITY_SQL = f"""WITH held AS (
+  SELECT DISTINCT order_id, item_id AS sku FROM ({STAGED_ORDER_ITEMS_SQL}) WHERE item_id <> ''
+), n AS (SELECT sku, count(*) AS n FROM held GROUP BY sku)
+SELECT a.sku, b.sku, count(*), any_value(na.n), any_value(nb.n),
+  count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (any_value(na.n)::DOUBLE * any_value(nb.n))
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku < b.sku
+JOIN n na ON na.sku = a.sku JOIN n nb ON nb.sku = b.sku GROUP BY a.sku, b.sku"""
+
+REFERENCE_SQL.update(
+    {
+        "abandoned_carts": ABANDONED_CARTS_SQL,
+        "campaign_attribution": CAMPAIGN_ATTRIBUTION_SQL,
+        "order_status_history": ORDER_STATUS_HISTORY_SQL,
+        "product_affinity": PRODUCT_AFFINITY_SQL,
+        "stg_customer_behavior": CUSTOMER_BEHAVIOR_SQL,
+    }
+)

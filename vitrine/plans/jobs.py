@@ -10,10 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.functions.casting import lenient_cast as _lenient_cast
+from vitrine.operators import campaigns as C
 from vitrine.operators import clickstream as E
 from vitrine.operators import metrics as K
+from vitrine.operators import orders as O
 from vitrine.operators import quality as Q
 from vitrine.operators import staging as S
 from vitrine.operators.snapshots import order_bookmark
@@ -371,6 +374,28 @@ def order_volume_trend_window(spark: SparkSession, folder: str, days: int = 30)
     return K.order_volume_trend_window(read_table(spark, folder, "order_volume_trend"), days)
 
 
+# ------------------------------------------------------------ carts, campaigns and baskets
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return C.abandoned_carts(_events(spark, folder), _models(spark, folder).stg_profiles)
+
+
+def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    timed = _events(spark, folder).filter(F.col("event_timestamp").isNotNull())
+    known = E.known_customer_events(timed, read_table(spark, folder, "customer_profiles"))
+    return C.campaign_attribution(m.fct_customer_orders, m.stg_profiles, known)
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    tune(spark)
+    return O.order_status_history(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "extraction_runs"))
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return O.product_affinity(O.baskets(_models(spark, folder).stg_order_items).checkpoint())
+
+
 # ------------------------------------------------------------ data tests
 
 def not_null_violations(spark: SparkSession, folder: str, model: str = "fct_customer_orders", column: str = "order_date") -> DataFrame:

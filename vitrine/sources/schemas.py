@@ -56,6 +56,9 @@ AFFILIATES = (
     "load_id bigint, page int, position int"
 )
 
+# One row per extraction run.
+EXTRACTION_RUNS = "load_id bigint, started_at timestamp, finished_at timestamp"
+
 # ---------------------------------------------------------------- supplied inputs
 
 CUSTOMER_SEGMENTS = "customer_id string, segment_label string, scored_at timestamp"
@@ -68,6 +71,25 @@ ORDER_VOLUME_TREND = (
     "day date, actual_order_count bigint, predicted_order_count double, is_forecast boolean"
 )
 
+# ---------------------------------------------------------------- API records
+# Nested records as the shop API sends them; parts kept as JSON text are strings.
+
+PROFILE_RECORD = (
+    "identity:struct<cdpId:string,userPseudoId:string,documentId:string,documentType:string,"
+    "firstName:string,lastName:string,emails:string,phones:string>,"
+    "descriptive:struct<gender:string,birthDate:string,languagePreference:string,communicationPreferences:"
+    "struct<emailOptIn:boolean,smsOptIn:boolean,pushOptIn:boolean,whatsappOptIn:boolean>>,position:int"
+)
+
+_PRICE_RANGE = "struct<lowPrice:decimal(18,4),highPrice:decimal(18,4)>"
+
+PRODUCT_RECORD = (
+    "productId:string,productName:string,productReference:string,description:string,brand:string,"
+    f"brandId:bigint,link:string,categoryId:string,priceRange:struct<listPrice:{_PRICE_RANGE},"
+    f"sellingPrice:{_PRICE_RANGE}>,categories:string,categoriesIds:string,productClusters:string,"
+    "properties:string,items:string,position:int"
+)
+
 # ---------------------------------------------------------------- clickstream
 
 GA4_ITEM = (
@@ -117,6 +139,7 @@ RAW_TABLES = {
     "product_categories": PRODUCT_CATEGORIES,
     "promotions": PROMOTIONS,
     "affiliates": AFFILIATES,
+    "extraction_runs": EXTRACTION_RUNS,
     "customer_segments": CUSTOMER_SEGMENTS,
     "revenue_trend": REVENUE_TREND,
     "order_volume_trend": ORDER_VOLUME_TREND,
