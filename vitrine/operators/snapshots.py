@@ -101,13 +101,16 @@ class SnapshotStore:
 
     def publish_path(self, name: str, path: str, max_load_id=None) -> str:
         """Log an already written, complete Parquet folder as the newest version of ``name``."""
-        row_count = self.spark.read.parquet(path).count()
+        self.log_version(name, path, max_load_id, self.spark.read.parquet(path).count())
+        return path
+
+    def log_version(self, name: str, path: str, max_load_id: int | None, row_count: int | None) -> None:
+        """Append the log line that makes ``path`` the newest version of ``name``."""
         line = self.spark.createDataFrame(
             [(uuid.uuid4().hex, path, max_load_id, row_count)],
             "version string, path string, max_load_id bigint, row_count bigint",
         ).withColumn("published_at", F.current_timestamp())
         line.coalesce(1).write.mode("append").json(self._log_path(name))
-        return path
 
 
 def upsert_snapshot(
@@ -151,12 +154,7 @@ def append_load(store: SnapshotStore, name: str, batch: DataFrame) -> DataFrame:
     newest = pending.agg(F.max("load_id")).first()[0]
     if newest is not None:
         pending.write.mode("append").partitionBy("load_id").parquet(path)
-        rows = stored.parquet(path).count()
-        line = store.spark.createDataFrame(
-            [(uuid.uuid4().hex, path, newest, rows)],
-            "version string, path string, max_load_id bigint, row_count bigint",
-        ).withColumn("published_at", F.current_timestamp())
-        line.coalesce(1).write.mode("append").json(store._log_path(name))
+        store.log_version(name, path, newest, stored.parquet(path).count())
     if store.head(name) is None:
         return batch.limit(0)
     return stored.parquet(path).select(*batch.columns)

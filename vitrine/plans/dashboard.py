@@ -1,8 +1,8 @@
 """Refresh all dashboard cards for one period over the marts.
 
-The marts most cards read (order lines, orders, traffic, customers, affiliates)
-are written once to the run folder and read back, so the 32 cards scan stored,
-date-sorted tables instead of recomputing the model graph each time.  The result
+Cards read the published marts.  Without a published build, the marts they need (order
+lines, orders, traffic, customers, affiliates) are written once to the run folder, so the
+32 cards scan stored, date-sorted tables instead of recomputing the model graph each time.  The result
 has one row per card row: the card name and the row as JSON.
 """
 
@@ -21,6 +21,7 @@ SHARED_MARTS = ("fct_order_line", "fct_customer_orders", "fct_site_traffic", "di
 
 def materialize(spark: SparkSession, models: ShopModels, folder: str, names=SHARED_MARTS) -> dict[str, DataFrame]:
     """Store the marts the cards share; later marts reuse the stored ones."""
+    models.store_orders(f"{folder}/_orders")
     return {name: models.materialize(name, f"{folder}/{name}", MART_SORT_KEYS[name]) for name in names}
 
 

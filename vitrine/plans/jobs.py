@@ -526,11 +526,19 @@ def nightly_data_run(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -
     return run(spark, folder, new_run_dir(spark, "nightly"), as_of=as_of).report
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, start=START, end=END, as_of: dt.date = AS_OF) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, folder: str, start=START, end=END, as_of: dt.date = AS_OF, warehouse: str | None = None
+) -> DataFrame:
+    """All dashboard cards over the marts published in ``warehouse``; without a published build, over
+    marts built from the landed tables for this refresh."""
+    from vitrine.operators.snapshots import SnapshotStore
     from vitrine.plans.dashboard import as_rows, dashboard_cards, materialize
+    from vitrine.plans.star_schema import published_marts
 
     models = _models(spark, folder, as_of)
-    marts = materialize(spark, models, new_run_dir(spark, "dashboard"))
+    marts = published_marts(SnapshotStore(spark, warehouse)) if warehouse else None
+    if marts is None:
+        marts = materialize(spark, models, new_run_dir(spark, "dashboard"))
     cards = dashboard_cards(
         marts,
         models.orders,

@@ -248,8 +248,11 @@ class ShopModels:
             raise KeyError(name)
         return getattr(self, name)
 
-    def all_models(self) -> dict[str, DataFrame]:
-        return {name: self.model(name) for name in STAGING_VIEWS + MART_TABLES}
+    def store_orders(self, path: str) -> None:
+        """Write the current orders to ``path`` and use the stored rows from then on, so that the
+        landed versions are reduced once and not by every model that reads orders."""
+        self.orders.write.mode("errorifexists").parquet(path)
+        self.orders = self.orders.sparkSession.read.parquet(path)
 
     def materialize(self, name: str, path: str, sort_by=()) -> DataFrame:
         """Write model ``name`` to ``path`` and use the stored table from then on.
@@ -265,5 +268,6 @@ class ShopModels:
 
     def materialize_all(self, folder: str, names=None) -> dict[str, DataFrame]:
         """Write the staging views and marts in dependency order below ``folder``."""
+        self.store_orders(f"{folder}/_orders")
         names = list(STAGING_VIEWS + MART_TABLES) if names is None else list(names)
         return {n: self.materialize(n, f"{folder}/{n}", MART_SORT_KEYS.get(n, ())) for n in names}

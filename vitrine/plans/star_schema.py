@@ -2,9 +2,9 @@
 
 A build writes each mart once, sorted by its keys, into a fresh build folder,
 evaluates every declared data test over the written marts and the staging views,
-writes the quality report next to them, and publishes the marts (one log line per
-table in the snapshot store) only when the report is clean.  A failed or dirty
-build therefore never replaces the published marts.
+writes the quality report next to them, and publishes the build by one line in the
+store's log only when the report is clean.  A failed or dirty build therefore never
+replaces the published marts, and readers never see marts of two builds.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from vitrine.operators.snapshots import SnapshotStore
 from vitrine.plans.models import MART_SORT_KEYS, MART_TABLES, STAGING_VIEWS, ShopModels
 
 
+# Name of the published builds in the store's log.
+MARTS = "marts"
+
+
 class BuildResult:
     def __init__(self, models: DataFrame, report: DataFrame, published: bool, folder: str):
         self.models = models
@@ -32,6 +36,7 @@ class BuildResult:
 def build_star_schema(spark: SparkSession, models: ShopModels, store: SnapshotStore, rules=DEFAULT_RULES) -> BuildResult:
     folder = f"{store.root}/builds/{uuid.uuid4().hex[:12]}"
     built: dict[str, DataFrame] = {}
+    models.store_orders(f"{folder}/_orders")
     # Staging is stored once in the build folder and published as views over it,
     # so no mart recomputes staging from the raw snapshots.
     for name in STAGING_VIEWS:
@@ -52,14 +57,14 @@ def build_star_schema(spark: SparkSession, models: ShopModels, store: SnapshotSt
     )
     counts = [(r["model"], kinds[r["model"]], r["row_count"]) for r in counted.collect()]
     if clean:
-        for name in MART_TABLES:
-            store.publish_path(name, f"{folder}/{name}")
+        store.log_version(MARTS, folder, None, sum(n for name, _, n in counts if name in MART_TABLES))
     order = {n: i for i, n in enumerate(kinds)}
     counts.sort(key=lambda r: order[r[0]])
     rows = spark.createDataFrame(counts, "model string, kind string, row_count bigint")
     return BuildResult(rows, report, clean, folder)
 
 
-def published_marts(store: SnapshotStore) -> dict[str, DataFrame]:
-    """The currently published marts, by name (absent when never published)."""
-    return {name: df for name in MART_TABLES if (df := store.current(name)) is not None}
+def published_marts(store: SnapshotStore) -> dict[str, DataFrame] | None:
+    """The marts of the build published last, by name; None if there is none."""
+    head = store.head(MARTS)
+    return None if head is None else {name: store.spark.read.parquet(f"{head['path']}/{name}") for name in MART_TABLES}

@@ -51,8 +51,10 @@ def site_traffic_stream(events: DataFrame, target: str, checkpoint: str, availab
     A batch stores the distinct session and visitor ids it saw, then counts the files it touched
     anew from all their ids.  ``read_traffic`` takes each file's newest counts.
     """
-    spark = events.sparkSession
+    return _start(events, _traffic_batch(events.sparkSession, target), checkpoint, available_now)
 
+
+def _traffic_batch(spark: SparkSession, target: str):
     def roll_up(batch: DataFrame, batch_id: int) -> None:
         _write_batch(E.traffic_ids(batch), batch_id, f"{target}/ids")
         ids = _read_batches(spark, f"{target}/ids", E.TRAFFIC_ID_SCHEMA).filter(F.col("batch_id") <= batch_id)
@@ -60,7 +62,7 @@ def site_traffic_stream(events: DataFrame, target: str, checkpoint: str, availab
         ids = ids.join(touched, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
         _write_batch(E.traffic_from_ids(E.distinct_traffic_ids(ids)), batch_id, f"{target}/counts")
 
-    return _start(events, roll_up, checkpoint, available_now)
+    return roll_up
 
 
 def known_events_stream(
@@ -76,14 +78,50 @@ def known_events_stream(
     semi join).  Each batch stores its kept events and their partial aggregates;
     ``read_kept``, ``read_behavior`` and ``read_promotions`` read them.
     """
-    spark = events.sparkSession
+    return _start(events, _known_batch(profiles, target), checkpoint, available_now)
+
+
+def _known_batch(profiles: DataFrame, target: str):
+    spark = profiles.sparkSession
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         _write_batch(E.known_customer_events(batch, profiles), batch_id, f"{target}/events")
         kept = read_kept(spark, target, f"batch_id = {batch_id}")
         _write_batch(E.behavior_partials(kept), batch_id, f"{target}/partials")
 
-    return _start(events, keep, checkpoint, available_now)
+    return keep
+
+
+def export_files_stream(events: DataFrame, profiles: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start one stream that feeds site traffic (``target/traffic``), known customers
+    (``target/known``) and the number of events of every file; returns the ``StreamingQuery``.
+    A batch is read once for all three."""
+    traffic, known = _traffic_batch(events.sparkSession, f"{target}/traffic"), _known_batch(profiles, f"{target}/known")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _write_batch(batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("events")), batch_id, f"{target}/files")
+            traffic(batch, batch_id)
+            known(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(events, process, checkpoint, available_now)
+
+
+def read_file_accounts(spark: SparkSession, target: str) -> DataFrame:
+    """Per export file: its events, those of known customers, and its traffic rows with their sums."""
+    files = _read_batches(spark, f"{target}/files", "source_file string, events bigint")
+    traffic = read_traffic(spark, f"{target}/traffic").groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("traffic_rows"), *[F.sum(c).alias(c) for c in ("sessions", "cart_sessions", "purchasing_sessions")]
+    )
+    known = read_kept(spark, f"{target}/known").groupBy("source_file").agg(F.count(F.lit(1)).alias("known_events"))
+    accounts = files.groupBy("source_file").agg(F.sum("events").alias("events"))
+    return accounts.join(known, "source_file", "left").join(traffic, "source_file", "left").select(
+        "source_file", "events", F.coalesce("known_events", F.lit(0)).cast("bigint").alias("known_events"),
+        "traffic_rows", "sessions", "cart_sessions", "purchasing_sessions",
+    )
 
 
 def read_kept(spark: SparkSession, target: str, batches="true") -> DataFrame:
