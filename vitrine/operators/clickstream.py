@@ -17,6 +17,8 @@ join that adaptive execution can split when one cookie dominates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -176,14 +178,15 @@ PARTIAL_SCHEMA = (
 )
 
 
-def behavior_partials(ev: DataFrame) -> DataFrame:
+def behavior_partials(ev: DataFrame, at: Sequence[str] = ()) -> DataFrame:
     """Partial aggregates of flattened events from which both rollups follow, in one scan.
 
     Every event is tagged with what it tells about its user: the day, and where present the
     location, the device, the categories and brands of viewed items and the campaign.  One row per
     (user, kind, value) holds the count, promotion views and first and last time, so partials of two
     batches merge by summing and taking min/max.  Their size follows the distinct values, not the
-    events, and a hot cookie collapses per task before the shuffle.
+    events, and a hot cookie collapses per task before the shuffle.  ``at`` names further keys, here
+    and below, such as the month of a history.
     """
 
     def told(kind: str, *values):
@@ -200,8 +203,8 @@ def behavior_partials(ev: DataFrame) -> DataFrame:
         F.when(_of_campaign(), told("promotion", F.col("traffic_source_name"))),
     )
     told_by_event = F.concat(F.array_compact(of_event), viewed("category", "item_category"), viewed("brand", "item_brand"))
-    tagged = ev.select("user_pseudo_id", "event_name", "event_datetime", F.inline(told_by_event))
-    return tagged.groupBy(*PARTIAL_KEYS).agg(
+    tagged = ev.select(*at, "user_pseudo_id", "event_name", "event_datetime", F.inline(told_by_event))
+    return tagged.groupBy(*at, *PARTIAL_KEYS).agg(
         F.count(F.lit(1)).alias("c"),
         F.count_if(F.col("event_name") == "view_promotion").alias("views"),
         F.min("event_datetime").alias("first"),
@@ -209,14 +212,14 @@ def behavior_partials(ev: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials(parts: DataFrame) -> DataFrame:
+def merge_partials(parts: DataFrame, at: Sequence[str] = ()) -> DataFrame:
     """One set of partial aggregates from the rows of several (sums, minima, maxima)."""
-    return parts.groupBy(*PARTIAL_KEYS).agg(
+    return parts.groupBy(*at, *PARTIAL_KEYS).agg(
         F.sum("c").alias("c"), F.sum("views").alias("views"), F.min("first").alias("first"), F.max("last").alias("last")
     )
 
 
-def behavior_from_partials(partials: DataFrame) -> DataFrame:
+def behavior_from_partials(partials: DataFrame, at: Sequence[str] = ()) -> DataFrame:
     """One behaviour row per cookie from merged partial aggregates; a missing signal is ''.
 
     The most frequent value of a kind wins, ties go to the smallest.  Grouping by the cookie alone
@@ -229,7 +232,7 @@ def behavior_from_partials(partials: DataFrame) -> DataFrame:
     def top(kind: str):
         return F.min(of(kind, F.struct((-F.col("c")).alias("order"), F.col("value"))))["value"].alias(f"_{kind}")
 
-    per_user = partials.groupBy("user_pseudo_id").agg(
+    per_user = partials.groupBy(*at, "user_pseudo_id").agg(
         F.sum(of("day", F.col("c"))).cast("bigint").alias("total_events"),
         F.count(of("day", F.col("c"))).alias("distinct_days_active"),
         F.min("first").alias("ga4_first_seen_at"),
@@ -238,7 +241,7 @@ def behavior_from_partials(partials: DataFrame) -> DataFrame:
     )
     places = [("_location", 0), ("_location", 1), ("_location", 2), ("_device", 0), ("_category", 0), ("_brand", 0)]
     named = [F.coalesce(F.col(c)[i], F.lit("")).alias(out) for (c, i), out in zip(places, BEHAVIOR_COLUMNS[5:])]
-    return per_user.select(*BEHAVIOR_COLUMNS[:5], *named)
+    return per_user.select(*at, *BEHAVIOR_COLUMNS[:5], *named)
 
 
 def promotions_from_partials(partials: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ view is one-to-one on ``customer_id``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import ratio, round_half_even
@@ -151,10 +152,10 @@ def dim_date(stg_orders: DataFrame, fct_site_traffic: DataFrame) -> DataFrame:
     return calendar(days)
 
 
-def customer_order_stats(stg_orders: DataFrame) -> DataFrame:
+def customer_order_stats(stg_orders: DataFrame, at: Sequence[str] = ()) -> DataFrame:
     """Per customer, every status: order count, revenue sum and mean, first and last
-    purchase time."""
-    return stg_orders.groupBy("customer_id").agg(
+    purchase time.  ``at`` names further keys, here and below, such as the month of a history."""
+    return stg_orders.groupBy(*at, "customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("revenue").cast(SUM_MONEY).alias("total_revenue"),
         F.avg("revenue").cast("double").alias("avg_order_value"),
@@ -163,20 +164,20 @@ def customer_order_stats(stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_refund_stats(stg_refunds: DataFrame) -> DataFrame:
-    return stg_refunds.groupBy("customer_id").agg(
+def customer_refund_stats(stg_refunds: DataFrame, at: Sequence[str] = ()) -> DataFrame:
+    return stg_refunds.groupBy(*at, "customer_id").agg(
         F.count(F.lit(1)).alias("total_refunds"),
         F.sum("refund_value").cast(SUM_MONEY).alias("total_refund_value"),
     )
 
 
-def favorite_category(stg_order_items: DataFrame) -> DataFrame:
+def favorite_category(stg_order_items: DataFrame, at: Sequence[str] = ()) -> DataFrame:
     """Per customer, the category text with the greatest purchased quantity ('' can win)."""
-    return top_by_weight(stg_order_items, ["customer_id"], ["category"], weight="quantity", out=["favorite_category"])
+    return top_by_weight(stg_order_items, [*at, "customer_id"], ["category"], weight="quantity", out=["favorite_category"])
 
 
-def favorite_brand(stg_order_items: DataFrame) -> DataFrame:
-    return top_by_weight(stg_order_items, ["customer_id"], ["brand"], weight="quantity", out=["favorite_brand"])
+def favorite_brand(stg_order_items: DataFrame, at: Sequence[str] = ()) -> DataFrame:
+    return top_by_weight(stg_order_items, [*at, "customer_id"], ["brand"], weight="quantity", out=["favorite_brand"])
 
 
 DIM_CUSTOMERS_COLUMNS = [
@@ -197,7 +198,8 @@ def dim_customers(
     refund_stats: DataFrame,
     fav_category: DataFrame,
     fav_brand: DataFrame,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | Column = DEFAULT_AS_OF,
+    at: Sequence[str] = (),
 ) -> DataFrame:
     """Customer 360: one row per profile.
 
@@ -206,6 +208,7 @@ def dim_customers(
     ``net_revenue`` is order revenue minus refund value.
     """
     ga4 = behavior.select(
+        *at,
         "user_pseudo_id",
         "location_country",
         "location_region",
@@ -222,16 +225,17 @@ def dim_customers(
     # Profiles without a cookie id ('' or NULL) can never match the behaviour table;
     # they bypass that join instead of piling up on one join key.
     has_id = F.col("user_pseudo_id").isNotNull() & (F.col("user_pseudo_id") != "")
-    with_ga4 = stg_profiles.filter(has_id).join(ga4, "user_pseudo_id", "left")
+    with_ga4 = stg_profiles.filter(has_id).join(ga4, [*at, "user_pseudo_id"], "left")
     without = stg_profiles.filter(~has_id).withColumns(
-        {f.name: F.lit(None).cast(f.dataType) for f in ga4.schema.fields if f.name != "user_pseudo_id"}
+        {f.name: F.lit(None).cast(f.dataType) for f in ga4.schema.fields if f.name not in (*at, "user_pseudo_id")}
     )
+    customer = [*at, "customer_id"]
     joined = (
         with_ga4.unionByName(without)
-        .join(order_stats, "customer_id", "left")
-        .join(refund_stats, "customer_id", "left")
-        .join(fav_category, "customer_id", "left")
-        .join(fav_brand, "customer_id", "left")
+        .join(order_stats, customer, "left")
+        .join(refund_stats, customer, "left")
+        .join(fav_category, customer, "left")
+        .join(fav_brand, customer, "left")
     )
     total_revenue = F.coalesce(F.col("total_revenue"), zero).cast(SUM_MONEY)
     refund_value = F.coalesce(F.col("total_refund_value"), zero).cast(SUM_MONEY)
@@ -244,7 +248,7 @@ def dim_customers(
             "total_refund_value": refund_value,
             "net_revenue": (total_revenue - refund_value).cast("decimal(29,4)"),
         }
-    ).select(*DIM_CUSTOMERS_COLUMNS)
+    ).select(*at, *DIM_CUSTOMERS_COLUMNS)
 
 
 def fct_customer_orders(stg_orders: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 Each function takes the current snapshot of one entity (see
 ``operators.snapshots``) and returns the staging view of it.  JSON texts are parsed
 once with a declared schema; a missing JSON field gives ``''``, 0 or false, and an
-unparseable text behaves like an empty list.
+unparseable text behaves like an empty list.  ``keep`` names input columns that a view carries
+along in front of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,13 +145,14 @@ def resolve_contacts(deduped: DataFrame) -> DataFrame:
     return deduped.select(F.col("identity_cdpid").alias("customer_id"), *contact_columns())
 
 
-def stg_profiles(deduped: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def stg_profiles(deduped: DataFrame, as_of: dt.date = DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
     """Typed customer profile with resolved contacts, lenient birth date and age.
 
     ``age`` is the difference of calendar years, ignoring the birthday.
     """
     birth = iso_date_prefix("descriptive_birthdate")
     return deduped.select(
+        *keep,
         F.col("identity_cdpid").alias("customer_id"),
         F.col("identity_userpseudoid").alias("user_pseudo_id"),
         F.col("identity_firstname").alias("first_name"),
@@ -169,10 +172,11 @@ def stg_profiles(deduped: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
     )
 
 
-def stg_orders(orders: DataFrame) -> DataFrame:
+def stg_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed current orders.  ``order_status_id`` is the status description text;
     an empty affiliate becomes NULL while an empty coupon stays ''."""
     return orders.select(
+        *keep,
         F.col("orderid").alias("order_id"),
         F.col("clientid").alias("customer_id"),
         iso_timestamp("authorizeddate").alias("purchased_at"),
@@ -188,18 +192,20 @@ def stg_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def stg_order_items(orders: DataFrame) -> DataFrame:
+def stg_order_items(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of each current order's item list, JSON defaults applied.
 
     Orders with NULL, empty or unparseable items give no rows.
     """
     exploded = orders.select(
+        *keep,
         F.col("clientid").alias("customer_id"),
         F.col("orderid").alias("order_id"),
         iso_timestamp("authorizeddate").alias("purchased_at"),
         F.explode(F.from_json("items", ORDER_ITEMS_JSON)).alias("_item"),
     )
     return exploded.select(
+        *keep,
         "customer_id",
         "order_id",
         "purchased_at",
@@ -213,9 +219,10 @@ def stg_order_items(orders: DataFrame) -> DataFrame:
     )
 
 
-def stg_refunds(orders: DataFrame) -> DataFrame:
+def stg_refunds(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Current orders whose raw refund date is present, even if it does not parse."""
     return orders.filter(F.col("refundedat").isNotNull()).select(
+        *keep,
         F.col("clientid").alias("customer_id"),
         F.col("orderid").alias("order_id"),
         iso_timestamp("refundedat").alias("refunded_at"),

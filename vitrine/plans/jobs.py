@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.casting import lenient_cast as _lenient_cast
 from vitrine.operators import campaigns as C
 from vitrine.operators import clickstream as E
+from vitrine.operators import customer_history as H
 from vitrine.operators import metrics as K
 from vitrine.operators import orders as O
 from vitrine.operators import quality as Q
@@ -218,6 +219,15 @@ def dim_customers(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> D
     return _models(spark, folder, as_of).dim_customers
 
 
+def dim_customers_history(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 7, 1), last: dt.date = dt.date(2026, 6, 30)
+) -> DataFrame:
+    """The customer view as it stood at each month end from ``first`` to ``last``."""
+    tune(spark)
+    tables = ("customer_profiles", "shop_orders", "ga4_events", "extraction_runs")
+    return H.dim_customers_history(*(read_table(spark, folder, t) for t in tables), first, last)
+
+
 def activation_customer_profile(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The customer-360 measures dashboards use, with the supplied segment label."""
     customers = _models(spark, folder, as_of).dim_customers
