@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import metrics as K
-from vitrine.plans.models import MART_SORT_KEYS, ShopModels
+from vitrine.plans.models import ShopModels
 
 SHARED_MARTS = ("fct_order_line", "fct_customer_orders", "fct_site_traffic", "dim_customers", "dim_affiliates")
 
 
 def materialize(spark: SparkSession, models: ShopModels, folder: str, names=SHARED_MARTS) -> dict[str, DataFrame]:
-    """Store the marts the cards share; later marts reuse the stored ones."""
+    """Store the marts the cards share."""
     models.store_orders(f"{folder}/_orders")
-    return {name: models.materialize(name, f"{folder}/{name}", MART_SORT_KEYS[name]) for name in names}
+    return models.materialize_all({name: f"{folder}/{name}" for name in names})
 
 
 def dashboard_cards(

@@ -21,7 +21,7 @@ from vitrine.operators import orders as O
 from vitrine.operators import quality as Q
 from vitrine.operators import staging as S
 from vitrine.operators.snapshots import order_bookmark
-from vitrine.plans.models import ShopModels
+from vitrine.plans.models import MART_TABLES, STAGING_VIEWS, ShopModels
 from vitrine.session import new_run_dir, tune
 from vitrine.sources.tables import read_table
 
@@ -435,7 +435,9 @@ def quality_report(spark: SparkSession, folder: str, rules=None) -> DataFrame:
     tables, so no rule recomputes the model graph from the raw inputs.
     """
     m = _models(spark, folder)
-    built = m.materialize_all(new_run_dir(spark, "quality-report"))
+    run = new_run_dir(spark, "quality-report")
+    m.store_orders(f"{run}/_orders")
+    built = m.materialize_all({name: f"{run}/{name}" for name in STAGING_VIEWS + MART_TABLES})
     return Q.quality_report(built, Q.DEFAULT_RULES if rules is None else rules)
 
 

@@ -9,8 +9,11 @@ share a mart share its plan.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import clickstream as E
@@ -49,6 +52,12 @@ MART_TABLES = (
     "fct_site_traffic",
 )
 
+# Models in the order they are stored; those of a group do not read each other.
+_LATER = ("dim_date", "fct_order_line")
+BUILD_GROUPS = (STAGING_VIEWS, tuple(name for name in MART_TABLES if name not in _LATER), _LATER)
+# Models written at the same time: one alone seldom keeps all executors busy.
+WRITES_AT_ONCE = 6
+
 # Sort keys of the mart tables as written.
 MART_SORT_KEYS = {
     "dim_categories": ["category_id"],
@@ -266,8 +275,17 @@ class ShopModels:
         self.__dict__[name] = stored
         return stored
 
-    def materialize_all(self, folder: str, names=None) -> dict[str, DataFrame]:
-        """Write the staging views and marts in dependency order below ``folder``."""
-        self.store_orders(f"{folder}/_orders")
-        names = list(STAGING_VIEWS + MART_TABLES) if names is None else list(names)
-        return {n: self.materialize(n, f"{folder}/{n}", MART_SORT_KEYS.get(n, ())) for n in names}
+    def materialize_all(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Write each model named in ``paths`` to its path, group by group, and return the stored tables."""
+        stored = {}
+        spark = self.orders.sparkSession
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            for group in BUILD_GROUPS:
+                writes = {
+                    name: pool.submit(inheritable_thread_target(spark)(
+                        partial(self.materialize, name, paths[name], MART_SORT_KEYS.get(name, ()))
+                    ))
+                    for name in group if name in paths
+                }
+                stored |= {name: write.result() for name, write in writes.items()}
+        return stored

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.quality import DEFAULT_RULES, is_clean, quality_report
 from vitrine.operators.snapshots import SnapshotStore
-from vitrine.plans.models import MART_SORT_KEYS, MART_TABLES, STAGING_VIEWS, ShopModels
+from vitrine.plans.models import MART_TABLES, STAGING_VIEWS, ShopModels
 
 
 # Name of the published builds in the store's log.
@@ -35,16 +35,13 @@ class BuildResult:
 
 def build_star_schema(spark: SparkSession, models: ShopModels, store: SnapshotStore, rules=DEFAULT_RULES) -> BuildResult:
     folder = f"{store.root}/builds/{uuid.uuid4().hex[:12]}"
-    built: dict[str, DataFrame] = {}
     models.store_orders(f"{folder}/_orders")
     # Staging is stored once in the build folder and published as views over it,
     # so no mart recomputes staging from the raw snapshots.
+    staged = {name: f"{folder}/_staging/{name}" for name in STAGING_VIEWS}
+    built = models.materialize_all(staged | {name: f"{folder}/{name}" for name in MART_TABLES})
     for name in STAGING_VIEWS:
-        view = models.materialize(name, f"{folder}/_staging/{name}")
-        view.createOrReplaceTempView(name)
-        built[name] = view
-    for name in MART_TABLES:
-        built[name] = models.materialize(name, f"{folder}/{name}", MART_SORT_KEYS[name])
+        built[name].createOrReplaceTempView(name)
     report = quality_report(built, rules)
     report_path = f"{folder}/_quality_report"
     report.coalesce(1).write.mode("errorifexists").parquet(report_path)
