@@ -13,6 +13,10 @@ once need not travel at all.  The steps, each one shuffle:
    occurrences are preceded by different bytes is a maximal repeat; all occurrences outside of the
    first document are marked.
 5. Marks return to their blocks and are merged.
+
+A phrase that stands in very many different texts can be the anchor of more passages than a task
+should sort.  Step 2 counts the passages of each anchor; those of a crowded one are sent in step 3 as
+single strings, dealt out by all their bytes, so that only equal strings still meet.
 """
 
 from __future__ import annotations
@@ -23,10 +27,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 LEAST = 50
 ANCHOR = 24
-# Bytes of text in a block, and passages whose suffixes are sorted at a time.
+# Bytes of text in a block, and the most passages whose suffixes are sorted at a time.
 BLOCK_BYTES = 4 << 20
 PASSAGES = 4096
 PIECE = 1 << 20
@@ -148,8 +153,8 @@ class _Steps:
     """What the tasks of each step do.  ``bits`` is the size of the anchor numbers exchanged in
     the first two steps: a chance match there only costs a needless passage."""
 
-    def __init__(self, buckets: int, bits: int, least: int):
-        self.buckets, self.bits, self.least = buckets, bits, least
+    def __init__(self, buckets: int, bits: int, least: int, most: int):
+        self.buckets, self.bits, self.least, self.most = buckets, bits, least, most
 
     def bucket(self, numbers: np.ndarray) -> np.ndarray:
         return ((numbers >> np.uint64(self.bits - 20)) * np.uint64(self.buckets) >> np.uint64(20)).astype(np.int64)
@@ -166,18 +171,30 @@ class _Steps:
         return number >> np.uint64(64 - self.bits), *rest
 
     def send_anchors(self, block: pa.Table) -> pa.Table:
-        numbers = np.unique(self.block_passages(self.rows(block))[0])
+        rows = self.rows(block)
+        number, row, start, end = self.block_passages(rows)
+        numbers, index, times = np.unique(number, return_inverse=True, return_counts=True)
+        # How many different passages each anchor has here.
+        again = np.nonzero(times[index] > 1)[0]
+        different = {(n, rows[r][1][s:e]) for n, r, s, e in zip(*(x[again].tolist() for x in (index, row, start, end)), strict=True)}
+        counts = np.bincount(np.array([n for n, _ in different], np.int64), minlength=len(numbers))
+        counts = np.where(times > 1, counts, 1).astype(np.uint32)
         bucket = self.bucket(numbers)
         own = block["block"][0].as_py()
-        return _table([(int(part[0]), own, _pack(np.diff(numbers[bucket == part[0]], prepend=np.uint64(0))))
-                       for part in np.split(bucket, np.nonzero(np.diff(bucket))[0] + 1) if len(part)])
+        edges = [0, *(np.nonzero(np.diff(bucket))[0] + 1).tolist(), len(bucket)]
+        return _table([(int(bucket[a]), own, _pack(np.diff(numbers[a:b], prepend=np.uint64(0)), counts[a:b]))
+                       for a, b in zip(edges, edges[1:], strict=False) if a < b])
 
     def find_repeated(self, sent: pa.Table) -> pa.Table:
-        lists = [np.cumsum(_unpack(data, np.uint64)[0], dtype=np.uint64) for data in sent["data"].to_pylist()]
-        every = np.sort(np.concatenate(lists))
-        repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        marks = [np.packbits(np.isin(numbers, repeated, assume_unique=True)) for numbers in lists]
-        return _table(list(zip(sent["bucket"].to_pylist(), sent["block"].to_pylist(), map(_pack, marks), strict=True)))
+        """Two bits for each anchor of each block: found in several blocks, and crowded."""
+        lists = [_unpack(data, np.uint64, np.uint32) for data in sent["data"].to_pylist()]
+        numbers = np.concatenate([np.cumsum(n, dtype=np.uint64) for n, _ in lists])
+        _, index, blocks = np.unique(numbers, return_inverse=True, return_counts=True)
+        crowded = np.bincount(index, np.concatenate([c for _, c in lists])) > self.most
+        edges = np.cumsum([len(n) for n, _ in lists])[:-1]
+        marks = [_pack(*map(np.packbits, pair)) for pair in
+                 zip(np.split((blocks > 1)[index], edges), np.split(crowded[index], edges), strict=True)]
+        return _table(list(zip(sent["bucket"].to_pylist(), sent["block"].to_pylist(), marks, strict=True)))
 
     def send_passages(self, block: pa.Table, marks: pa.Table) -> pa.Table:
         if not len(block) or not len(marks):
@@ -187,7 +204,8 @@ class _Steps:
         distinct, index = np.unique(number, return_inverse=True)
         sizes = np.bincount(self.bucket(distinct), minlength=self.buckets)
         by_bucket = sorted(zip(marks["bucket"].to_pylist(), marks["data"].to_pylist(), strict=True))
-        repeated = np.concatenate([np.unpackbits(_unpack(d, np.uint8)[0], count=sizes[b]) for b, d in by_bucket]).astype(bool)
+        bits = [[np.unpackbits(x, count=sizes[b]) for x in _unpack(d, np.uint8, np.uint8)] for b, d in by_bucket]
+        repeated, crowded = (np.concatenate(column).astype(bool) for column in zip(*bits, strict=True))
         low, high = np.full(len(distinct), len(rows)), np.full(len(distinct), -1)
         np.minimum.at(low, index, row)
         np.maximum.at(high, index, row)
@@ -195,22 +213,31 @@ class _Steps:
 
         first: dict[bytes, int] = {}
         sent, covered = [], []
-        for i, r, s, e in zip(chosen.tolist(), row[chosen].tolist(), start[chosen].tolist(), end[chosen].tolist(), strict=True):
-            key, text = rows[r]
-            passage = text[s:e]
-            # Rows come in order of their keys, so an earlier key has the passage already.
+
+        def send(number: int, r: int, s: int, passage: bytes) -> bool:
+            """Sends a passage unless an earlier key has it: rows come in order of their keys."""
+            key = rows[r][0]
             if first.setdefault(passage, key) < key:
-                covered.append((r, s, e))
-            else:
-                sent.append((i, key, r, s, passage))
+                covered.append((r, s, s + len(passage)))
+                return False
+            sent.append((number, key, r, s, passage))
+            return True
+
+        passages_ = zip(*(x[chosen].tolist() for x in (number, row, start, end, crowded[index])), strict=True)
+        for n, r, s, e, crowd in passages_:
+            if send(n, r, s, rows[r][1][s:e]) and crowd:
+                passage = sent.pop()[-1]
+                for at in range(len(passage) - self.least + 1):
+                    string = passage[at : at + self.least]
+                    send(xxh64_intdigest(string) >> (64 - self.bits), r, s + at, string)
         own = block["block"][0].as_py()
         out = [(own % self.buckets, own, _pack(_ranges(covered).ravel(), *[np.empty(0, np.int64)] * 5, b""))] if covered else []
-        bucket = self.bucket(number[[i for i, *_ in sent]]) if sent else np.empty(0, np.int64)
+        bucket = self.bucket(np.array([n for n, *_ in sent], np.uint64))
         order = np.argsort(bucket, kind="stable")
         for part in np.split(order, np.nonzero(np.diff(bucket[order]))[0] + 1):
             if len(part):
-                i, key, r, s, text = zip(*(sent[j] for j in part.tolist()), strict=True)
-                arrays = [np.array(x, np.int64) for x in (number[list(i)].astype(np.int64), key, r, s, list(map(len, text)))]
+                n, key, r, s, text = zip(*(sent[j] for j in part.tolist()), strict=True)
+                arrays = [np.array(x, np.int64) for x in (np.array(n, np.uint64).view(np.int64), key, r, s, list(map(len, text)))]
                 out.append((int(bucket[part[0]]), own, _pack(np.empty(0, np.int64), *arrays, b"".join(text))))
         return _table(out)
 
@@ -236,7 +263,7 @@ class _Steps:
         groups = np.split(np.arange(len(kept)), np.nonzero(np.diff(numbers))[0] + 1)
         batch: list[int] = []
         for group in [*(g for g in groups if len(g) > 1), None]:
-            if batch and (group is None or len(batch) + len(group) > PASSAGES):
+            if batch and (group is None or len(batch) + len(group) > self.most):
                 self._mark(kept, batch, marks)
                 batch = []
             batch += [] if group is None else group.tolist()
@@ -284,7 +311,8 @@ def _ranges(found: list[tuple[int, int, int]] | np.ndarray) -> np.ndarray:
 
 
 def remove_repeats(
-    documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST, block_bytes: int = BLOCK_BYTES,
+    passages_at_once: int = PASSAGES,
 ) -> DataFrame:
     """(``key``, n_bytes, spans, kept) for each row: a text's UTF-8 bytes without repeats.
 
@@ -298,7 +326,7 @@ def remove_repeats(
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     cores = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(2 * cores, -(-size // block_bytes))
-    steps = _Steps(max(cores, -(-size // block_bytes)), min(64, max(size.bit_length() + 9, 32)), least)
+    steps = _Steps(max(cores, -(-size // block_bytes)), min(64, max(size.bit_length() + 9, 32)), least, passages_at_once)
     dealt = documents.select(
         F.pmod(F.xxhash64(F.col(key), F.octet_length(text)), F.lit(blocks)).cast("int").alias("block"),
         F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
