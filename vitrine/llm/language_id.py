@@ -104,14 +104,17 @@ def fit(profiles: np.ndarray, labels: list[str], steps: int = 150, ridge: float
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
     """A model from about ``rows`` rows of ``labelled``, chosen by a hash of ``key``, with a
-    language and a letter in the text."""
+    language and a letter in the text.  Of rows with the same ``key`` one counts, so what reaches
+    the driver stays bounded however often a row repeats."""
     packed = text_function(
         lambda texts: [None if p is None else zlib.compress(p.astype(np.float16).tobytes(), 1) for p in map(profile, texts)],
         "binary", pa.binary(),
     )
     sample = sampled(labelled.where(F.col(lang).isNotNull()), key, rows)
-    found = sample.select(F.col(key), F.col(lang).alias("lang"), packed(F.col(text)).alias("profile")).collect()
-    found = sorted((r for r in found if r["profile"]), key=lambda r: (r[key], r["lang"], r["profile"]))
+    profiled = sample.select(F.col(key), F.col(lang).alias("lang"), packed(F.col(text)).alias("profile"))
+    one = F.min(F.struct("lang", "profile")).alias("one")
+    found = profiled.where("profile is not null").groupBy(key).agg(one).select(key, "one.*").collect()
+    found.sort(key=lambda r: r[key])
     profiles = np.empty((len(found), BUCKETS), np.float32)
     for i, r in enumerate(found):
         profiles[i] = np.frombuffer(zlib.decompress(r["profile"]), np.float16)

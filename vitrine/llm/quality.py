@@ -87,14 +87,16 @@ def train(
     rows: int = TRAINING_ROWS,
 ) -> QualityModel:
     """A model from about ``rows`` labelled documents chosen by a hash of ``key``; ``label`` is 1
-    for good and 0 for bad texts, other values do not count."""
+    for good and 0 for bad texts, other values do not count.  Of documents with the same ``key`` one
+    counts."""
     usable = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("good"))
     described = text_function(lambda texts: [features(t) for t in texts], "array<double>", pa.list_(pa.float64()))
     found = (
         documents.select(key, text).join(sampled(usable, key, rows), key)
-        .select(key, "good", described(F.col(text)).alias("features")).collect()
+        .select(key, "good", described(F.col(text)).alias("features"))
+        .groupBy(key).agg(F.min(F.struct("good", "features")).alias("one")).select(key, "one.*").collect()
     )
-    found.sort(key=lambda r: (r[key], r["features"]))
+    found.sort(key=lambda r: r[key])
     table = np.array([r["features"] for r in found]).reshape(len(found), len(features(b"")))
     return fit(table, np.array([r["good"] == 1 for r in found], bool))
 
