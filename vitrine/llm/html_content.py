@@ -32,6 +32,8 @@ ASIDE = (
     "breadcrumbs", "pagination", "related", "share", "social", "newsletter", "subscribe", "popup", "modal",
 )
 
+# Elements that are never main text themselves, whatever they hold.
+_BESIDE = {"nav", "aside", "footer"}
 # Elements that set their words apart from the surrounding text.
 _SECTIONS = {
     "article", "main", "section", "nav", "header", "footer", "aside", "form", "div", "head", "title", "noscript",
@@ -51,7 +53,8 @@ def tokens(page: str) -> Iterator[tuple[str | None, str, tuple[str, ...]]]:
     """(tag, text, sections) in page order: a tag with '' or None with a run of text.
 
     ``sections`` are the open elements that set text apart, outermost first, by name, or as the
-    name with its classes and id, such as ``div ad``.  Comments, scripts and styles give no token.
+    name with its classes and id, such as ``div ad side-bar``; what is no letter there becomes a
+    hyphen.  Comments, scripts and styles give no token.
     """
     at = 0
     open_: list[str] = []
@@ -79,14 +82,23 @@ def tokens(page: str) -> Iterator[tuple[str | None, str, tuple[str, ...]]]:
                 at = end.end() if end else len(page)
             elif name in _SECTIONS and not found[3].endswith("/"):
                 marks = " ".join(a or b or c for a, b, c in _MARKS.findall(found[3]))
-                open_.append(" ".join([name, *re.findall(r"[a-z]+", marks.lower())]))
+                whole = ("-".join(re.findall(r"[a-z]+", mark)) for mark in marks.lower().split())
+                open_.append(" ".join([name, *filter(None, whole)]))
             yield name, "", tuple(open_)
 
 
+def _is_main(section: str) -> bool:
+    return section.split(" ", 1)[0] in MAIN
+
+
 class Weights:
-    """Whether sections belong to main text, from the words seen (inside, outside) of it."""
+    """Whether sections belong to main text, from the words seen (inside, outside) of it.
+
+    ``seen`` counts the words that stand directly in elements of a name, ``around`` all words that
+    such elements enclose at any depth.
+    """
 
-    def __init__(self, seen: dict[str, tuple[int, int]]):
+    def __init__(self, seen: dict[str, tuple[int, int]], around: dict[str, tuple[int, int]] | None = None):
         counts = {name: [0, 0] for name in (*MAIN, *ASIDE)}
         for name, words in seen.items():
             counts[name] = list(words)
@@ -94,13 +106,34 @@ class Weights:
             for name in names:
                 counts[name][side] += PRIOR_WORDS
         self.odds = {name: math.log((a + 1) / (b + 1)) for name, (a, b) in counts.items()}
+        # Menus may outweigh the text in an element around the whole page, so only one with next to
+        # no main text stands beside it.
+        self.beside = {name: a * 100 < b for name, (a, b) in (around or {}).items()}
+
+    def _known(self, section: str, encloses_main: bool, outer: bool) -> list[float]:
+        """Log odds by the names of a section; a class that is not known counts by its parts."""
+        known = []
+        for name in section.split(" "):
+            parts = [name] if name in self.odds else name.split("-")
+            odds = [self.odds[part] for part in parts if part in self.odds]
+            if outer and self.beside.get(name):
+                odds.append(-math.log(100))
+            elif encloses_main or (outer and name in self.beside):
+                odds = [value for value in odds if value > 0]
+            known += odds
+        return known
 
     def of(self, sections: tuple[str, ...]) -> float:
         """Log odds of the innermost section that is known, by the most telling of its names; any
-        outer section known to stand beside the main text outweighs it."""
+        outer section known to stand beside the main text outweighs it.
+
+        What encloses the nearest ``article`` or ``main`` element does so only if elements of its
+        name were seen to hold no main text: layout classes often name the sidebar beside it.
+        """
         best = None
-        for section in reversed(sections):
-            known = [self.odds[name] for name in section.split(" ") if name in self.odds]
+        nearest = max((i for i, section in enumerate(sections) if _is_main(section)), default=-1)
+        for i in range(len(sections) - 1, -1, -1):
+            known = self._known(sections[i], i < nearest, i < nearest or (nearest < 0 and i < len(sections) - 1))
             if known and min(known) < 0:
                 return min(known)
             if known and best is None:
@@ -141,16 +174,27 @@ def main_text(page: str, weights: Weights) -> str:
 
 
 def _section_words(pages: list[bytes]) -> list[list[dict]]:
-    """Words per section name inside and outside of ``article`` elements, for labelled pages."""
+    """Words per section name inside and outside of main text, for pages with ``article`` elements:
+    directly in a section, and (``around``) at any depth.
+
+    What stands in a ``nav``, ``aside`` or ``footer`` element is no main text, be it a menu within
+    an article or an article that such an element teases.
+    """
     out = []
     for page in pages:
         seen: Counter = Counter()
         if b"<article" in page.lower():
             for tag, text, sections in tokens(page.decode("utf-8", "replace")):
-                if tag is None and (words := len(text.split())):
-                    inside = any(s.split(" ", 1)[0] == "article" for s in sections)
-                    seen.update({(name, inside): words for name in (sections[-1].split(" ") if sections else ())})
-        out.append([{"name": name, "inside": inside, "words": n} for (name, inside), n in seen.items()])
+                if tag is None and sections and (words := len(text.split())):
+                    elements = [s.split(" ", 1)[0] for s in sections]
+                    inside = "article" in elements and _BESIDE.isdisjoint(elements)
+                    direct = {part for name in sections[-1].split(" ") for part in (name, *name.split("-"))}
+                    seen.update({(name, False, inside): words for name in direct})
+                    # A menu within an article says nothing about what is around the article.
+                    first = 0 if inside or "article" not in elements else min(map(elements.index, _BESIDE.intersection(elements)))
+                    around = {name for section in sections[first:] for name in section.split(" ")}
+                    seen.update({(name, True, inside): words for name in around})
+        out.append([{"name": name, "around": around, "inside": inside, "words": n} for (name, around, inside), n in seen.items()])
     return out
 
 
@@ -158,17 +202,22 @@ def learn_weights(pages: DataFrame, key: str = "page_id", page: str = "html", ro
     """Weights from about ``rows`` pages chosen by a hash of ``key``; those without an ``article``
     element count for nothing.  Names seen in fewer than 20 words are left out."""
     count = text_function(
-        _section_words, "array<struct<name: string, inside: boolean, words: long>>",
-        pa.list_(pa.struct([("name", pa.string()), ("inside", pa.bool_()), ("words", pa.int64())])),
+        _section_words, "array<struct<name: string, around: boolean, inside: boolean, words: long>>",
+        pa.list_(pa.struct([("name", pa.string()), ("around", pa.bool_()), ("inside", pa.bool_()), ("words", pa.int64())])),
     )
     words = F.sum(F.when(F.col("inside"), F.col("words")).otherwise(0))
-    seen = (
+    found = (
         sampled(pages, key, rows).select(F.inline(count(F.col(page))))
-        .groupBy("name").agg(words.alias("inside"), F.sum("words").alias("words"))
+        .groupBy("name", "around").agg(words.alias("inside"), F.sum("words").alias("words"))
         .where("words >= 20").collect()
     )
     # A plain div or list says nothing by itself; its classes do.
-    return Weights({r["name"]: (r["inside"], r["words"] - r["inside"]) for r in seen if r["name"] not in ("div", "section", "ul", "ol", "table")})
+    seen, around = (
+        {r["name"]: (r["inside"], r["words"] - r["inside"]) for r in found
+         if r["around"] == deep and r["name"] not in ("div", "section", "ul", "ol", "table")}
+        for deep in (False, True)
+    )
+    return Weights(seen, around)
 
 
 def extract_main_text(pages: DataFrame, weights: Weights, page: str = "html", output: str = "main_text") -> DataFrame:
