@@ -3,7 +3,8 @@
 Words score positive and tags negative.  The weights are learned from pages that mark their main
 text with an ``article`` element: an element in which most words belong to such text makes its
 words count, any other makes its tags cost.  One linear scan finds the contiguous run of tokens
-with the highest sum; the text blocks of that run are the page's main text.
+with the highest sum; the text blocks of that run are the page's main text.  Tags within an
+``article`` or ``main`` element cost nothing, so a long menu there does not cut the run in two.
 """
 
 from __future__ import annotations
@@ -143,19 +144,20 @@ class Weights:
 
 def main_text(page: str, weights: Weights) -> str:
     """Blocks of the best run of tokens, one per line, without markup."""
-    scored: dict[tuple[str, ...], float] = {}
+    scored: dict[tuple[str, ...], tuple[float, float]] = {}
     parts: list[tuple[str | None, str]] = []
     total = least = 0.0
     best, start, region = 0.0, 0, (0, 0)
     for tag, text, sections in tokens(page):
-        odds = scored.get(sections)
-        if odds is None:
-            odds = scored[sections] = weights.of(sections)
+        if sections not in scored:
+            odds = weights.of(sections)
+            scored[sections] = odds, 0.0 if any(map(_is_main, sections)) else 0.01 if odds > 0 else -odds
+        odds, cost = scored[sections]
         if tag is None:
             total += max(odds, 0.0) * len(text.split())
             parts.append((None, text if odds > 0 else ""))
         else:
-            total -= 0.01 if odds > 0 else -odds
+            total -= cost
             parts.append((tag, ""))
         if total - least > best:
             best, region = total - least, (start, len(parts))
