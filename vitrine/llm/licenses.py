@@ -1,15 +1,17 @@
 """License notices in texts by an exact set-similarity join with license templates.
 
-Words are ordered by how often they occur in all texts, rarest first.  A block of text that holds
-the required share of a template's words must hold one of the template's first few words in that
+A notice may be wrapped at any width, so its words are looked for in every window of a text that is
+``SPREAD`` times as long as the template, wherever lines end.  Words are ordered by how often they
+occur in all texts, rarest first.  A window that holds the required share of a template's words must hold one of the template's first few words in that
 order (prefix filter), needs enough words at all (length filter), and must still be able to reach
-the required overlap after its first shared word (positional filter).  Candidates that pass are
-counted exactly.
+the required overlap after its first shared word (positional filter).  So only the surroundings of
+those first words are counted, exactly.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.text import PLAIN_WORDS, pieces, text_function
 
-# Share of a template's distinct words that a line must hold.
+# Share of a template's distinct words that a window must hold, and the window's length in
+# template lengths, which leaves room for words in between.
 CONTAINMENT = 0.8
+SPREAD = 2
 
 # Phrases whose words must stand next to each other, anywhere in a text.
 PHRASES = {
@@ -30,7 +34,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Wordings of license notices, compared line by line as sets of words.
+# Wordings of license notices, compared with windows of text as sets of words.
 NOTICES = {
     "Released under the MIT License": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
@@ -67,6 +71,7 @@ class Templates:
             self.phrases.setdefault(phrase[place], []).append((place, phrase, label))
         # prefix word -> (template, its place in the template's order)
         self.notices: list[tuple[list[bytes], int, str]] = []
+        self.widths = [SPREAD * len(words_of(text)) for text in notices]
         self.prefixes: dict[bytes, list[tuple[int, int]]] = {}
         for text, label in notices.items():
             ordered = sorted(set(words_of(text)), key=self.rank.__getitem__)
@@ -113,6 +118,59 @@ class Templates:
         return found
 
 
+    def windows(self, words: list[bytes]) -> list[tuple[int, int, int]]:
+        """(template, start, end) of the stretches of a text that meet a template: of overlapping
+        windows the one with most of its words, without other words at its ends."""
+        places = [i for i, word in enumerate(words) if word in self.rank]
+        # template -> ranges of places around its first words, merged where they overlap
+        near: dict[int, list[list[int]]] = {}
+        for at in places:
+            for number, _ in self.prefixes.get(words[at], ()):
+                _, needed, _ = self.notices[number]
+                low, high = bisect_right(places, at - self.widths[number]), bisect_left(places, at + self.widths[number])
+                if high - low < needed:
+                    continue
+                ranges = near.setdefault(number, [])
+                if ranges and low <= ranges[-1][1]:
+                    ranges[-1][1] = high
+                else:
+                    ranges.append([low, high])
+        found = []
+        for number, ranges in near.items():
+            ordered, needed, _ = self.notices[number]
+            wanted = set(ordered)
+            for low, high in ranges:
+                inside = [at for at in places[low:high] if words[at] in wanted]
+                held: Counter = Counter()
+                first, best = 0, (0, 0, -1)
+                for at in inside:
+                    held[words[at]] += 1
+                    while at - inside[first] >= self.widths[number] or held[words[inside[first]]] > 1:
+                        held[words[inside[first]]] -= 1
+                        if not held[words[inside[first]]]:
+                            del held[words[inside[first]]]
+                        first += 1
+                    if len(held) >= needed:
+                        if best[0] and inside[first] >= best[2]:
+                            found.append((number, *best[1:]))
+                            best = (0, 0, -1)
+                        if len(held) > best[0]:
+                            best = (len(held), inside[first], at + 1)
+                if best[0]:
+                    found.append((number, *best[1:]))
+        return found
+
+    def notices_in(self, words: list[bytes]) -> list[dict]:
+        """Notices of a text in order, without those that a related template explains better."""
+        found: dict[tuple[int, str], float] = {}
+        for number, start, end in self.windows(words):
+            label = self.notices[number][2]
+            share = self.find_notices(set(words[start:end])).get(label)
+            if share is not None:
+                found[start, label] = max(found.get((start, label), 0.0), share)
+        return [{"label": label, "start": start, "share": share} for (start, label), share in sorted(found.items())]
+
+
 def _scanner(templates: Templates):
     def scan(texts: list[bytes]) -> list[dict]:
         out = []
@@ -121,13 +179,7 @@ def _scanner(templates: Templates):
             result = {"n_words": len(words), "phrases": [], "notices": []}
             if not templates.first_words.isdisjoint(words):
                 result["phrases"] = templates.find_phrases(words)
-                start = 0
-                for line in text.split(b"\n"):
-                    block = words_of(line)
-                    if not templates.first_words.isdisjoint(block):
-                        for label, share in templates.find_notices(set(block)).items():
-                            result["notices"].append({"label": label, "start": start, "share": share})
-                    start += len(block)
+                result["notices"] = templates.notices_in(words)
             out.append(result)
         return out
 
@@ -171,9 +223,9 @@ def find_licenses(
     """``documents`` with a column ``output`` of the license phrases and notices in each text.
 
     ``output`` is a struct: ``n_words``; ``phrases``, every place where the words of a phrase stand
-    next to each other, as (label, start), words counted from 0; ``notices``, every line that holds
-    at least ``share`` of a notice's distinct words, as (label, start of the line, share held); of
-    closely related notices the line counts as the one that shares most of its words.
+    next to each other, as (label, start), words counted from 0; ``notices``, every stretch of at most
+    ``SPREAD`` times a notice's length that holds at least ``share`` of its distinct words, as (label,
+    start, share held); of closely related notices it counts as the one that shares most of its words.
     Words are runs of ASCII letters and digits (letter case ignored) and non-ASCII characters.
     Null and empty texts have no words and no matches.  A column named ``output`` is replaced.
     """
