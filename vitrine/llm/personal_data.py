@@ -2,8 +2,9 @@
 
 Patterns find what has a fixed form.  The field labels every token that holds a digit or an ``@``.
 Its potentials tie a label to the token's features, to the label of the token next to it, and,
-through skip edges, to the labels of the same token elsewhere in the document.  Loopy message
-passing lets a clear occurrence label unclear ones, so a number is treated alike wherever it stands.
+through skip edges to a node that all occurrences of a token share, to the labels of the same token
+elsewhere in the document.  Loopy message passing lets a clear occurrence label unclear ones, however
+many there are, so a number is treated alike wherever it stands.
 Tokens without digits are always "other" and cut the chain.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,10 @@ LABELS = ("other", *KINDS, "secret")
 # Documents the field is trained on, and how likely a label must be for a span.
 TRAINING_ROWS = 20000
 LIKELY = 0.9
-ROUNDS = 10
+# Message passing ends when no message changes by more; every so many rounds its steps are halved, so
+# messages that swing settle too.
+SETTLED = 1e-3
+HALVING = 20
 
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
@@ -129,39 +134,56 @@ class Field:
     chain: np.ndarray
     skip: np.ndarray
 
+    @cached_property
+    def half_skip(self) -> np.ndarray:
+        """Potentials between a token and the node its occurrences share: the root of ``skip``, so
+        that the way from one occurrence to another weighs as much as a direct edge."""
+        values, vectors = np.linalg.eigh(np.exp(self.skip))
+        return np.log(np.maximum(vectors * np.sqrt(np.maximum(values, 0)) @ vectors.T, 1e-4))
+
     def beliefs(self, found: list[Token]) -> np.ndarray:
-        """Label probabilities of a document's tokens after loopy message passing."""
-        node = np.zeros((len(found), len(LABELS)))
+        """Label probabilities of a document's tokens after loopy message passing.
+
+        Clear occurrences of a token decide what its shared node tells the others.  If there are
+        none, the others look alike, so together they count as one.
+        """
+        places: dict[str, list[int]] = {}
+        for i, token in enumerate(found):
+            places.setdefault(token.core, []).append(i)
+        repeated = [p for p in places.values() if len(p) > 1]
+        node = np.zeros((len(found) + len(repeated), len(LABELS)))
         for i, token in enumerate(found):
             rows = [self.features[f] for f in token.features if f in self.features]
             node[i] = self.weights[rows].sum(axis=0)
             if token.label:  # a pattern or a telling name is evidence that passes on
                 node[i, token.label] += 8
         edges = [(i - 1, i, 0) for i, t in enumerate(found) if t.follows]
-        last: dict[str, int] = {}
-        for i, token in enumerate(found):
-            if token.core in last:
-                edges.append((last[token.core], i, 1))
-            last[token.core] = i
+        weight = [1.0] * len(edges)
+        for shared, occurrences in enumerate(repeated, len(found)):
+            unclear = sum(not found[i].label for i in occurrences)
+            edges += [(i, shared, 1) for i in occurrences]
+            weight += [float(found[i].label > 0) if unclear < len(occurrences) else 1 / unclear for i in occurrences]
         if edges:
             a, b, kind = np.array(edges).T
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
-            potentials = np.stack([self.chain, self.skip])[kind]
+            potentials = np.stack([self.chain, self.half_skip])[kind]
             potentials = np.concatenate([potentials, potentials.transpose(0, 2, 1)])
             back = np.roll(np.arange(len(source)), len(edges))
+            share = np.concatenate([weight, np.ones(len(edges))])[:, None]
             messages = np.zeros((len(source), len(LABELS)))
-            for _ in range(ROUNDS):
+            change, rounds = np.inf, 0
+            while change > SETTLED:
                 total = node.copy()
-                np.add.at(total, target, messages)
-                sent = (total[source] - messages[back])[:, :, None] + potentials
+                np.add.at(total, target, share * messages)
+                sent = (total[source] - (share * messages)[back])[:, :, None] + potentials
                 top = sent.max(axis=1, keepdims=True)
                 new = top[:, 0] + np.log(np.exp(sent - top).sum(axis=1))
                 new -= new.max(axis=1, keepdims=True)
-                done = np.abs(new - messages).max() < 1e-3
-                messages = (messages + new) / 2
-                if done:
-                    break
-            np.add.at(node, target, messages)
+                step = (new - messages) / 2 ** (rounds // HALVING)
+                messages += step
+                change, rounds = np.abs(step).max(), rounds + 1
+            np.add.at(node, target, share * messages)
+        node = node[: len(found)]
         likely = np.exp(node - node.max(axis=1, keepdims=True))
         return likely / likely.sum(axis=1, keepdims=True)
 
