@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contaminated, find_benchmark_passages
-from vitrine.llm.language_id import UNKNOWN, identify_language
+from vitrine.llm.language_id import identify_language
 from vitrine.llm.language_id import train as train_language_model
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.personal_data import mask_personal_data
@@ -24,10 +24,11 @@ from vitrine.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without any language (null, or no letter) and fills in missing languages."""
+    """Drops texts without any language (null, or no letter) and fills in missing languages;
+    they are ``und`` if no document has one to learn from."""
     found = identify_language(docs, train_language_model(docs), output="__language")
     language = F.coalesce("lang", F.col("__language.lang"))
-    return found.where(F.col("__language.lang") != UNKNOWN).withColumn("lang", language).select(docs.columns)
+    return found.where("__language.letters").withColumn("lang", language).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,13 @@ import corpus_pipeline
 from tests.conftest import data_dir
 
 
+def test_texts_stay_when_no_language_is_given(spark):
+    rows = [(1, "Some words", None), (2, None, None), (3, "12 %", None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, "und"), (4, "und")]
+
+
 def test_pipeline_stages_keep_the_columns_and_use_their_decisions(spark, scratch):
     folder = data_dir("odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

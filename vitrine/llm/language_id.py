@@ -121,20 +121,22 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     return fit(profiles, [r["lang"] for r in found])
 
 
-_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
+_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_()), ("letters", pa.bool_())])
 
 
 def _identifier(model: LanguageModel, clear: float):
     def identify(texts: list[bytes]) -> list[dict]:
-        out = [{"lang": UNKNOWN, "score": 0.0, "ambiguous": True} for _ in texts]
+        out = [{"lang": UNKNOWN, "score": 0.0, "ambiguous": True, "letters": False} for _ in texts]
         for begin in range(0, len(texts), 512):
             found = {i: p for i, t in enumerate(texts[begin : begin + 512], begin) if (p := profile(t)) is not None}
+            for i in found:
+                out[i]["letters"] = True
             if found and model.languages:
                 likely = model.decode(np.stack(list(found.values())))
                 for i, row in zip(found, likely, strict=True):
                     best = int(row.argmax())
                     score = float(row[best])
-                    out[i] = {"lang": model.languages[best], "score": score, "ambiguous": score < clear}
+                    out[i] |= {"lang": model.languages[best], "score": score, "ambiguous": score < clear}
         return out
 
     return identify
@@ -143,11 +145,11 @@ def _identifier(model: LanguageModel, clear: float):
 def identify_language(
     documents: DataFrame, model: LanguageModel, text: str = "text", output: str = "language", clear: float = CLEAR
 ) -> DataFrame:
-    """``documents`` with a column ``output``: a struct of ``lang``, ``score`` (0 to 1) and
-    ``ambiguous`` (score below ``clear``).
+    """``documents`` with a column ``output``: a struct of ``lang``, ``score`` (0 to 1),
+    ``ambiguous`` (score below ``clear``) and ``letters`` (whether the text has any).
 
     Null texts and texts without a letter are ``und`` with score 0, as is everything under a model
-    that has seen no language.  A column named ``output`` is replaced.
+    that has seen no language; ``letters`` tells the two apart.  A column named ``output`` is replaced.
     """
-    column = text_function(_identifier(model, clear), "struct<lang: string, score: double, ambiguous: boolean>", _ARROW)
+    column = text_function(_identifier(model, clear), "struct<lang: string, score: double, ambiguous: boolean, letters: boolean>", _ARROW)
     return documents.withColumn(output, column(F.col(text)))
