@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import html_content, language_id, licenses, personal_data, quality, repeats
 from vitrine.llm.decontamination import contaminated, find_benchmark_passages
+from vitrine.llm.fill_in_middle import fill_in_middle, restored_text
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.simhash import near_duplicates
 from vitrine.llm.text import word_count
@@ -127,3 +128,14 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the training text
+    and of the text restored from it."""
+    found = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.col("fim.units").alias("n"), "fim.form", F.col("fim.prefix_units").alias("prefix_chars"),
+        F.col("fim.middle_units").alias("middle_chars"), F.sha2(F.col("fim.text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("fim.text"), F.col("fim.form")).cast("binary"), 256).alias("restored_sha256"),
+    )
