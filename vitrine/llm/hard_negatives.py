@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 16384
+ROWS_PER_BLOCK = 8192
 ANCHORS_PER_BLOCK = 8192
 # Places read from each list before the bound is checked for the first time; doubled every time.
 READ = 32
@@ -168,9 +168,8 @@ def mine_hard_negatives(
     chosen = chosen.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
 
     # Negatives: every anchor that has positives meets all blocks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grid = {
-        "row_blocks": F.lit(max(tasks, -(-rows.count() // rows_per_block))),
+        "row_blocks": F.lit(max(1, -(-rows.count() // rows_per_block))),
         "anchor_blocks": F.lit(max(1, -(-anchors.count() // anchors_per_block))),
     }
     found = (
