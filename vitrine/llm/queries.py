@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import html_content, language_id, licenses, personal_data, quality, repeats
+from vitrine.llm import html_content, language_id, licenses, ngram_model, personal_data, quality, repeats
 from vitrine.llm.decontamination import contaminated, find_benchmark_passages
 from vitrine.llm.fill_in_middle import fill_in_middle, restored_text
 from vitrine.llm.mixing import mix_sources
@@ -61,9 +61,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def held_out(key: str = "doc_id"):
-    """Whether a document is kept from training: a third of all, by a checksum of the id."""
-    return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
+def held_out(key: str = "doc_id", parts: int = 3):
+    """Whether a document is kept from training: one in ``parts``, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == 1, F.lit(False))
 
 
 def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,3 +139,14 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("fim.middle_units").alias("middle_chars"), F.sha2(F.col("fim.text").cast("binary"), 256).alias("output_sha256"),
         F.sha2(restored_text(F.col("fim.text"), F.col("fim.form")).cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to an n-gram model that has not seen a fifth of them."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    model = ngram_model.train(documents.where(~held_out(parts=5)))
+    found = ngram_model.score_texts(documents, model)
+    return found.select(
+        "doc_id", held_out(parts=5).alias("held_out"), F.col("lm.tokens").alias("n_tokens"), F.col("lm.known").alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("lm.base").alias("base_score"), "lm.score", "lm.perplexity",
+    )
