@@ -118,7 +118,7 @@ def _dealt(shards: int, hashes: np.ndarray, arrays: list[np.ndarray]) -> Iterato
 
 
 def _received(rows: pa.Table) -> list[np.ndarray]:
-    lists = rows["arrays"].to_pylist()
+    lists = [[x.as_buffer() for x in row.values] for row in rows["arrays"]]
     return [np.concatenate([np.frombuffer(x, f"u{x[0]}", offset=1) for x in column]) for column in zip(*lists, strict=True)]
 
 
@@ -183,13 +183,15 @@ def _merge_grams(folder: str, order: int, shards: int, begin: int):
         hashes, columns, sums = summed(gram_hashes(arrays[:order]), arrays[:order], arrays[order:])
         out = [_written(folder, order, number, hashes, sums)]
         if order > 1:
+            del arrays, hashes
             counted = sums[0] > 0
-            columns, count = [c[counted] for c in columns], sums[0][counted]
+            columns, count = [c[counted] for c in columns], narrow(sums[0][counted])
             # Without a word before it, an n-gram at the start of a text keeps its count.
-            as_suffix = [np.where(columns[1] == begin, count, 1), *[np.zeros_like(count)] * 4]
-            as_context = [np.zeros_like(count), count, count == 1, count == 2, count > 2]
-            shorter = [np.concatenate(pair) for pair in zip(columns[1:], columns[:-1], strict=True)]
-            sums = [np.concatenate(pair) for pair in zip(as_suffix, as_context, strict=True)]
+            suffixes = summed(gram_hashes(columns[1:]), columns[1:], [np.where(columns[1] == begin, count, 1)])
+            contexts = summed(gram_hashes(columns[:-1]), columns[:-1], [count, count == 1, count == 2, count > 2])
+            shorter = [np.concatenate(pair) for pair in zip(suffixes[1], contexts[1], strict=True)]
+            none = [np.zeros(len(part[0]), np.uint8) for part in (suffixes, contexts)]
+            sums = [np.concatenate([suffixes[2][0], none[1]])] + [np.concatenate([none[0], x]) for x in contexts[2]]
             found, shorter, sums = summed(gram_hashes(shorter), shorter, sums)
             out += _dealt(shards, found, [*shorter, *sums])
         return _rows(pa.Table, out)
