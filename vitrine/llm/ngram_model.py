@@ -24,7 +24,7 @@ from vitrine.session import new_run_dir
 
 ORDER = 2
 # Bytes of training text behind one shard, and bytes whose n-grams are added up before they are sent on.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 32 << 20
 COUNT_BYTES = 16 << 20
 # Tokens handled at a time, however long a text is.
 SLICE = 1 << 21

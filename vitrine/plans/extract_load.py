@@ -2,7 +2,7 @@
 
 Keyed entities (orders, products, categories, promotions, affiliates) are
 upserted in load order into versioned snapshots; customer profiles have no key
-and are appended, partitioned by load run; the order stream's bookmark (latest
+and are appended, each load in a folder of its own; the order stream's bookmark (latest
 creation time seen) is recorded alongside.  Rerunning with the same input is a
 no-op, and a stopped run publishes nothing partial (see ``SnapshotStore``).
 """
@@ -30,22 +30,21 @@ def api_extract_load(spark: SparkSession, store: SnapshotStore, batches: Mapping
         batch = batches[entity]
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("load_id").alias("m")).first()
         if entity == "profiles":
-            current = append_load(store, "raw_profiles", batch)
+            append_load(store, "raw_profiles", batch)
         else:
             _, key = ENTITY_KEYS[entity]
-            current = upsert_snapshot(store, f"raw_{entity}", batch, key)
+            upsert_snapshot(store, f"raw_{entity}", batch, key)
             if entity == "orders":
                 bookmark = order_bookmark(batch)
                 store.publish("orders_bookmark", bookmark, max_load_id=stats["m"])
-        report.append((entity, stats["n"], current.count(), stats["m"]))
+        head = store.head(f"raw_{entity}")
+        report.append((entity, stats["n"], head["row_count"] if head else 0, stats["m"]))
     return spark.createDataFrame(report, "entity string, records_read bigint, snapshot_rows bigint, max_load_id bigint")
 
 
 def current_snapshots(store: SnapshotStore) -> dict[str, DataFrame]:
     """The current raw snapshots and landed profiles from a store."""
-    out = {e: store.current(f"raw_{e}") for e in ENTITY_KEYS}
-    head = store.head("raw_profiles")
-    out["profiles"] = None if head is None else store.spark.read.parquet(head["path"])
+    out = {entity: store.current(f"raw_{entity}") for entity in ENTITIES}
     missing = [k for k, v in out.items() if v is None]
     if missing:
         raise RuntimeError(f"entities never loaded: {missing}")
