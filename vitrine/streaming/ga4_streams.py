@@ -6,9 +6,9 @@ stored as mergeable rows, so an export file may be spread over any number of bat
 
 Exactly once: the file source records in its checkpoint which files each batch
 read, and a batch replayed after a stop re-reads the same files under the same
-batch id.  Outputs are written partitioned by ``batch_id`` with dynamic
-partition overwrite, so a replay replaces its own earlier partial output instead
-of adding to it.
+batch id.  Every output is a ``BatchedTable``, where a replay starts from the parts
+listed by the batch before, so nothing is added twice; parts are merged now and
+then, so the number of folders that a batch or a reader opens stays small.
 
 Unlike the batch traffic load, the stream accepts a file that arrives late
 (dated before files already processed) and rolls it up.
@@ -16,27 +16,54 @@ Unlike the batch traffic load, the stream accepts a file that arrives late
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from vitrine.operators import clickstream as E
 from vitrine.plans.ga4_loads import KEPT_EVENT_SCHEMA, TRAFFIC_SCHEMA
+from vitrine.streaming.parts import BatchedTable
 
 
-def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+# Folders over which the ids of export files are spread.  A batch reads those of its files only.
+ID_BUCKETS = 32
+
+
+def _ids(spark: SparkSession, target: str) -> BatchedTable:
+    """Distinct session and visitor ids of every file."""
+    schema = f"{E.TRAFFIC_ID_SCHEMA}, bucket int"
+    return BatchedTable(spark, f"{target}/ids", schema, lambda ids: _bucketed(E.distinct_traffic_ids(ids)), folders="bucket")
+
+
+def _bucketed(ids: DataFrame) -> DataFrame:
+    return ids.withColumn("bucket", F.pmod(F.xxhash64("source_file"), F.lit(ID_BUCKETS)).cast("int"))
+
+
+def _counts(spark: SparkSession, target: str) -> BatchedTable:
+    """Traffic counts with the batch that made them; a file's later counts replace its earlier ones."""
+    return BatchedTable(spark, f"{target}/counts", f"{TRAFFIC_SCHEMA}, batch_id bigint", _newest_counts)
+
+
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    values = [c for c in E.TRAFFIC_COLUMNS if c not in E.TRAFFIC_GROUP]
+    last = F.max_by(F.struct(*values), "batch_id").alias("last")
+    return counts.groupBy(*E.TRAFFIC_GROUP).agg(last, F.max("batch_id").alias("batch_id")).select(*E.TRAFFIC_GROUP, "last.*", "batch_id")
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all batches so far; none before the first row was written."""
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+def _events(spark: SparkSession, target: str) -> BatchedTable:
+    """Events of known customers; merging them makes few files of many."""
+    return BatchedTable(spark, f"{target}/events", KEPT_EVENT_SCHEMA, lambda events: events)
+
+
+def _partials(spark: SparkSession, target: str) -> BatchedTable:
+    return BatchedTable(spark, f"{target}/partials", E.PARTIAL_SCHEMA, E.merge_partials)
+
+
+def _files(spark: SparkSession, target: str) -> BatchedTable:
+    """The number of events of every file."""
+    return BatchedTable(
+        spark, f"{target}/files", "source_file string, events bigint",
+        lambda files: files.groupBy("source_file").agg(F.sum("events").alias("events")),
+    )
 
 
 def _start(events: DataFrame, process, checkpoint: str, available_now: bool):
@@ -49,22 +76,34 @@ def site_traffic_stream(events: DataFrame, target: str, checkpoint: str, availab
     """Start the per-file site-traffic stream; returns the ``StreamingQuery``.
 
     A batch stores the distinct session and visitor ids it saw, then counts the files it touched
-    anew from all their ids.  ``read_traffic`` takes each file's newest counts.
+    anew from all their ids, opening only the folders that hold these files.  ``read_traffic`` takes
+    each file's newest counts.
     """
     return _start(events, _traffic_batch(events.sparkSession, target), checkpoint, available_now)
 
 
 def _traffic_batch(spark: SparkSession, target: str):
+    ids, counts = _ids(spark, target), _counts(spark, target)
+
     def roll_up(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(E.traffic_ids(batch), batch_id, f"{target}/ids")
-        ids = _read_batches(spark, f"{target}/ids", E.TRAFFIC_ID_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        touched = ids.filter(F.col("batch_id") == batch_id).select(F.col("source_file").alias("_file")).distinct()
-        ids = ids.join(touched, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")
-        _write_batch(E.traffic_from_ids(E.distinct_traffic_ids(ids)), batch_id, f"{target}/counts")
+        added = ids.add(batch_id, _bucketed(E.traffic_ids(batch)))
+        touched = ids.read([added]).select("bucket", "source_file").distinct().collect()  # a few daily files
+        files = E.traffic_from_ids(E.distinct_traffic_ids(ids_of_files(ids, batch_id, touched)))
+        counts.add(batch_id, files.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     return roll_up
 
 
+def ids_of_files(ids: BatchedTable, batch_id: int, files: list[Row]) -> DataFrame:
+    """All ids seen up to a batch in ``files`` (bucket, source_file); other buckets are not opened."""
+    names = [row["source_file"] for row in files]
+    of_files = F.col("source_file").isin([name for name in names if name is not None])
+    if None in names:
+        of_files = of_files | F.col("source_file").isNull()
+    buckets = sorted({row["bucket"] for row in files})
+    return ids.read([path for _, path in ids.parts(batch_id)]).filter(F.col("bucket").isin(buckets) & of_files)
+
+
 def known_events_stream(
     events: DataFrame,
     profiles: DataFrame,
@@ -82,12 +121,11 @@ def known_events_stream(
 
 
 def _known_batch(profiles: DataFrame, target: str):
-    spark = profiles.sparkSession
+    events, partials = _events(profiles.sparkSession, target), _partials(profiles.sparkSession, target)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(E.known_customer_events(batch, profiles), batch_id, f"{target}/events")
-        kept = read_kept(spark, target, f"batch_id = {batch_id}")
-        _write_batch(E.behavior_partials(kept), batch_id, f"{target}/partials")
+        added = events.add(batch_id, E.known_customer_events(batch, profiles))
+        partials.add(batch_id, E.behavior_partials(events.read([added])))
 
     return keep
 
@@ -97,11 +135,12 @@ def export_files_stream(events: DataFrame, profiles: DataFrame, target: str, che
     (``target/known``) and the number of events of every file; returns the ``StreamingQuery``.
     A batch is read once for all three."""
     traffic, known = _traffic_batch(events.sparkSession, f"{target}/traffic"), _known_batch(profiles, f"{target}/known")
+    files = _files(events.sparkSession, target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("events")), batch_id, f"{target}/files")
+            files.add(batch_id, batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("events")))
             traffic(batch, batch_id)
             known(batch, batch_id)
         finally:
@@ -112,25 +151,25 @@ def export_files_stream(events: DataFrame, profiles: DataFrame, target: str, che
 
 def read_file_accounts(spark: SparkSession, target: str) -> DataFrame:
     """Per export file: its events, those of known customers, and its traffic rows with their sums."""
-    files = _read_batches(spark, f"{target}/files", "source_file string, events bigint")
     traffic = read_traffic(spark, f"{target}/traffic").groupBy("source_file").agg(
         F.count(F.lit(1)).alias("traffic_rows"), *[F.sum(c).alias(c) for c in ("sessions", "cart_sessions", "purchasing_sessions")]
     )
     known = read_kept(spark, f"{target}/known").groupBy("source_file").agg(F.count(F.lit(1)).alias("known_events"))
-    accounts = files.groupBy("source_file").agg(F.sum("events").alias("events"))
+    files = _files(spark, target)
+    accounts = files.merge(files.read())
     return accounts.join(known, "source_file", "left").join(traffic, "source_file", "left").select(
         "source_file", "events", F.coalesce("known_events", F.lit(0)).cast("bigint").alias("known_events"),
         "traffic_rows", "sessions", "cart_sessions", "purchasing_sessions",
     )
 
 
-def read_kept(spark: SparkSession, target: str, batches="true") -> DataFrame:
+def read_kept(spark: SparkSession, target: str) -> DataFrame:
     """The kept events; none as long as no known customer has appeared."""
-    return _read_batches(spark, f"{target}/events", KEPT_EVENT_SCHEMA).filter(batches).select(*E.FLAT_EVENT_COLUMNS)
+    return _events(spark, target).read().select(*E.FLAT_EVENT_COLUMNS)
 
 
 def _read_partials(spark: SparkSession, target: str) -> DataFrame:
-    return E.merge_partials(_read_batches(spark, f"{target}/partials", E.PARTIAL_SCHEMA))
+    return E.merge_partials(_partials(spark, target).read())
 
 
 def read_behavior(spark: SparkSession, target: str) -> DataFrame:
@@ -145,6 +184,4 @@ def read_promotions(spark: SparkSession, target: str) -> DataFrame:
 
 def read_traffic(spark: SparkSession, target: str) -> DataFrame:
     """The traffic counts of every file so far."""
-    counts = _read_batches(spark, f"{target}/counts", TRAFFIC_SCHEMA)
-    newest = F.max("batch_id").over(Window.partitionBy("source_file"))
-    return counts.withColumn("_newest", newest).filter("batch_id = _newest").select(*E.TRAFFIC_COLUMNS)
+    return _newest_counts(_counts(spark, target).read()).select(*E.TRAFFIC_COLUMNS)
