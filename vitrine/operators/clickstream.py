@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitrine.functions.ranking import top_by_weight
 from vitrine.functions.timeparse import micros_to_utc_seconds
@@ -239,9 +240,40 @@ def behavior_from_partials(partials: DataFrame, at: Sequence[str] = ()) -> DataF
         F.max("last").alias("ga4_last_seen_at"),
         *map(top, ("location", "device", "category", "brand")),
     )
+    return per_user.select(*at, *BEHAVIOR_COLUMNS[:5], *_top_fields())
+
+
+def _top_fields() -> list[Column]:
+    """The last columns of the behaviour from the top value of each kind."""
     places = [("_location", 0), ("_location", 1), ("_location", 2), ("_device", 0), ("_category", 0), ("_brand", 0)]
-    named = [F.coalesce(F.col(c)[i], F.lit("")).alias(out) for (c, i), out in zip(places, BEHAVIOR_COLUMNS[5:])]
-    return per_user.select(*at, *BEHAVIOR_COLUMNS[:5], *named)
+    return [F.coalesce(F.col(c)[i], F.lit("")).alias(out) for (c, i), out in zip(places, BEHAVIOR_COLUMNS[5:])]
+
+
+def behavior_over_time(partials: DataFrame, since: str) -> DataFrame:
+    """The behaviour of each cookie after every change, from partial aggregates per value of ``since``.
+
+    Running totals take the place of adding up the whole past for each point in time.  Counts only
+    grow, so the greatest running count so far belongs to the value that leads now.
+    """
+    so_far = Window.partitionBy(*PARTIAL_KEYS).orderBy(since)
+    running = partials.withColumns({"_total": F.sum("c").over(so_far), "_new": F.row_number().over(so_far) == 1})
+
+    def of(kind: str, column):
+        return F.when(F.col("kind") == kind, column)
+
+    tops = ("location", "device", "category", "brand")
+    changes = running.groupBy("user_pseudo_id", since).agg(
+        F.coalesce(F.sum(of("day", F.col("c"))), F.lit(0)).alias("total_events"),
+        F.count_if((F.col("kind") == "day") & F.col("_new")).alias("distinct_days_active"),
+        F.min("first").alias("ga4_first_seen_at"),
+        F.max("last").alias("ga4_last_seen_at"),
+        *[F.min(of(kind, F.struct((-F.col("_total")).alias("order"), F.col("value")))).alias(f"_{kind}") for kind in tops],
+    )
+    so_far = Window.partitionBy("user_pseudo_id").orderBy(since)
+    sums = {c: F.sum(c).over(so_far).cast("bigint") for c in BEHAVIOR_COLUMNS[1:3]}
+    times = {"ga4_first_seen_at": F.min("ga4_first_seen_at").over(so_far), "ga4_last_seen_at": F.max("ga4_last_seen_at").over(so_far)}
+    leading = {f"_{kind}": F.min(f"_{kind}").over(so_far)["value"] for kind in tops}
+    return changes.withColumns(sums | times | leading).select(since, *BEHAVIOR_COLUMNS[:5], *_top_fields())
 
 
 def promotions_from_partials(partials: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Customer 360 as it stood at each month end, for charts that need point-in-time values.
 
 A landed record exists from the day its extraction run finished, an event from the date of its
-export file.  Every version of a profile or order is current for a span of months; it is typed
-once and then repeated for these months, so the inputs are scanned once for the whole history.
+export file.  Every version of a profile or order is current for a span of months.  Orders are added
+up per customer and span, and events into running totals, before anything is repeated by month: what
+is repeated is as large as the result, not as the inputs.
 """
 
 from __future__ import annotations
@@ -62,21 +63,48 @@ def dim_customers_history(
     )
 
     landed = current_versions(orders, runs, "orderid", months)
-    items = _each_month(S.stg_order_items(landed, keep=["months"]))
+    items = S.stg_order_items(landed, keep=["months"])
 
-    # The months in which a file counts follow from its own, so events collapse per month first.
     known_events = E.known_customer_events(events, profiles)
     dated = known_events.withColumn("_since", F.last_day(yyyymmdd_date(file_date())))
-    partials = E.behavior_partials(dated, ["_since"]).withColumn(
-        MONTH, F.explode(F.filter(months, lambda m: m >= F.col("_since")))
-    )
+    behavior = E.behavior_over_time(E.behavior_partials(dated.filter("_since is not null"), ["_since"]), "_since")
+    until = F.lead("_since").over(Window.partitionBy("user_pseudo_id").orderBy("_since"))
+    current = F.filter(months, lambda m: (m >= F.col("_since")) & (F.col("_until").isNull() | (m < F.col("_until"))))
     return M.dim_customers(
         customers,
-        E.behavior_from_partials(E.merge_partials(partials, at), at),
-        M.customer_order_stats(_each_month(S.stg_orders(landed, keep=["months"])), at),
-        M.customer_refund_stats(_each_month(S.stg_refunds(landed, keep=["months"])), at),
-        M.favorite_category(items, at),
-        M.favorite_brand(items, at),
+        _each_month(behavior.withColumn("_until", until).withColumn("months", current)).drop("_since", "_until"),
+        _order_stats(S.stg_orders(landed, keep=["months"])),
+        _refund_stats(S.stg_refunds(landed, keep=["months"])),
+        M.favorite_category(_quantities(items, "category"), at),
+        M.favorite_brand(_quantities(items, "brand"), at),
         as_of=F.col(MONTH),
         at=at,
     )
+
+
+def _order_stats(orders: DataFrame) -> DataFrame:
+    """``customer_order_stats`` of each month."""
+    spans = orders.groupBy("customer_id", "months").agg(
+        F.count(F.lit(1)).alias("n"), F.count("revenue").alias("priced"), F.sum("revenue").alias("revenue"),
+        F.min("purchased_at").alias("first"), F.max("purchased_at").alias("last"),
+    )
+    return _each_month(spans).groupBy(MONTH, "customer_id").agg(
+        F.sum("n").alias("total_orders"),
+        F.sum("revenue").cast(M.SUM_MONEY).alias("total_revenue"),
+        F.try_divide(F.sum("revenue").cast("double"), F.sum("priced")).alias("avg_order_value"),
+        F.min("first").alias("first_purchase_at"),
+        F.max("last").alias("last_purchase_at"),
+    )
+
+
+def _refund_stats(refunds: DataFrame) -> DataFrame:
+    """``customer_refund_stats`` of each month."""
+    spans = refunds.groupBy("customer_id", "months").agg(F.count(F.lit(1)).alias("n"), F.sum("refund_value").alias("value"))
+    return _each_month(spans).groupBy(MONTH, "customer_id").agg(
+        F.sum("n").alias("total_refunds"), F.sum("value").cast(M.SUM_MONEY).alias("total_refund_value")
+    )
+
+
+def _quantities(items: DataFrame, value: str) -> DataFrame:
+    """Purchased quantities of each month by customer and ``value``."""
+    return _each_month(items.groupBy("customer_id", "months", value).agg(F.sum("quantity").alias("quantity")))
