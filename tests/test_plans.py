@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import data_dir
 from vitrine.plans import jobs
+from vitrine.session import filter_before_joins
 
 
 def plan_text(df) -> str:
@@ -58,3 +59,18 @@ def test_behavior_needs_one_scan_of_the_events(spark):
 )
 def test_customer_metrics_without_behavior_read_no_events(spark, name):
     assert scans_of(getattr(jobs, name)(spark, data_dir("sf0.001")), "ga4_events") == 0
+
+
+def test_events_are_filtered_before_they_are_shuffled_to_a_large_id_table(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    filter_before_joins(spark, 3_000_000)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = jobs.known_customer_events(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    events = plan[plan.index("Exchange") : plan.index("ga4_events.parquet")]
+    assert "might_contain" in events and "24000000" in events

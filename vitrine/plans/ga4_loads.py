@@ -40,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import clickstream as E
+from vitrine.session import filter_before_joins
 from vitrine.sources.ga4_files import LandedEvents, file_date
 
 
@@ -259,6 +260,7 @@ class BehaviorLoad:
         files = pending_files(events, self.cursor(), max_days)
         if not files[0]:
             return self.behavior()
+        filter_before_joins(self.spark, profiles.count())
         run = _run_name(files[0])
         path = self._path(f"ga4_known_events/run={run}")
         _by_file_date(E.known_customer_events(_only(events, files), profiles)).write.mode("overwrite").parquet(path)

@@ -30,6 +30,27 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Bits of a Bloom filter per key (about 2% of other rows pass) and in all (32 MB).
+BITS_PER_KEY = 8
+MOST_BITS = 1 << 28
+
+
+def filter_before_joins(spark: SparkSession, keys: int) -> None:
+    """Let Spark drop rows of a large table before it shuffles them to a join with up to ``keys`` keys.
+
+    Spark builds a Bloom filter of the keys and applies it to the scan of the large table, but by
+    default only for small key tables.  This raises the limits to the size at hand; past
+    ``MOST_BITS`` the filter lets more rows through, never fewer.
+    """
+    bits = min(max(keys, 1_000_000) * BITS_PER_KEY, MOST_BITS)
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    for name, value in {
+        "enabled": "true", "creationSideThreshold": "1t", "expectedNumItems": bits // BITS_PER_KEY,
+        "maxNumItems": bits // BITS_PER_KEY, "numBits": bits, "maxNumBits": bits,
+    }.items():
+        spark.conf.set(f"{prefix}.{name}", str(value))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written state: ``spark.checkpoint.dir``.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import clickstream as E
 from vitrine.plans.ga4_loads import KEPT_EVENT_SCHEMA, TRAFFIC_SCHEMA
+from vitrine.session import filter_before_joins
 from vitrine.streaming.parts import BatchedTable
 
 
@@ -122,6 +123,7 @@ def known_events_stream(
 
 def _known_batch(profiles: DataFrame, target: str):
     events, partials = _events(profiles.sparkSession, target), _partials(profiles.sparkSession, target)
+    filter_before_joins(profiles.sparkSession, profiles.count())
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         added = events.add(batch_id, E.known_customer_events(batch, profiles))
