@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -73,8 +73,28 @@ def slice_lines(
 
 # ------------------------------------------------------------------ revenue
 
+def _line_measures() -> dict[str, Column]:
+    """What the monthly cards report about order lines, by column name."""
+    orders = F.count_distinct("order_id")
+    cancelled = F.count_distinct(F.when(F.col("order_status_id") == CANCELLED, F.col("order_id")))
+    return {
+        "gmv": F.sum("line_amount").cast("decimal(38,4)"),
+        "average_ticket": ratio(F.sum("line_amount"), orders),
+        "cancellation_rate": ratio(cancelled, orders),
+        "orders": orders,
+        "customers": F.count_distinct("customer_id"),
+        "skus": F.count_distinct("sku_id"),
+    }
+
+
+def line_measures_monthly(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END, names: Sequence[str] | None = None) -> DataFrame:
+    """Some or all monthly measures of order lines, from one scan."""
+    measures = _line_measures()
+    return _monthly(in_period(lines, start, end), *[measures[name].alias(name) for name in names or measures])
+
+
 def gmv_monthly(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return _monthly(in_period(lines, start, end), F.sum("line_amount").cast("decimal(38,4)").alias("gmv"))
+    return line_measures_monthly(lines, start, end, ["gmv"])
 
 
 def gmv_monthly_sliced(lines, customers, start=DEFAULT_START, end=DEFAULT_END, categories=None, regions=None, channels=None):
@@ -120,27 +140,23 @@ def net_revenue_monthly(
 
 
 def average_ticket(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return _monthly(
-        in_period(lines, start, end),
-        ratio(F.sum("line_amount"), F.count_distinct("order_id")).alias("average_ticket"),
-    )
+    return line_measures_monthly(lines, start, end, ["average_ticket"])
 
 
 def order_count_monthly(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return _monthly(in_period(lines, start, end), F.count_distinct("order_id").alias("orders"))
+    return line_measures_monthly(lines, start, end, ["orders"])
 
 
 def active_customers_monthly(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return _monthly(in_period(lines, start, end), F.count_distinct("customer_id").alias("customers"))
+    return line_measures_monthly(lines, start, end, ["customers"])
 
 
 def skus_sold_monthly(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return _monthly(in_period(lines, start, end), F.count_distinct("sku_id").alias("skus"))
+    return line_measures_monthly(lines, start, end, ["skus"])
 
 
 def cancellation_rate(lines: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    cancelled = F.count_distinct(F.when(F.col("order_status_id") == CANCELLED, F.col("order_id")))
-    return _monthly(in_period(lines, start, end), ratio(cancelled, F.count_distinct("order_id")).alias("cancellation_rate"))
+    return line_measures_monthly(lines, start, end, ["cancellation_rate"])
 
 
 def orders_in_status_monthly(

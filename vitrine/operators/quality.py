@@ -197,24 +197,42 @@ def _relationship_counts(model: str, df: DataFrame, rules: list[Rule], models: M
     return _per_rule_counts(model, "relationships", [r.column for r in rules], orphans)
 
 
-def quality_report(models: Mapping[str, DataFrame], rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
+def not_null_columns(rules: Iterable[Rule]) -> dict[str, list[str]]:
+    """The columns of each model that may not be NULL."""
+    columns: dict[str, list[str]] = {}
+    for r in rules:
+        if r.rule == "not_null":
+            columns.setdefault(r.model, []).append(r.column)
+    return columns
+
+
+def quality_report(
+    models: Mapping[str, DataFrame], rules: Iterable[Rule] = DEFAULT_RULES, nulls: Mapping[str, Mapping[str, int]] | None = None
+) -> DataFrame:
     """Failure counts of every rule: one row per (model, column, rule).
 
+    ``nulls`` holds the NULL counts by model and column that were taken while a model was written;
+    not-null rules on these need no scan.
+
     Each model is read once per rule kind: all its not-null rules in one
     aggregate, all its unique rules in one aggregation over (column, value) pairs,
     and all its relationship rules in one anti join of (rule, key) pairs against
     the union of the parents' distinct keys, which is small enough to broadcast
     whenever the parents are dimensions.
     """
+    nulls, known = nulls or {}, []
     by_model: dict[str, list[Rule]] = {}
     for r in rules:
         if r.rule not in ("not_null", "unique", "relationships"):
             raise ValueError(f"unknown rule {r.rule!r}")
         if r.model not in models:
             raise KeyError(f"rule on unknown model {r.model!r}")
-        by_model.setdefault(r.model, []).append(r)
+        if r.rule == "not_null" and r.column in nulls.get(r.model, {}):
+            known.append((r.model, r.column, r.rule, nulls[r.model][r.column]))
+        else:
+            by_model.setdefault(r.model, []).append(r)
 
-    parts: list[DataFrame] = []
+    parts = [next(iter(models.values())).sparkSession.createDataFrame(known, REPORT_SCHEMA)] if known else []
     for model, model_rules in by_model.items():
         df = models[model]
         kinds = {k: [r for r in model_rules if r.rule == k] for k in ("not_null", "unique", "relationships")}

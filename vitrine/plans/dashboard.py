@@ -37,20 +37,26 @@ def dashboard_cards(
     """All 32 cards of the dashboard, by card name."""
     lines, orders = marts["fct_order_line"], marts["fct_customer_orders"]
     traffic, customers, affiliates = marts["fct_site_traffic"], marts["dim_customers"], marts["dim_affiliates"]
+    # Six cards show one measure each of the same lines: a row per month, computed once.
+    months = K.line_measures_monthly(lines, start, end).checkpoint()
+
+    def monthly(measure: str) -> DataFrame:
+        return months.select("month", measure)
+
     cards = {
-        "gmv": K.gmv_monthly(lines, start, end),
+        "gmv": monthly("gmv"),
         "net_revenue": K.net_revenue_monthly(lines, orders_snapshot, orders, start, end),
         "average_ltv": K.average_ltv(customers),
         "monthly_revenue": K.monthly_revenue(lines),
         "repurchase_rate": K.repurchase_rate(orders),
         "cohort_retention": K.cohort_retention(orders, segments),
-        "average_ticket": K.average_ticket(lines, start, end),
+        "average_ticket": monthly("average_ticket"),
         "conversion_rate": K.conversion_rate_monthly(traffic, start, end),
-        "cancellation_rate": K.cancellation_rate(lines, start, end),
+        "cancellation_rate": monthly("cancellation_rate"),
         "never_purchased": K.never_purchased(customers),
         "average_recency": K.average_recency(customers),
-        "order_count": K.order_count_monthly(lines, start, end),
-        "active_customers": K.active_customers_monthly(lines, start, end),
+        "order_count": monthly("orders"),
+        "active_customers": monthly("customers"),
         "sales_funnel": K.sales_funnel(traffic, start, end),
         "revenue_boxplot": K.revenue_boxplot(customers),
         "traffic_sankey": K.traffic_sankey(traffic, start, end),
@@ -61,7 +67,7 @@ def dashboard_cards(
         cards[f"orders_{status.lower().replace(' ', '_')}"] = K.orders_in_status_monthly(orders, start, end, [status])
     cards.update(
         {
-            "skus_sold": K.skus_sold_monthly(lines, start, end),
+            "skus_sold": monthly("skus"),
             "orders_by_weekday": K.orders_by_weekday(orders, start, end),
             "opt_in_rates": K.opt_in_rates(customers),
             "oldest_open_orders": K.oldest_open_orders(orders, start, end),

@@ -97,7 +97,8 @@ def ga4_load_totals(spark: SparkSession, folder: str) -> DataFrame:
     events = _events(spark, folder)
     profiles = read_table(spark, folder, "customer_profiles")
     known = E.known_customer_events(events, profiles)
-    return E.load_totals(E.site_traffic(events), E.customer_behavior(known), E.promotion_engagement(known), profiles)
+    partials = E.behavior_partials(known).checkpoint()  # both rollups of known customers follow from it
+    return E.load_totals(E.site_traffic(events), E.behavior_from_partials(partials), E.promotions_from_partials(partials), profiles)
 
 
 # ------------------------------------------------------------ snapshots and staging
@@ -256,8 +257,14 @@ def gmv_monthly(spark: SparkSession, folder: str, start=START, end=END) -> DataF
 
 
 def gmv_monthly_sliced(spark: SparkSession, folder: str, start=START, end=END, categories=None, regions=None, channels=None) -> DataFrame:
-    m = _models(spark, folder)
-    return K.gmv_monthly_sliced(m.fct_order_line, m.dim_customers, start, end, categories, regions, channels)
+    lines = _models(spark, folder).fct_order_line
+    return K.gmv_monthly_sliced(lines, _located_customers(spark, folder), start, end, categories, regions, channels)
+
+
+def _located_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a clickstream location; nothing else of their behaviour is computed."""
+    profiles = _models(spark, folder).stg_profiles.filter("user_pseudo_id != ''").select("customer_id", "user_pseudo_id")
+    return profiles.join(E.top_location(_known_events(spark, folder)), "user_pseudo_id")
 
 
 def net_revenue_monthly(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
@@ -315,8 +322,9 @@ def sales_funnel(spark: SparkSession, folder: str, start=START, end=END) -> Data
 
 
 def _stored_customers(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:
-    """The customer view checkpointed once, for metrics that read it in several passes."""
-    return _models(spark, folder, as_of).dim_customers.checkpoint()
+    """What customers are worth, checkpointed once for metrics that read it in several passes."""
+    customers = _models(spark, folder, as_of).dim_customers
+    return customers.select("customer_id", "total_orders", "recency_days", "net_revenue").checkpoint()
 
 
 def revenue_boxplot(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -332,8 +340,7 @@ def traffic_sankey(spark: SparkSession, folder: str, start=START, end=END) -> Da
 
 
 def revenue_by_region(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    m = _models(spark, folder, as_of)
-    return K.revenue_by_region(m.fct_order_line, m.dim_customers)
+    return K.revenue_by_region(_models(spark, folder, as_of).fct_order_line, _located_customers(spark, folder))
 
 
 def affiliate_detail(spark: SparkSession, folder: str, start=START, end=END) -> DataFrame:
@@ -437,8 +444,9 @@ def quality_report(spark: SparkSession, folder: str, rules=None) -> DataFrame:
     m = _models(spark, folder)
     run = new_run_dir(spark, "quality-report")
     m.store_orders(f"{run}/_orders")
-    built = m.materialize_all({name: f"{run}/{name}" for name in STAGING_VIEWS + MART_TABLES})
-    return Q.quality_report(built, Q.DEFAULT_RULES if rules is None else rules)
+    rules = Q.DEFAULT_RULES if rules is None else rules
+    built = m.materialize_all({name: f"{run}/{name}" for name in STAGING_VIEWS + MART_TABLES}, Q.not_null_columns(rules))
+    return Q.quality_report(built, rules, m.null_counts)
 
 
 # ------------------------------------------------------------ loads, builds and streams

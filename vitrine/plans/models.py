@@ -9,12 +9,13 @@ share a mart share its plan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import clickstream as E
 from vitrine.operators import marts as M
@@ -74,6 +75,8 @@ MART_SORT_KEYS = {
     "fct_order_line": ["order_date", "order_id"],
     "fct_site_traffic": ["traffic_date", "channel_id", "medium"],
 }
+# Marts that queries read by period.
+DATED_MARTS = ("fct_customer_orders", "fct_order_line", "fct_site_traffic")
 
 
 class ShopModels:
@@ -106,6 +109,8 @@ class ShopModels:
         self.behavior = behavior
         self.traffic = traffic
         self.as_of = as_of
+        self.row_counts: dict[str, int] = {}
+        self.null_counts: dict[str, dict[str, int]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: dt.date = S.DEFAULT_AS_OF) -> "ShopModels":
@@ -263,19 +268,28 @@ class ShopModels:
         self.orders.write.mode("errorifexists").parquet(path)
         self.orders = self.orders.sparkSession.read.parquet(path)
 
-    def materialize(self, name: str, path: str, sort_by=()) -> DataFrame:
+    def materialize(self, name: str, path: str, not_null: Sequence[str] = ()) -> DataFrame:
         """Write model ``name`` to ``path`` and use the stored table from then on.
 
         Models built later read the stored table instead of recomputing it from
         the raw inputs, and the lineage of everything downstream is cut there.
+        Rows, and NULLs in the columns ``not_null``, are counted on the way into
+        ``row_counts`` and ``null_counts``.
         """
-        df = self.model(name)
-        (df.sortWithinPartitions(*sort_by) if sort_by else df).write.mode("errorifexists").parquet(path)
+        df, seen, keys = self.model(name), Observation(), MART_SORT_KEYS.get(name, [])
+        if name in DATED_MARTS:
+            # Each file covers a range of dates, so a query on one month skips the others.
+            df = df.repartitionByRange(*keys)
+        nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(not_null)]
+        counted = (df.sortWithinPartitions(*keys) if keys else df).observe(seen, F.count(F.lit(1)).alias("rows"), *nulls)
+        counted.write.mode("errorifexists").parquet(path)
+        self.row_counts[name] = seen.get["rows"]
+        self.null_counts[name] = {c: seen.get[f"null_{i}"] for i, c in enumerate(not_null)}
         stored = df.sparkSession.read.parquet(path)
         self.__dict__[name] = stored
         return stored
 
-    def materialize_all(self, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    def materialize_all(self, paths: Mapping[str, str], not_null: Mapping[str, Sequence[str]] | None = None) -> dict[str, DataFrame]:
         """Write each model named in ``paths`` to its path, group by group, and return the stored tables."""
         stored = {}
         spark = self.orders.sparkSession
@@ -283,7 +297,7 @@ class ShopModels:
             for group in BUILD_GROUPS:
                 writes = {
                     name: pool.submit(inheritable_thread_target(spark)(
-                        partial(self.materialize, name, paths[name], MART_SORT_KEYS.get(name, ()))
+                        partial(self.materialize, name, paths[name], (not_null or {}).get(name, ()))
                     ))
                     for name in group if name in paths
                 }

@@ -11,12 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vitrine.operators.quality import DEFAULT_RULES, is_clean, quality_report
+from vitrine.operators.quality import DEFAULT_RULES, is_clean, not_null_columns, quality_report
 from vitrine.operators.snapshots import SnapshotStore
 from vitrine.plans.models import MART_TABLES, STAGING_VIEWS, ShopModels
 
@@ -39,24 +36,18 @@ def build_star_schema(spark: SparkSession, models: ShopModels, store: SnapshotSt
     # Staging is stored once in the build folder and published as views over it,
     # so no mart recomputes staging from the raw snapshots.
     staged = {name: f"{folder}/_staging/{name}" for name in STAGING_VIEWS}
-    built = models.materialize_all(staged | {name: f"{folder}/{name}" for name in MART_TABLES})
+    built = models.materialize_all(staged | {name: f"{folder}/{name}" for name in MART_TABLES}, not_null_columns(rules))
     for name in STAGING_VIEWS:
         built[name].createOrReplaceTempView(name)
-    report = quality_report(built, rules)
+    report = quality_report(built, rules, models.null_counts)
     report_path = f"{folder}/_quality_report"
     report.coalesce(1).write.mode("errorifexists").parquet(report_path)
     report = spark.read.parquet(report_path)
     clean = is_clean(report)
     kinds = {**{n: "view" for n in STAGING_VIEWS}, **{n: "table" for n in MART_TABLES}}
-    counted = reduce(
-        DataFrame.unionByName,
-        [built[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("model"), "row_count") for n in kinds],
-    )
-    counts = [(r["model"], kinds[r["model"]], r["row_count"]) for r in counted.collect()]
+    counts = [(name, kind, models.row_counts[name]) for name, kind in kinds.items()]
     if clean:
         store.log_version(MARTS, folder, None, sum(n for name, _, n in counts if name in MART_TABLES))
-    order = {n: i for i, n in enumerate(kinds)}
-    counts.sort(key=lambda r: order[r[0]])
     rows = spark.createDataFrame(counts, "model string, kind string, row_count bigint")
     return BuildResult(rows, report, clean, folder)
 
