@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitrine.functions.timeparse import iso_timestamp
+from vitrine.session import path_exists
 from vitrine.sources.bucketed import read_bucketed, write_bucketed
 from vitrine.sources.schemas import LOAD_ORDER
 
@@ -84,12 +85,9 @@ class SnapshotStore:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
     def log(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(name))
-        except Exception as exc:  # a table never published has no log folder
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self._log_path(name)):
+            return None  # never published
+        return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(name))
 
     def parts(self, name: str) -> list[Row]:
         """The log lines of the newest version of ``name``, oldest first; none if never published."""

@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import clickstream as E
-from vitrine.session import filter_before_joins
+from vitrine.session import filter_before_joins, path_exists
 from vitrine.sources.ga4_files import LandedEvents, file_date
 
 
@@ -82,19 +82,11 @@ class _Generations:
         return f"{self.root}/_generations"
 
     def current(self) -> str:
-        try:
-            rows = (
-                self.spark.read.schema("generation string, started_at timestamp")
-                .json(self._log())
-                .orderBy(F.col("started_at").desc(), F.col("generation").desc())
-                .limit(1)
-                .collect()
-            )
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            rows = []
-        return f"{self.root}/gen={rows[0]['generation']}" if rows else self.start()
+        if not path_exists(self.spark, self._log()):
+            return self.start()
+        lines = self.spark.read.schema("generation string, started_at timestamp").json(self._log()).collect()
+        newest = max(lines, key=lambda line: (line["started_at"], line["generation"]))
+        return f"{self.root}/gen={newest['generation']}"
 
     def start(self) -> str:
         generation = uuid.uuid4().hex[:12]
@@ -117,12 +109,9 @@ class _RunLog:
         self.folder = folder
 
     def entries(self) -> list:
-        try:
-            return self.spark.read.schema(self.SCHEMA).json(self.folder).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        if not path_exists(self.spark, self.folder):
+            return []
+        return self.spark.read.schema(self.SCHEMA).json(self.folder).collect()
 
     def loaded(self) -> frozenset:
         return frozenset(f for e in self.entries() for f in e["files"])

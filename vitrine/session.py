@@ -67,6 +67,12 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever file system it names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below ``work_dir`` for one run of ``job``."""
     return f"{work_dir(spark)}/vitrine/{job}-{uuid.uuid4().hex[:12]}"

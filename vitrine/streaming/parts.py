@@ -18,6 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.session import path_exists
+
 FAN_IN = 8
 
 
@@ -41,13 +43,10 @@ class BatchedTable:
         return [(line["level"], line["path"]) for line in sorted(lines, key=lambda line: line["place"])]
 
     def _newest(self) -> int | None:
-        try:
-            # Only names are read, not the lists themselves.
-            listed = self.spark.read.format("binaryFile").load(f"{self.root}/_parts/*").select("path").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        if not path_exists(self.spark, f"{self.root}/_parts"):
+            return None
+        # Only names are read, not the lists themselves.
+        listed = self.spark.read.format("binaryFile").load(f"{self.root}/_parts/*").select("path").collect()
         return max((int(re.search(r"/_parts/(\d+)/", row["path"])[1]) for row in listed), default=None)
 
     def add(self, batch_id: int, rows: DataFrame) -> str:
