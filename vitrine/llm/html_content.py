@@ -45,6 +45,8 @@ _BLOCKS = _SECTIONS | {
     "html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dl", "dt", "dd", "tr", "td", "th", "caption",
     "blockquote", "pre", "address", "figcaption", "hr", "summary", "fieldset", "legend", "option",
 }
+# A compound class that begins so names what stands beside an element, not what it is.
+_ABOUT_OTHERS = {"has", "with", "without", "no", "category", "tag", "layout"}
 _TOKEN = re.compile(r"""<(?:!--|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|[!?/][^>]*+>)""")
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*+>", re.I) for name in ("script", "style", "textarea", "title")}
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))""", re.I)
@@ -53,9 +55,9 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*+)"|'([^']*+)'|([^\s
 def tokens(page: str) -> Iterator[tuple[str | None, str, tuple[str, ...]]]:
     """(tag, text, sections) in page order: a tag with '' or None with a run of text.
 
-    ``sections`` are the open elements that set text apart, outermost first, by name, or as the
-    name with its classes and id, such as ``div ad side-bar``; what is no letter there becomes a
-    hyphen.  Comments, scripts and styles give no token.
+    ``sections`` are the open elements that set text apart, and blocks with a class or id, outermost
+    first, by name, or as the name with its classes and id, such as ``div ad side-bar``; what is no
+    letter there becomes a hyphen.  Comments, scripts and styles give no token.
     """
     at = 0
     open_: list[str] = []
@@ -78,13 +80,17 @@ def tokens(page: str) -> Iterator[tuple[str | None, str, tuple[str, ...]]]:
                     break
             yield name, "", tuple(open_)
         elif name:
+            # Paragraphs end where the next block begins, list items and cells where the next one does.
+            if name in _BLOCKS and open_ and open_[-1].split(" ", 1)[0] in ("p", name if name not in _SECTIONS else "p"):
+                open_.pop()
             if name in _RAW_END:
                 end = _RAW_END[name].search(page, at)
                 at = end.end() if end else len(page)
-            elif name in _SECTIONS and not found[3].endswith("/"):
+            elif name in _BLOCKS and name != "hr" and not found[3].endswith("/"):
                 marks = " ".join(a or b or c for a, b, c in _MARKS.findall(found[3]))
-                whole = ("-".join(re.findall(r"[a-z]+", mark)) for mark in marks.lower().split())
-                open_.append(" ".join([name, *filter(None, whole)]))
+                whole = [*filter(None, ("-".join(re.findall(r"[a-z]+", mark)) for mark in marks.lower().split()))]
+                if whole or name in _SECTIONS:
+                    open_.append(" ".join([name, *whole]))
             yield name, "", tuple(open_)
 
 
@@ -92,6 +98,34 @@ def _is_main(section: str) -> bool:
     return section.split(" ", 1)[0] in MAIN
 
 
+class Shape:
+    """Where the words of a page are: how many each element encloses, and in which ``article`` or
+    ``main`` element the main text stands, if in any.
+
+    That is the one with the most words, of those that no element known by a whole name to stand
+    aside encloses (reader comments may be articles too), or of all if there is no other.
+    """
+
+    def __init__(self, words: dict[tuple[str, ...], int]):
+        self.enclosed: Counter = Counter()
+        for sections, count in words.items():
+            for i in range(1, len(sections) + 1):
+                self.enclosed[sections[:i]] += count
+        self.half = sum(words.values()) / 2
+        found = [(not self._aside(path), count, path) for path, count in self.enclosed.items() if _is_main(path[-1])]
+        self.core = max(found, key=lambda x: x[:2], default=(0, 0, ()))[2]
+
+    @staticmethod
+    def _aside(path: tuple[str, ...]) -> bool:
+        return any(name in ASIDE for section in path for name in section.split(" "))
+
+    def holds_core(self, path: tuple[str, ...]) -> bool:
+        return len(path) < len(self.core) and self.core[: len(path)] == path
+
+    def holds_most(self, path: tuple[str, ...]) -> bool:
+        return self.enclosed[path] > self.half
+
+
 class Weights:
     """Whether sections belong to main text, from the words seen (inside, outside) of it.
 
@@ -111,30 +145,38 @@ class Weights:
         # no main text stands beside it.
         self.beside = {name: a * 100 < b for name, (a, b) in (around or {}).items()}
 
-    def _known(self, section: str, encloses_main: bool, outer: bool) -> list[float]:
-        """Log odds by the names of a section; a class that is not known counts by its parts."""
+    def _known(self, section: str, holds_core: bool, outer: bool, holds_most: bool) -> list[float]:
+        """Log odds by the names of a section; a class that is not known counts by its parts.
+
+        Parts speak against neither an ``article`` or ``main`` element nor one with most of the
+        page's words, and a form with most of them is the page itself.
+        """
         known = []
         for name in section.split(" "):
             parts = [name] if name in self.odds else name.split("-")
             odds = [self.odds[part] for part in parts if part in self.odds]
+            vague = len(parts) > 1 and (holds_most or _is_main(section) or parts[0] in _ABOUT_OTHERS)
             if outer and self.beside.get(name):
                 odds.append(-math.log(100))
-            elif encloses_main or (outer and name in self.beside):
+            elif holds_core or (outer and name in self.beside) or vague or (name == "form" and holds_most):
                 odds = [value for value in odds if value > 0]
             known += odds
         return known
 
-    def of(self, sections: tuple[str, ...]) -> float:
+    def of(self, sections: tuple[str, ...], shape: Shape) -> float:
         """Log odds of the innermost section that is known, by the most telling of its names; any
         outer section known to stand beside the main text outweighs it.
 
-        What encloses the nearest ``article`` or ``main`` element does so only if elements of its
+        What encloses the main ``article`` or ``main`` element does so only if elements of its
         name were seen to hold no main text: layout classes often name the sidebar beside it.
         """
         best = None
         nearest = max((i for i, section in enumerate(sections) if _is_main(section)), default=-1)
         for i in range(len(sections) - 1, -1, -1):
-            known = self._known(sections[i], i < nearest, i < nearest or (nearest < 0 and i < len(sections) - 1))
+            path = sections[: i + 1]
+            holds_core = i < nearest and shape.holds_core(path)
+            outer = holds_core or (nearest < 0 and i < len(sections) - 1)
+            known = self._known(sections[i], holds_core, outer, shape.holds_most(path))
             if known and min(known) < 0:
                 return min(known)
             if known and best is None:
@@ -148,13 +190,18 @@ def main_text(page: str, weights: Weights) -> str:
     parts: list[tuple[str | None, str]] = []
     total = least = 0.0
     best, start, region = 0.0, 0, (0, 0)
-    for tag, text, sections in tokens(page):
+    found = [(tag, text, sections, len(text.split())) for tag, text, sections in tokens(page)]
+    words: Counter = Counter()
+    for _, _, sections, count in found:
+        words[sections] += count
+    shape = Shape(words)
+    for tag, text, sections, count in found:
         if sections not in scored:
-            odds = weights.of(sections)
+            odds = weights.of(sections, shape)
             scored[sections] = odds, 0.0 if any(map(_is_main, sections)) else 0.01 if odds > 0 else -odds
         odds, cost = scored[sections]
         if tag is None:
-            total += max(odds, 0.0) * len(text.split())
+            total += max(odds, 0.0) * count
             parts.append((None, text if odds > 0 else ""))
         else:
             total -= cost
@@ -213,10 +260,11 @@ def learn_weights(pages: DataFrame, key: str = "page_id", page: str = "html", ro
         .groupBy("name", "around").agg(words.alias("inside"), F.sum("words").alias("words"))
         .where("words >= 20").collect()
     )
-    # A plain div or list says nothing by itself; its classes do.
+    # A plain div, list or paragraph says nothing by itself; its classes do.
+    plain = {"div", "section", "ul", "ol", "table"} | (_BLOCKS - _SECTIONS)
     seen, around = (
         {r["name"]: (r["inside"], r["words"] - r["inside"]) for r in found
-         if r["around"] == deep and r["name"] not in ("div", "section", "ul", "ol", "table")}
+         if r["around"] == deep and r["name"] not in plain}
         for deep in (False, True)
     )
     return Weights(seen, around)
