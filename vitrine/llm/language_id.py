@@ -27,7 +27,8 @@ BUCKETS = 1 << 12
 # Below this score the best language is hardly ahead of the next: the text counts as ambiguous.
 CLEAR = 0.6
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters and, as regular expressions have it, signs such as the digit in a circle.
+_LETTER_LIKE = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes.maketrans(
     bytes(c for c in range(128) if not chr(c).isalpha()), b" " * sum(not chr(c).isalpha() for c in range(128))
 )
@@ -37,7 +38,7 @@ def profile(text: bytes) -> np.ndarray | None:
     """Hashed counts of 1 to 3 byte sequences in the text's words, scaled to length 1; None if the
     text has no letter."""
     string = text.decode("utf-8", "replace")
-    if not _LETTER.search(string):
+    if not any(found[0].isalpha() for found in _LETTER_LIKE.finditer(string)):
         return None
     words = b" ".join(string.lower().encode().translate(_LETTERS_ONLY).split())
     letters = np.frombuffer(b" " + words + b" ", np.uint8).astype(np.uint32)
@@ -104,13 +105,13 @@ def fit(profiles: np.ndarray, labels: list[str], steps: int = 150, ridge: float
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
     """A model from about ``rows`` rows of ``labelled``, chosen by a hash of ``key``, with a
-    language and a letter in the text.  Of rows with the same ``key`` one counts, so what reaches
+    language and a letter in the text; all languages have an equal share.  Of rows with the same ``key`` one counts, so what reaches
     the driver stays bounded however often a row repeats."""
     packed = text_function(
         lambda texts: [None if p is None else zlib.compress(p.astype(np.float16).tobytes(), 1) for p in map(profile, texts)],
         "binary", pa.binary(),
     )
-    sample = sampled(labelled.where(F.col(lang).isNotNull()), key, rows)
+    sample = sampled(labelled.where(F.col(lang).isNotNull()), key, rows, by=lang)
     profiled = sample.select(F.col(key), F.col(lang).alias("lang"), packed(F.col(text)).alias("profile"))
     one = F.min(F.struct("lang", "profile")).alias("one")
     found = profiled.where("profile is not null").groupBy(key).agg(one).select(key, "one.*").collect()
