@@ -1,8 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage is a function of (spark, documents, folder) and works on all that its predecessor kept;
-``folder`` holds the other tables.  Stages keep the columns of ``documents``; the last one adds
-columns of its own.  ``run`` applies them in order, storing each result below the session's shared
+``folder`` holds the other tables.  Stages keep the columns of ``documents``, of any name, with their
+values; the last one adds a column.  An empty table stays empty, and texts of any length are handled
+whole.  ``run`` applies them in order, storing each result below the session's shared
 folder so that a lost executor never sets back more than one stage.
 """
 
@@ -47,22 +48,30 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents of which at least a twentieth stands in benchmark items."""
+    """Drops documents of which at least a twentieth stands in benchmark items; null and empty texts
+    have no words and stay."""
     found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), output="__benchmark")
     return found.where(~contaminated("__benchmark")).select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data by its kind, such as ``[email]``."""
+    """Replaces personal data by its kind, such as ``[email]``, and counts ``n_chars`` anew; null texts
+    stay null."""
     masked = mask_personal_data(docs, train_personal_data_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats and drops documents so that sources have their share of the mix; ``copy`` counts a
-    document's copies from 1."""
+    """Repeats and drops documents so that sources have their share of the mix; documents without
+    words go, and those without a source are a source of their own.
+
+    ``copy`` counts a document's copies from 1; its name gets underscores if it is taken.
+    """
+    name = "copy"
+    while name in {column.lower() for column in docs.columns}:
+        name += "_"
     mixed = mix_sources(docs, word_count(F.col("text")), output="__mix").where("__mix.copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("__mix.copies"))).alias("copy"))
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("__mix.copies"))).alias(name))
 
 
 STAGES = [
