@@ -58,11 +58,15 @@ def word_count(text):
 def sampled(table: DataFrame, key: str, rows: int, by: str | None = None) -> DataFrame:
     """About ``rows`` rows of ``table`` chosen by a hash of ``key``, the same on every run; all of
     them if there are fewer.  Rows without a key are left out.  With ``by``, each value of that
-    column has an equal share of ``rows``, and rare values keep all their rows."""
+    column has an equal share of ``rows``, and rare values keep all their rows; this needs no more
+    values than ``rows``."""
     table = table.where(F.col(key).isNotNull())
     chance = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 52)) / float(1 << 52)
     if by is None:
         return table.where(chance * max(table.count(), 1) < rows)
     sizes = table.groupBy(F.col(by).alias("__value")).agg(F.count("*").alias("__size")).checkpoint()
-    share = rows / max(sizes.count(), 1)
-    return table.join(sizes, F.col(by) == F.col("__value")).where(chance * F.col("__size") < share).drop("__value", "__size")
+    values = sizes.count()
+    if values > rows:
+        return sampled(table, key, rows)
+    few = table.join(F.broadcast(sizes), F.col(by) == F.col("__value"))  # at most ``rows`` values
+    return few.where(chance * F.col("__size") * max(values, 1) < rows).drop("__value", "__size")
