@@ -939,3 +939,70 @@ REFERENCE_SQL.update(
         "stg_customer_behavior": CUSTOMER_BEHAVIOR_SQL,
     }
 )
+
+PRODUCT_PERFORMANCE_SQL = f"""WITH sold AS (
+  SELECT item_id AS sku, sum(quantity) AS units, sum(CAST(quantity * price AS DECIMAL(38,4))) AS revenue
+  FROM ({STAGED_ORDER_ITEMS_SQL}) GROUP BY ALL
+), seen AS (
+  SELECT unnest(items).item_id AS sku, event_name AS step,
+    list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS session_id
+  FROM ga4_events
+), steps AS (
+  SELECT sku, count(DISTINCT session_id) FILTER (step IN ('view_item', 'select_item')) AS viewing,
+    count(DISTINCT session_id) FILTER (step = 'add_to_cart') AS cart,
+    count(DISTINCT session_id) FILTER (step = 'purchase') AS purchasing
+  FROM seen GROUP BY sku
+), skus AS (
+  SELECT sku_id AS sku FROM ({SKU_DIMENSION_SQL}) UNION SELECT sku FROM sold UNION SELECT sku FROM seen
+)
+SELECT sku, coalesce(viewing, 0), coalesce(cart, 0), coalesce(purchasing, 0), coalesce(units, 0), coalesce(revenue, 0),
+  CASE WHEN viewing > 0 THEN cart::DOUBLE / viewing END
+FROM skus LEFT JOIN steps USING (sku) LEFT JOIN sold USING (sku) WHERE sku <> ''"""
+
+ORDER_PRICE_AUDIT_SQL = f"""WITH items AS (
+  SELECT row_number() OVER () AS n, * FROM ({STAGED_ORDER_ITEMS_SQL}) WHERE purchased_at IS NOT NULL
+), versions AS (SELECT * FROM products JOIN extraction_runs USING (load_id)),
+in_force AS (
+  SELECT i.*, v.* EXCLUDE (items, brand)
+    , list_distinct(CASE WHEN json_valid(v.items) THEN from_json(v.items, '[{{"itemId":"VARCHAR"}}]') END) AS skus
+  FROM (SELECT DISTINCT purchased_at AS at FROM items) t
+  JOIN versions v ON v.finished_at <= t.at::TIMESTAMPTZ
+  JOIN items i ON i.purchased_at = t.at
+  QUALIFY row_number() OVER (PARTITION BY i.n, v.productid ORDER BY v.load_id DESC, v.page DESC, v.position DESC) = 1
+), compared AS (
+  SELECT *, pricerange_sellingprice_lowprice AS low, pricerange_sellingprice_highprice AS high
+  FROM in_force WHERE item_id <> '' AND list_contains(list_transform(skus, lambda s: s.itemId), item_id)
+)
+SELECT order_id, item_id, productid, purchased_at, quantity, price, low, high,
+  CASE WHEN price < low THEN price - low ELSE price - high END
+FROM compared WHERE price < low OR price > high"""
+
+PERSONAL_STOREFRONT_SQL = f"""WITH {PROFILES_CTE}, customers AS (SELECT customer_id, user_pseudo_id FROM stg_profiles),
+bought AS (SELECT DISTINCT customer_id, item_id AS sku FROM ({STAGED_ORDER_ITEMS_SQL}) WHERE item_id <> ''),
+looked AS (
+  SELECT user_pseudo_id, unnest(items).item_id AS sku FROM ga4_events WHERE event_name IN ('view_item', 'select_item', 'add_to_cart')
+), interests AS (
+  SELECT customer_id, sku FROM bought SEMI JOIN customers USING (customer_id)
+  UNION SELECT customer_id, sku FROM looked JOIN customers USING (user_pseudo_id) WHERE user_pseudo_id <> '' AND sku <> ''
+), fans AS (SELECT sku, count(*) AS n FROM interests GROUP BY sku),
+both_of AS (
+  SELECT a.sku AS s, b.sku AS t, count(*) AS n FROM interests a JOIN interests b ON a.customer_id = b.customer_id AND a.sku <> b.sku GROUP BY ALL
+), scores AS (
+  SELECT customer_id, s AS sku, sum(b.n / sqrt(fs.n * ft.n)) AS score
+  FROM interests i JOIN both_of b ON b.t = i.sku JOIN fans fs ON fs.sku = b.s JOIN fans ft ON ft.sku = b.t GROUP BY ALL
+), shown AS (
+  SELECT c.customer_id, p.sku, round(coalesce(score, 0), 9) AS score, coalesce(n, 0) AS n
+  FROM customers c CROSS JOIN (SELECT DISTINCT sku_id AS sku FROM ({SKU_DIMENSION_SQL}) WHERE sku_id <> '') p
+  ANTI JOIN bought b ON b.customer_id = c.customer_id AND b.sku = p.sku
+  LEFT JOIN scores s ON s.customer_id = c.customer_id AND s.sku = p.sku LEFT JOIN fans f ON f.sku = p.sku
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, n DESC, sku) AS rank, sku, score
+FROM shown QUALIFY rank <= 10"""
+
+REFERENCE_SQL.update(
+    {
+        "product_performance": PRODUCT_PERFORMANCE_SQL,
+        "order_price_audit": ORDER_PRICE_AUDIT_SQL,
+        "personal_storefront": PERSONAL_STOREFRONT_SQL,
+    }
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.casting import lenient_cast as _lenient_cast
+from vitrine.operators import assortment as A
 from vitrine.operators import campaigns as C
 from vitrine.operators import clickstream as E
 from vitrine.operators import customer_history as H
@@ -413,6 +414,26 @@ def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return O.product_affinity(O.baskets(_models(spark, folder).stg_order_items).checkpoint())
 
 
+# ------------------------------------------------------------ assortment
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return A.product_performance(m.dim_products, m.stg_order_items, _events(spark, folder))
+
+
+def order_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    periods = A.price_periods(read_table(spark, folder, "products"), read_table(spark, folder, "extraction_runs"))
+    return A.order_price_audit(_models(spark, folder).stg_order_items, periods)
+
+
+def personal_storefront(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    m = _models(spark, folder)
+    interests = A.customer_interests(m.profiles_deduped, m.stg_order_items, _known_events(spark, folder)).checkpoint()
+    skus = m.dim_products.select("sku_id").filter("sku_id <> ''").distinct().checkpoint()
+    customers = m.profiles_deduped.select(F.col("identity_cdpid").alias("customer_id"))
+    return A.personal_storefront(customers, interests, skus, size)
+
+
 # ------------------------------------------------------------ data tests
 
 def not_null_violations(spark: SparkSession, folder: str, model: str = "fct_customer_orders", column: str = "order_date") -> DataFrame:
