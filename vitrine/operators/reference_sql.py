@@ -8,6 +8,8 @@ the Spark jobs of the same name.  ``REFERENCE_SQL`` maps job names to them.
 
 from __future__ import annotations
 
+from vitrine.sources.schemas import ENTITY_KEYS
+
 
 def _iso_utc(c: str) -> str:
     """ISO-8601 text to a UTC timestamp in whole seconds; NULL when invalid."""
@@ -1006,3 +1008,47 @@ REFERENCE_SQL.update(
         "personal_storefront": PERSONAL_STOREFRONT_SQL,
     }
 )
+
+
+def _changes_sql(entity: str, table: str, key: str) -> str:
+    return f"""SELECT '{entity}' AS entity, load_id, any_value(records), count(*) FILTER (old IS NULL),
+  count(*) FILTER (old <> new), count(*) FILTER (old = new), sum(count(*) FILTER (old IS NULL)) OVER (ORDER BY load_id)
+FROM (
+  SELECT load_id, new, records, lag(new) OVER (PARTITION BY {key} ORDER BY load_id) AS old
+  FROM (
+    SELECT {key}, load_id, count(*) OVER (PARTITION BY load_id) AS records, page, position,
+      json_merge_patch(to_json(t), '{{"load_id": null, "page": null, "position": null}}')::VARCHAR AS new
+    FROM {table} t
+    QUALIFY row_number() OVER (PARTITION BY {key}, load_id ORDER BY page DESC, position DESC) = 1
+  )
+) GROUP BY load_id"""
+
+
+# What each extraction run changed in the keyed snapshots.
+INCREMENTAL_UPSERTS_SQL = "\nUNION ALL ".join(_changes_sql(entity, table, key) for entity, (table, key) in ENTITY_KEYS.items())
+
+PUBLISH_WITH_RETENTION_SQL = """WITH months AS (
+  SELECT last_day(CAST(m AS DATE)) AS d FROM generate_series(DATE '2024-07-01', DATE '2026-06-01', INTERVAL 1 MONTH) t(m)
+), versions AS (
+  SELECT d, (SELECT count(DISTINCT orderid) FROM shop_orders JOIN extraction_runs USING (load_id)
+             WHERE CAST(finished_at AT TIME ZONE 'UTC' AS DATE) <= d) AS n, lead(d) OVER (ORDER BY d) AS gone
+  FROM months
+)
+SELECT d, n, gone, (SELECT min(m.d) FROM months m WHERE m.d > gone + 90) FROM versions"""
+
+REFERENCE_SQL.update({"incremental_upserts": INCREMENTAL_UPSERTS_SQL, "publish_with_retention": PUBLISH_WITH_RETENTION_SQL})
+
+CUSTOMER_DATA_ERASURE_SQL = f"""WITH gone AS (
+  SELECT identity_cdpid AS id FROM ({PROFILES_DEDUPED_SQL})
+  WHERE NOT (descriptive_communicationpreferences_emailoptin OR descriptive_communicationpreferences_smsoptin
+    OR descriptive_communicationpreferences_pushoptin OR descriptive_communicationpreferences_whatsappoptin)
+), cookies AS (
+  SELECT identity_userpseudoid AS id FROM customer_profiles
+  WHERE identity_userpseudoid <> '' AND identity_cdpid IN (SELECT id FROM gone)
+)
+SELECT 'customer_profiles', count(*), count(*) FILTER (identity_cdpid IN (SELECT id FROM gone)), 0 FROM customer_profiles
+UNION ALL SELECT 'customer_segments', count(*), count(*) FILTER (customer_id IN (SELECT id FROM gone)), 0 FROM customer_segments
+UNION ALL SELECT 'ga4_events', count(*), 0, count(*) FILTER (user_pseudo_id IN (SELECT id FROM cookies)) FROM ga4_events
+UNION ALL SELECT 'shop_orders', count(*), 0, count(*) FILTER (clientid IN (SELECT id FROM gone)) FROM shop_orders"""
+
+REFERENCE_SQL["customer_data_erasure"] = CUSTOMER_DATA_ERASURE_SQL

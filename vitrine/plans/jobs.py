@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.casting import lenient_cast as _lenient_cast
+from vitrine.functions.timeparse import utc_date
 from vitrine.operators import assortment as A
 from vitrine.operators import campaigns as C
 from vitrine.operators import clickstream as E
@@ -414,6 +415,13 @@ def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return O.product_affinity(O.baskets(_models(spark, folder).stg_order_items).checkpoint())
 
 
+def next_campaign(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+    from vitrine.operators.propensity import next_campaign as predict
+
+    m = _models(spark, folder)
+    return predict(m.stg_profiles, m.dim_promotions, m.stg_orders, _known_events(spark, folder), as_of)
+
+
 # ------------------------------------------------------------ assortment
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,6 +523,49 @@ def api_extract_load(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, store, batches)
 
 
+def incremental_upserts(spark: SparkSession, folder: str, runs_at_once: int = 40) -> DataFrame:
+    from vitrine.operators.snapshots import SnapshotStore
+    from vitrine.plans.run_loads import incremental_upserts as run
+    from vitrine.sources.schemas import ENTITY_KEYS
+
+    tune(spark)
+    store = SnapshotStore(spark, new_run_dir(spark, "incremental-upserts"))
+    return run(spark, store, {entity: read_table(spark, folder, table) for entity, (table, _) in ENTITY_KEYS.items()}, runs_at_once)
+
+
+def publish_with_retention(
+    spark: SparkSession, folder: str, first=dt.date(2024, 7, 1), last=dt.date(2026, 6, 1), grace_days: int = 90
+) -> DataFrame:
+    """Publish the order fact as of each month end from the month of ``first`` to that of ``last``, and
+    report which versions were removed when."""
+    from vitrine.operators.marts import fct_customer_orders as order_fact
+    from vitrine.operators.snapshots import latest_records
+    from vitrine.plans.retention import RetainedTable
+
+    tune(spark)
+    orders, runs = read_table(spark, folder, "shop_orders"), read_table(spark, folder, "extraction_runs")
+    versions = RetainedTable(spark, new_run_dir(spark, "order-fact"), grace_days)
+    month = first.replace(day=1)
+    while month <= last:
+        following = (month + dt.timedelta(days=31)).replace(day=1)
+        month_end = following - dt.timedelta(days=1)
+        landed = orders.join(runs.filter(utc_date("finished_at") <= F.lit(month_end)), "load_id", "left_semi")
+        versions.publish(order_fact(S.stg_orders(latest_records(landed, "orderid"))), month_end)
+        month = following
+    return versions.history().drop("path")
+
+
+def customer_data_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the customers who refuse every way of contact."""
+    from vitrine.operators.snapshots import SnapshotStore
+    from vitrine.plans.erasure import ID_COLUMNS, customers_without_consent, erase_customers
+
+    tune(spark)
+    tables = {name: read_table(spark, folder, name) for name in ID_COLUMNS}
+    store = SnapshotStore(spark, new_run_dir(spark, "erasure"))
+    return erase_customers(spark, store, tables, customers_without_consent(tables["customer_profiles"]))
+
+
 def ga4_files_after_watermark(spark: SparkSession, folder: str, watermark: str | None = "20260101") -> DataFrame:
     from vitrine.sources.ga4_files import files_after_watermark
 
