@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -83,15 +82,18 @@ def next_campaign(profiles: DataFrame, promotions: DataFrame, orders: DataFrame,
         known = campaign_features(profiles, campaigns, orders, events, day)
         periods.append(known.join(redeemed, PAIR, "left").fillna(0.0, ["label"]))
     today = campaign_features(profiles, campaigns, orders, events, as_of)
-    vectors = VectorAssembler(inputCols=[c for c in today.columns if c not in PAIR], outputCol="features")
+    features = [c for c in today.columns if c not in PAIR]
+    vectors = VectorAssembler(inputCols=features, outputCol="features")
     examples = vectors.transform(reduce(DataFrame.unionByName, periods)).select("features", "label").checkpoint()
-    today = vectors.transform(today)
     rows, redeemed = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    chance = F.lit(LEAST)
     if 0 < redeemed < rows:
-        scored = LogisticRegression(regParam=1 / (rows * SPREAD**2)).fit(examples).transform(today)
-        chance = vector_to_array("probability")[1]
-    else:
-        scored, chance = today, F.lit(LEAST)
-    likely = scored.select(*PAIR, F.greatest(F.lit(LEAST), F.least(chance, F.lit(1 - LEAST))).alias("propensity"))
+        model = LogisticRegression(regParam=1 / (rows * SPREAD**2)).fit(examples)
+        # Applied as a plain expression: a fitted model holds its session, which tasks cannot always take along.
+        log_odds = F.lit(float(model.intercept))
+        for name, weight in zip(features, model.coefficients, strict=True):
+            log_odds += F.col(name) * float(weight)
+        chance = 1 / (1 + F.exp(-log_odds))
+    likely = today.select(*PAIR, F.greatest(F.lit(LEAST), F.least(chance, F.lit(1 - LEAST))).alias("propensity"))
     best_first = Window.partitionBy("customer_id").orderBy(F.col("propensity").desc(), "promotion_id")
     return likely.withColumn("campaign_rank", F.row_number().over(best_first))
