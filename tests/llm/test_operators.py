@@ -5,6 +5,7 @@ All names, numbers, addresses and tokens in here are invented.
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations
 
@@ -176,6 +177,18 @@ def test_mix_meets_targets_and_column_means(spark):
     assert sorted(map(repr, again.select("doc_id", "mix.copies").collect())) == sorted(map(repr, mixed.select("doc_id", "mix.copies").collect()))
 
 
+def test_steps_find_the_rates_of_sources(spark, monkeypatch):
+    sized = spark.createDataFrame([("a", 10), ("a", 30), ("b", 1000), (None, 7), ("d", 50), ("e", 0)], "source string, size long")
+    # From one hundredth of a source to just below, and exactly, three times its size.
+    targets = {"a": 119.99, "b": 10.0, None: 21.0, "d": 50.0, "e": 0.0}
+    multipliers, _ = mixing.balance(sized, targets, {})
+    rates = {s: min(math.exp(m), 3) for s, m in multipliers.items()}
+    assert rates == pytest.approx({"a": 119.99 / 40, "b": 0.01, None: 3, "d": 1, "e": 0}, rel=1e-8, abs=1e-12)
+    monkeypatch.setattr(mixing, "STEPS", 0)
+    start, _ = mixing.balance(sized, targets, {})
+    assert start["a"] == start["b"] == 0
+
+
 def test_mix_meets_targets_despite_very_long_documents(spark):
     rows = [(i, "ab"[i % 2], 400) for i in range(20000)] + [(20000 + i, "ab"[i % 2], 1_000_000) for i in range(2)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, words int")

@@ -23,7 +23,9 @@ MOST_COPIES = 3
 # what rounding the others left over.
 SETTLING = 256
 STEPS = 40
+# By how much the words of the mix may miss column means, and those of a source its target.
 TOLERANCE = 1e-6
+SOURCE_TOLERANCE = 1e-9
 
 
 def source_targets(
@@ -57,22 +59,24 @@ def _rate(multiplier, columns: Sequence[str], slopes: Sequence[float], most: flo
 
 
 def balance(
-    sized: DataFrame, targets: dict[str | None, float], totals: dict[str | None, int],
-    means: dict[str, float], most: float = MOST_COPIES,
+    sized: DataFrame, targets: dict[str | None, float], means: dict[str, float], most: float = MOST_COPIES,
 ) -> tuple[dict[str | None, float], dict[str, float]]:
     """Multipliers (of sources, of columns) whose rates meet the targets.
 
     ``sized`` has a row per document: ``source``, ``size`` (words) and the columns of ``means``,
-    whose mean over all words of the mix is to reach the given value.
+    whose mean over all words of the mix is to reach the given value.  Newton's method starts from
+    taking every word once, and meets the targets of the sources before it turns to the columns.
     """
     sources, columns = list(targets), list(means)
     spark = sized.sparkSession
     aim = np.array([targets[s] for s in sources])
-    start = aim / np.maximum([totals[s] for s in sources], 1)
-    values = np.concatenate([np.log(np.maximum(start, 1e-20)), np.zeros(len(columns))])
     n = len(sources)
+    start = np.where(aim > 0, 0.0, np.log(1e-20))
+    if columns:
+        start = np.array(list(balance(sized, targets, {}, most)[0].values()))
+    values = np.concatenate([start, np.zeros(len(columns))])
     centred = sized.select("source", "size", *((F.col(c) - F.lit(float(m))).alias(c) for c, m in means.items()))
-    for _ in range(STEPS if columns else 0):
+    for _ in range(STEPS):
         known = spark.createDataFrame(
             [(s, float(v)) for s, v in zip(sources, values[:n], strict=True)], "named string, multiplier double"
         )
@@ -90,16 +94,24 @@ def balance(
         by = {r["source"]: r for r in rows}
         of = lambda key: np.array([by[s][key] if s in by else 0.0 for s in sources])
         gradient = np.concatenate([of("words") - aim, [of(f"words {c}").sum() for c in columns]])
-        if np.abs(gradient).max() <= TOLERANCE * max(aim.sum(), 1):
+        allowed = np.concatenate([SOURCE_TOLERANCE * np.maximum(aim, 1), np.full(len(columns), TOLERANCE * max(aim.sum(), 1))])
+        if (np.abs(gradient) <= allowed).all():
             break
-        hessian = np.zeros((n + len(columns),) * 2)
-        hessian[range(n), range(n)] = of("free")
-        for i, c in enumerate(columns):
-            hessian[:n, n + i] = hessian[n + i, :n] = of(f"free {c}")
-            for j, d in enumerate(columns):
-                hessian[n + i, n + j] = of(f"free {c} {d}").sum()
-        hessian += np.eye(len(values)) * 1e-9 * max(aim.sum(), 1)
-        values = values - np.clip(np.linalg.solve(hessian, gradient), -1, 1)
+        # Sources only bend their own multiplier, so the one system to solve is as small as ``columns``.
+        bend = np.where(of("free") > 0, of("free"), 1.0)
+        across = np.array([of(f"free {c}") for c in columns]).reshape(len(columns), n)
+        curve = np.array([[of(f"free {c} {d}").sum() for d in columns] for c in columns]).reshape((len(columns),) * 2)
+        curve = curve + np.eye(len(columns)) * 1e-9 * max(aim.sum(), 1) - across / bend @ across.T
+        tilt = np.linalg.solve(curve, gradient[n:] - across / bend @ gradient[:n])
+        step = np.clip(np.concatenate([(gradient[:n] - tilt @ across) / bend, tilt]), -1, 1)
+        # A source that is taken ``most`` times throughout has no bend: its rate is scaled to the target.
+        full = np.flatnonzero((of("free") == 0) & (gradient[:n] > 0) & (aim > 0))
+        step[full] = np.log(of("words")[full] / aim[full])
+        if not columns:
+            values[full] = np.log(most)
+        values = values - step
+    # Rounded, so that the order in which tasks add up does not show.
+    values = values.round(10)
     return dict(zip(sources, values[:n].tolist(), strict=True)), dict(zip(columns, values[n:].tolist(), strict=True))
 
 
@@ -159,7 +171,7 @@ def mix_sources(
         if counts[s] <= SETTLING:
             long[s] = r["bits"]
     targets = source_targets(sizes, weights, most)
-    multipliers, slopes = balance(sized, targets, sizes, means, most)
+    multipliers, slopes = balance(sized, targets, means, most)
 
     def rated(table: DataFrame, source_column: str, factors: dict[str | None, float]) -> DataFrame:
         rows = [(s, sizes[s], targets[s], multipliers[s], SETTLING / counts[s], long.get(s, 99), factors.get(s, 1.0)) for s in targets]
