@@ -227,6 +227,21 @@ def test_codewords_stay_apart():
         assert len({tuple(row) for row in codes.tolist()}) == n
 
 
+def test_quality_is_learned_from_every_pair(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.random((7000, 16))
+    good = rows[:, 0] + 0.5 * rng.random(7000) > 0.8
+    table = spark.createDataFrame([(int(g), r) for g, r in zip(good, rows.tolist())], "good long, features array<double>").repartition(7)
+    model = quality.fit(table.checkpoint())
+    strength = (rows - rows.mean(axis=0)) / (rows.std(axis=0) + 1e-3) @ model.weights
+    assert model.threshold == pytest.approx(np.quantile(strength, 1 - good.mean(), method="midpoint"), abs=1e-6)
+    # The loss over all pairs has no slope at the weights.
+    scaled = (rows - rows.mean(axis=0)) / (rows.std(axis=0) + 1e-3)
+    wrong = 1 / (1 + np.exp(strength[good][:, None] - strength[~good]))
+    slope = (wrong.sum(axis=1) @ scaled[good] - wrong.sum(axis=0) @ scaled[~good]) / wrong.size - quality.RIDGE * model.weights
+    assert np.abs(slope).max() < 1e-3
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [prose(i) if i % 3 else prose(i).upper().replace(" ", "!! ") for i in range(240)]
     docs = frame(spark, texts)
