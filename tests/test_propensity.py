@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
-from vitrine.operators.propensity import HORIZON, PAIR, next_campaign, redemptions
+from vitrine.operators.propensity import CUSTOMER, FEATURES, HORIZON, PAIR, next_campaign, redemptions, training_counts
 from vitrine.plans import jobs
 
 
@@ -40,3 +41,21 @@ def test_later_orders_and_events_change_nothing(spark):
     nobody = next_campaign(profiles, promotions, orders.limit(0), events, day)
     assert nobody.select("propensity").distinct().count() == 1
     assert nobody.filter("campaign_rank = 1").select("promotion_id").distinct().count() == 1
+
+
+def test_pairs_are_counted_without_being_listed(spark):
+    # Customers with redemptions and touches of a few of four campaigns; "gone" is no longer active.
+    redeemed = {"a": {"x": 1.0, "gone": 2.0}, "b": {}, "c": None, "d": {"y": 1.0}}
+    touches = {"a": {"x": 3.0}, "b": None, "c": {"z": 1.0}, "d": {"gone": 1.0}}
+    later = {("a", "y"), ("c", "z"), ("b", "gone"), ("nobody", "x")}
+    size = {"x": 2.0, "y": 0.0, "z": 0.0, "w": 0.0}
+    own = {c: [float(c == "a")] * len(CUSTOMER) for c in redeemed}
+    schema = "customer_id string, " + "".join(f"{c} double, " for c in CUSTOMER) + "redeemed map<string,double>, touches map<string,double>"
+    customers = spark.createDataFrame([(c, *own[c], redeemed[c], touches[c]) for c in redeemed], schema)
+    campaigns = spark.createDataFrame(list(size.items()), "promotion_id string, campaign_orders double")
+    counted = training_counts(customers, campaigns, spark.createDataFrame(sorted(later), "customer_id string, promotion_id string"))
+    found = counted.groupBy(*FEATURES, "label").agg(F.sum("pairs").alias("pairs")).filter("pairs != 0").collect()
+    expected = Counter(
+        (*own[c], size[p], (redeemed[c] or {}).get(p, 0.0), (touches[c] or {}).get(p, 0.0), float((c, p) in later)) for c in own for p in size
+    )
+    assert_same_rows(found, [(*values, n) for values, n in expected.items()])
