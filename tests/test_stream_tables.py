@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from vitrine.operators import clickstream as E
+from vitrine.plans import jobs
 from vitrine.session import new_run_dir
 from vitrine.sources.tables import read_table
 from vitrine.streaming import ga4_streams, parts
@@ -67,3 +68,14 @@ def test_a_late_batch_opens_only_the_folders_of_its_files(spark, monkeypatch):
     assert re.search(r"PartitionFilters: \[[^\]]*bucket", plan)
     opened = {r[0].split("bucket=")[1].split("/")[0] for r in found.select(F.input_file_name()).distinct().collect()}
     assert opened == {str(touched[0]["bucket"])}
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    folder = f"{scratch}/many-files"
+    rows = spark.range(6).selectExpr("cast(id as string) user_pseudo_id", "'events_20260101' source_file")
+    for user in range(6):
+        rows.filter(f"user_pseudo_id = '{user}'").coalesce(1).write.mode("append").parquet(f"{folder}/ga4_events.parquet")
+    seen = []
+    stream = jobs._event_stream(spark, folder).select("user_pseudo_id").writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+    stream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert seen == [6]
