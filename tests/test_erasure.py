@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_same_rows, data_dir
 from vitrine.operators.clickstream import site_traffic
 from vitrine.operators.snapshots import SnapshotStore
@@ -50,3 +52,27 @@ def test_the_secret_is_in_no_plan(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "crossJoin", recorded)
     jobs.customer_data_erasure(spark, data_dir("sf0.001"))
     assert plans and not any("made-up-secret" in plan for plan in plans)
+
+
+def test_a_cookie_with_very_many_events_is_split(spark):
+    # Made-up events, nearly all of one cookie.
+    tables = {name: read_table(spark, data_dir("sf0.001"), name) for name in ID_COLUMNS}
+    one = tables["ga4_events"].filter("user_pseudo_id is not null").limit(1)
+    copies = spark.range(0, 40_000, 1, 8).select(F.col("id").alias("event_timestamp"))
+    tables["ga4_events"] = copies.join(F.broadcast(one.drop("event_timestamp")), how="cross").select(*one.columns)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    store = SnapshotStore(spark, new_run_dir(spark, "test-erasure"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        erase_customers(spark, store, tables, customers_without_consent(tables["customer_profiles"]))
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    written = read_table(spark, store.head(CLEANED)["path"], "ga4_events")
+    by_task = [row["count"] for row in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == 40_000 and max(by_task) < 20_000

@@ -48,7 +48,8 @@ def erase_customers(spark: SparkSession, store: SnapshotStore, tables: Mapping[s
     # As a table of one row the secret appears in no plan or event log.
     secret = F.broadcast(spark.createDataFrame([(secrets.token_hex(32),)], "secret string"))
     new_id = F.sha2(F.concat("secret", "old_id"), 256).alias("new_id")
-    erased = {"customer": customers, "cookie": cookies}
+    # Dealt anew, so that a join shuffles both sides itself: only then does Spark split an id with very many rows.
+    erased = {"customer": customers.hint("rebalance"), "cookie": cookies.hint("rebalance")}
 
     folder, report = f"{store.root}/{CLEANED}/{uuid.uuid4().hex}", []
     for name, (column, kind, action) in ID_COLUMNS.items():
