@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from vitrine.operators import clickstream as E
+from vitrine.operators import customer_history as H
+from vitrine.operators import marts as M
 from vitrine.operators.snapshots import latest_records
 from vitrine.plans import jobs
 from vitrine.plans.models import ShopModels
@@ -34,3 +36,14 @@ def test_history_equals_the_view_over_what_had_landed(spark, data):
             products=None, categories=None, promotions=None, affiliates=None, traffic=None,
         ).dim_customers
         assert_same_rows(history.filter(F.col("month_end") == month_end).drop("month_end").collect(), view.collect())
+
+
+def test_quantities_are_not_shuffled_once_repeated_by_month(spark):
+    items = spark.createDataFrame(
+        [("a", [dt.date(2026, 1, 31), dt.date(2026, 2, 28)], "x", 1), ("a", [dt.date(2026, 2, 28)], "y", 2)],
+        "customer_id string, months array<date>, category string, quantity bigint",
+    )
+    favorites = M.favorite_category(H._quantities(items, "category"), [H.MONTH])
+    after_repeat = favorites._jdf.queryExecution().executedPlan().toString().split("Generate explode(months")
+    assert len(after_repeat) == 2 and "Exchange" not in after_repeat[0]
+    assert sorted(map(tuple, favorites.collect())) == [(dt.date(2026, 1, 31), "a", "x"), (dt.date(2026, 2, 28), "a", "y")]

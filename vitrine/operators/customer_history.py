@@ -107,4 +107,6 @@ def _refund_stats(refunds: DataFrame) -> DataFrame:
 
 def _quantities(items: DataFrame, value: str) -> DataFrame:
     """Purchased quantities of each month by customer and ``value``."""
-    return _each_month(items.groupBy("customer_id", "months", value).agg(F.sum("quantity").alias("quantity")))
+    spans = items.groupBy("customer_id", "months", value).agg(F.sum("quantity").alias("quantity"))
+    # With all spans of a customer in one place, what is repeated by month is added up without a shuffle.
+    return _each_month(spans.repartition("customer_id"))
