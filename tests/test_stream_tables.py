@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, data_dir
 from vitrine.operators import clickstream as E
 from vitrine.plans import jobs
 from vitrine.session import new_run_dir
+from vitrine.sources.ga4_files import stream_ga4_files
 from vitrine.sources.tables import read_table
 from vitrine.streaming import ga4_streams, parts
 from vitrine.streaming.parts import BatchedTable
@@ -79,3 +80,31 @@ def test_small_files_share_a_batch(spark, scratch):
     stream = jobs._event_stream(spark, folder).select("user_pseudo_id").writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
     stream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert seen == [6]
+
+
+def test_a_large_export_file_is_shared_out_between_tasks(spark, scratch, monkeypatch):
+    folder, seen = f"{scratch}/one-large-file", []
+    params = "array(named_struct('key', 'page', 'value', named_struct('int_value', '1')), named_struct('key', 'ga_session_id', 'value', named_struct('int_value', '7')))"
+    made_up = spark.range(0, 20_000, 1, 1).selectExpr("id event_timestamp", "cast(id as string) user_pseudo_id", f"{params} event_params")
+    made_up.write.option("compression", "gzip").json(folder)
+
+    def record(*_):
+        def look(batch, _):
+            sizes = [row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect()]
+            seen.append((sum(sizes), max(sizes), batch.select(E.session_id(), F.size("event_params")).distinct().collect()))
+        return look
+
+    monkeypatch.setattr(ga4_streams, "_traffic_batch", record)
+    monkeypatch.setattr(ga4_streams, "_known_batch", lambda *_: lambda *_: None)
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        events = stream_ga4_files(spark, folder)
+        ga4_streams.export_files_stream(events, spark.range(0), f"{folder}-tables", f"{folder}-checkpoint").awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    [(events, largest, sessions)] = seen
+    assert events == 20_000 and largest < 10_000 and [tuple(row) for row in sessions] == [("7", 1)]

@@ -140,7 +140,9 @@ def export_files_stream(events: DataFrame, profiles: DataFrame, target: str, che
     files = _files(events.sparkSession, target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # A task reads whole export files, however large.  What is kept of them for the three is dealt
+        # into even parts, without the event parameters that nobody reads.
+        batch = E.with_session_parameter_only(batch).hint("rebalance", "event_timestamp").persist()
         try:
             files.add(batch_id, batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("events")))
             traffic(batch, batch_id)
