@@ -78,3 +78,9 @@ def test_nothing_landed_yet(spark, store):
     empty = orders(spark, 0, 0, 1, "new")
     assert upsert_snapshot(store, "orders", empty, "orderid").count() == 0 and store.current("orders") is None
     assert append_load(store, "rows", empty).count() == 0 and store.current("rows") is None
+
+
+def test_a_large_base_is_written_by_several_tasks(spark, store):
+    upsert_snapshot(store, "orders", orders(spark, 0, 350_000, 1, "new"), "orderid")
+    files = store.current("orders").groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 2 and max(row["count"] for row in files) < 175_000
